@@ -156,14 +156,36 @@ def prepare_pixels(pixel_points: DataFrame, carry: tuple[str, ...] = (), **kw) -
 
 def feature_value(pp: PreparedPoints, f: str) -> Column:
     """A feature as a double in its natural unit."""
+    return F.expr(feature_sql(pp, f))
+
+
+def feature_sql(pp: PreparedPoints, f: str) -> str:
     if pp.scale:
-        return F.col(f) / F.lit(float(pp.scale))
-    return F.col(f).cast("double")
+        return f"(CAST({f} AS DOUBLE) / {float(pp.scale)!r}D)"
+    return f"CAST({f} AS DOUBLE)"
+
+
+def _dbl(v: float) -> str:
+    """A double literal in Spark SQL (a bare ``1.5`` would be a decimal)."""
+    return f"{float(v)!r}D"
+
+
+def squared_distance_sql(diffs: list[str]) -> str:
+    """Sum of squared differences as SQL text. Three terms are added smallest
+    first, so equal multisets of terms give bit-identical sums whatever the
+    channel order."""
+    sq = [f"(({d}) * ({d}))" for d in diffs]
+    if len(sq) == 3:
+        a, b, c = sq
+        lo = f"least({a}, {b}, {c})"
+        hi = f"greatest({a}, {b}, {c})"
+        mid = f"greatest(least({a}, {b}), least(greatest({a}, {b}), {c}))"
+        return f"(({lo} + {mid}) + {hi})"
+    return "(" + " + ".join(sq) + ")"
 
 
 def squared_distance(diffs: list[Column]) -> Column:
-    """Sum of squared differences. Three terms are added smallest first, so equal
-    multisets of terms give bit-identical sums whatever the channel order."""
+    """Column form of :func:`squared_distance_sql` for a few expressions."""
     sq = [d * d for d in diffs]
     if len(sq) == 3:
         a, b, c = sq
@@ -174,21 +196,20 @@ def squared_distance(diffs: list[Column]) -> Column:
     return reduce(add, sq)
 
 
-def _with_argmin(df: DataFrame, dists: list[Column]) -> DataFrame:
+def _with_argmin(df: DataFrame, dists: list[str]) -> DataFrame:
     """Add ``dist2`` (least distance) and ``cluster_id`` (lowest index attaining it).
 
-    Each distance becomes its own column first, so the optimizer keeps one copy
-    of every distance expression; null distances (dropped centroids) are skipped.
+    ``dists`` are SQL expressions. Each distance becomes its own column first,
+    so the optimizer keeps one copy of every distance expression; null
+    distances (dropped centroids) are skipped. Expressions are built as SQL text
+    so that a 64-centroid step costs a handful of calls into the JVM.
     """
     names = [f"_d{k}" for k in range(len(dists))]
-    df = df.select("*", *[d.alias(n) for d, n in zip(dists, names)])
-    m = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    df = df.withColumn("dist2", m)
-    cid = None
-    for k, n in enumerate(names):
-        hit = F.col(n) == F.col("dist2")
-        cid = F.when(hit, F.lit(k)) if cid is None else cid.when(hit, F.lit(k))
-    return df.withColumn("cluster_id", cid).drop(*names)
+    df = df.selectExpr("*", *[f"{d} AS {n}" for d, n in zip(dists, names)])
+    m = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+    df = df.selectExpr("*", f"{m} AS dist2")
+    branches = " ".join(f"WHEN {n} = dist2 THEN {k}" for k, n in enumerate(names))
+    return df.selectExpr("*", f"CASE {branches} END AS cluster_id").drop(*names)
 
 
 def nearest_grid(pp: PreparedPoints, df: DataFrame, num_colors: int) -> DataFrame:
@@ -201,26 +222,25 @@ def nearest_grid(pp: PreparedPoints, df: DataFrame, num_colors: int) -> DataFram
     """
     seeds = grid_seed_numerators(num_colors)
     den = float(GRID_DENOMINATOR)
-    df = df.select("*", *[(F.col(f).cast("double") * F.lit(den)).alias("_s" + f) for f in pp.features])
-    scaled = [F.col("_s" + f) for f in pp.features]
+    df = df.selectExpr("*", *[f"CAST({f} AS DOUBLE) * {_dbl(den)} AS _s{f}" for f in pp.features])
     dists = []
     for s in seeds:
-        terms = [(v - F.lit(float(PIXEL_SCALE * k))) for v, k in zip(scaled, s)]
-        dists.append(reduce(add, [t * t for t in terms]))
+        terms = [f"(_s{f} - {_dbl(PIXEL_SCALE * k)})" for f, k in zip(pp.features, s)]
+        dists.append("(" + " + ".join(f"{t} * {t}" for t in terms) + ")")
     norm = float(GRID_DENOMINATOR * PIXEL_SCALE) ** 2
     out = _with_argmin(df, dists)
-    return out.withColumn("dist2", F.col("dist2") / F.lit(norm)).drop(*["_s" + f for f in pp.features])
+    return out.withColumn("dist2", F.expr(f"dist2 / {_dbl(norm)}")).drop(*["_s" + f for f in pp.features])
 
 
 def centroid_col(k: int, f: str) -> str:
-    return f"c{k}_{f}"
+    """SQL for feature ``f`` of centroid ``k`` in the centroid array ``cs``."""
+    return f"cs[{k}].c_{f}"
 
 
 def nearest_wide(pp: PreparedPoints, df: DataFrame, k_count: int) -> DataFrame:
     """Add ``cluster_id`` and ``dist2`` against the wide centroid columns of ``df``."""
-    df = df.select("*", *[feature_value(pp, f).alias("_v" + f) for f in pp.features])
-    vals = [F.col("_v" + f) for f in pp.features]
-    dists = [squared_distance([v - F.col(centroid_col(k, f)) for v, f in zip(vals, pp.features)])
+    df = df.selectExpr("*", *[f"{feature_sql(pp, f)} AS _v{f}" for f in pp.features])
+    dists = [squared_distance_sql([f"_v{f} - {centroid_col(k, f)}" for f in pp.features])
              for k in range(k_count)]
     return _with_argmin(df, dists).drop(*["_v" + f for f in pp.features])
 
@@ -237,35 +257,37 @@ def update(pp: PreparedPoints, assigned: DataFrame, with_noise: bool = False) ->
     assigned to is kept as ``noise``.
     """
     if pp.scale:
-        sums = [F.sum(F.col(f) * F.col("w")).alias("s_" + f) for f in pp.features]
+        sums = [F.expr(f"sum({f} * w)").alias("s_" + f) for f in pp.features]
     else:
-        sums = [F.sum(F.col(f).cast("double") * F.col("w")).alias("s_" + f) for f in pp.features]
+        sums = [F.expr(f"sum(CAST({f} AS DOUBLE) * w)").alias("s_" + f) for f in pp.features]
     if with_noise:
-        sums.append(F.sum(F.sqrt(F.col("dist2")) * F.col("w")).alias("noise"))
-    agg = assigned.groupBy(GID, "n_salt", "cluster_id").agg(*sums, F.sum("w").alias("n"))
-    denom = F.col("n") * F.lit(float(pp.scale or 1))
-    return agg.select(GID, "n_salt", "cluster_id",
-                      *[(F.col("s_" + f).cast("double") / denom).alias("c_" + f) for f in pp.features],
-                      "n", *(["noise"] if with_noise else []))
+        sums.append(F.expr("sum(sqrt(dist2) * w)").alias("noise"))
+    agg = assigned.groupBy(GID, "n_salt", "cluster_id").agg(*sums, F.expr("sum(w)").alias("n"))
+    scale = _dbl(pp.scale or 1)
+    return agg.selectExpr(GID, "n_salt", "cluster_id",
+                          *[f"CAST(s_{f} AS DOUBLE) / (n * {scale}) AS c_{f}" for f in pp.features],
+                          "n", *(["noise"] if with_noise else []))
 
 
 def to_wide(pp: PreparedPoints, long: DataFrame, k_count: int, with_counts: bool = False) -> DataFrame:
-    """One row per group with ``K`` centroids as columns (null = no centroid)."""
-    aggs = []
-    for k in range(k_count):
-        hit = F.col("cluster_id") == F.lit(k)
-        for f in pp.features:
-            aggs.append(F.max(F.when(hit, F.col("c_" + f))).alias(centroid_col(k, f)))
-        if with_counts:
-            aggs.append(F.max(F.when(hit, F.col("n"))).alias(f"n{k}"))
+    """One row per group: ``cs``, an array of ``K`` centroid structs indexed by
+    cluster id (null where a cluster was dropped), and ``noise`` when present.
+
+    A single array column keeps the row narrow, so the per-point distance
+    expressions stay inside whole-stage code generation.
+    """
+    fields = ", ".join(f"'c_{f}', c_{f}" for f in pp.features) + (", 'n', n" if with_counts else "")
+    entry = f"struct(cluster_id, named_struct({fields}))"
+    aggs = [F.expr(f"map_from_entries(collect_list({entry}))").alias("_m")]
     if "noise" in long.columns:
-        aggs.append(F.sum("noise").alias("noise"))
-    return long.groupBy(GID, "n_salt").agg(*aggs)
+        aggs.append(F.expr("sum(noise)").alias("noise"))
+    grouped = long.groupBy(GID, "n_salt").agg(*aggs)
+    return grouped.withColumn("cs", F.expr(f"transform(sequence(0, {k_count - 1}), k -> _m[k])")).drop("_m")
 
 
 def salted(wide: DataFrame) -> DataFrame:
     """Copy each group's centroid row to every salt bucket of the group."""
-    return wide.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - F.lit(1))))
+    return wide.withColumn("salt", F.expr("explode(sequence(0, n_salt - 1))"))
 
 
 def attach(df: DataFrame, wide: DataFrame) -> DataFrame:
@@ -274,16 +296,15 @@ def attach(df: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def wide_to_long(pp: PreparedPoints, wide: DataFrame, k_count: int, extra: list[str] = ()) -> DataFrame:
-    """Wide centroid rows back to one row per surviving centroid."""
-    entries = []
-    for k in range(k_count):
-        fields = [F.lit(k).alias("cluster_id")] + [
-            F.col(centroid_col(k, f)).alias("c_" + f) for f in pp.features]
-        if f"n{k}" in wide.columns:
-            fields.append(F.col(f"n{k}").alias("n"))
-        entries.append(F.struct(*fields))
-    out = wide.select(GID, *extra, F.inline(F.array(*entries)))
-    return out.where(F.col("c_" + pp.features[0]).isNotNull())
+    """Centroid arrays back to one row per surviving centroid."""
+    out = wide.selectExpr(GID, *extra, "posexplode(cs) AS (cluster_id, c)").where(F.col("c").isNotNull())
+    inner = [f for f in out.schema["c"].dataType.fieldNames()]
+    return out.selectExpr(GID, *extra, "cluster_id", *[f"c.{f} AS {f}" for f in inner])
+
+
+def chosen_sql(k_count: int, f: str) -> str:
+    """The assigned centroid's value of feature ``f`` (row has wide columns and cluster_id)."""
+    return f"cs[cluster_id].c_{f}"
 
 
 # --------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from palettespark.functions.coords import floor_thousandths, thousandths_to_decimal
 from palettespark.operators import kmeans as km
-from palettespark.operators.kmeans import GID, PreparedPoints, centroid_col
+from palettespark.operators.kmeans import GID, PreparedPoints
 
 CHANNELS = ("x", "y", "z")
 
@@ -24,16 +24,7 @@ def _out_coords(pp: PreparedPoints, cols: list[Column]) -> list[Column]:
 
 def _chosen(pp: PreparedPoints, k_count: int, f: str) -> Column:
     """The assigned centroid's value of feature ``f`` (row has wide columns and cluster_id)."""
-    return F.array(*[F.col(centroid_col(k, f)) for k in range(k_count)])[F.col("cluster_id")]
-
-
-def _wide_seeds(num_colors: int) -> list[Column]:
-    """Grid seeds as literal wide columns, for comparing a fitted centroid with its seed."""
-    cols = []
-    for k, s in enumerate(km.grid_seed_numerators(num_colors)):
-        for f, n in zip(km.PIXEL_FEATURES, s):
-            cols.append(F.lit(n / km.GRID_DENOMINATOR).alias(f"s{k}_{f}"))
-    return cols
+    return F.expr(km.chosen_sql(k_count, f))
 
 
 def grid_seeds(pixel_points: DataFrame, num_colors: int = 16) -> DataFrame:

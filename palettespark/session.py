@@ -17,9 +17,35 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Constraint inference walks every distance expression of a k-means step
+    # and grows combinatorially; the jobs never rely on inferred filters.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
+class sql_conf:
+    """Temporarily set SQL settings on a session, restoring them afterwards."""
+
+    def __init__(self, spark: SparkSession, **settings: str):
+        self.spark = spark
+        self.settings = {k.replace("__", "."): v for k, v in settings.items()}
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for k, v in self.settings.items():
+            self.saved[k] = self.spark.conf.get(k, None)
+            self.spark.conf.set(k, v)
+        return self
+
+    def __exit__(self, *exc):
+        for k, v in self.saved.items():
+            if v is None:
+                self.spark.conf.unset(k)
+            else:
+                self.spark.conf.set(k, v)
+        return False
+
+
 def build_session(master: str | None = None, app_name: str = "palettespark",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
