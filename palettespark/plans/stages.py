@@ -234,7 +234,7 @@ def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **k
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("x", "y", "z").alias("n_colors"))
     sizes = matched.select("filename", "ok", "width", "height")
-    out = (runs.join(sizes, "filename", "left")
+    out = (runs.select("request_id", "filename").join(sizes, "filename", "left")
            .withColumn("key", F.when(F.col("ok"), F.col("filename")).otherwise(fallback_key))
            .join(per_file.withColumnRenamed("coordinate_uuid", "key"), "key", "left"))
     ok = F.coalesce(F.col("ok"), F.lit(False))
@@ -254,18 +254,21 @@ def run_all_stages_job(spark: SparkSession, tables_dir: str, now_ms: int | None
     now_ms = latest(req, "requested_ms") if now_ms is None else now_ms
     result, _ = run_all_stages(req, table(spark, tables_dir, "image_files"), now_ms or 0)
     if store_dir:
-        batch = batch_id_for("run_all", tables_dir, now_ms)
-        store_submitted(submit_runs(req, now_ms or 0), store_dir, batch)
-        write_stage(result.join(submit_runs(req, now_ms or 0).select("request_id", "schedule_uuid", "coordinate_uuid"),
-                                "request_id")
-                    .select("schedule_uuid", "coordinate_uuid",
-                            encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
-                                               F.col("height"), F.col("width")).alias("json_data"),
-                            F.col("ts_ms").alias("created_ms")),
-                    table_in(store_dir, "run_log"), batch + "f")
+        store_run_batch(submit_runs(req, now_ms or 0), result, store_dir, batch_id_for("run_all", tables_dir, now_ms))
     return result
 
 
+def store_run_batch(runs: DataFrame, result: DataFrame, root: str, batch: str) -> None:
+    """Store what a batch of runs produced: the submit stage's outputs and the finished log rows."""
+    store_submitted(runs, root, batch)
+    write_stage(result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id")
+                .select("schedule_uuid", "coordinate_uuid",
+                        encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
+                                           F.col("height"), F.col("width")).alias("json_data"),
+                        F.col("ts_ms").alias("created_ms")),
+                table_in(root, "run_log"), batch + "f")
+
+
 # ---- stage tables -----------------------------------------------------------------
 
 def write_stage_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,

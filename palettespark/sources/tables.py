@@ -21,8 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open one table as a file stream with its declared schema."""
+    """Open one table as a file stream with its declared schema.
+
+    The file source watches folders; a glob on the table's name lets the same
+    call follow a table stored as one file or as a folder of files.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(tables_dir, name))
+    return reader.load(table_path(tables_dir, name) + "*")

@@ -23,7 +23,7 @@ def test_image_bytes_channels(spark):
 
 
 def test_default_unreadable(spark):
-    files = spark.createDataFrame([("a.png", 2, 1, 3, 3, bytes(6)), ("bad.png", -1, -1, -1, -1, b"")],
+    files = spark.createDataFrame([("a.png", 1, 2, 3, 16, bytes(6)), ("bad.png", -1, -1, -1, -1, b"")],
                                   schemas.IMAGE_FILES)
     req = spark.createDataFrame([(1, 0, "a.png", None), (2, 0, "bad.png", None), (3, 0, "missing.png", None),
                                  (4, 0, " a.png", None)], schemas.START_REQUESTS)
