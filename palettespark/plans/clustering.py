@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palettespark.operators import fitting, quantize
+from palettespark.operators import fitting, pictures, quantize
 from palettespark.plans.common import table
+from palettespark.plans.stages import analyze_images
+from palettespark.session import scratch_path
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +91,17 @@ def pair_distances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_embeddings_job(spark: SparkSession, tables_dir: str, k: int = 8, steps: int = 3,
                            seed: int = 7, **kw) -> DataFrame:
     return fitting.cluster_embeddings(table(spark, tables_dir, "embeddings"), k, steps, seed, **kw)
+
+
+def write_images_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     band_pixels: int = pictures.DEFAULT_BAND_PIXELS) -> DataFrame:
+    """Quantize every stored image as the analyzer does and write one PNG per image.
+
+    The pictures are written as a table (coordinate_uuid, width, height, png) to
+    ``out_dir`` (default: a fresh folder under the session's checkpoint folder)
+    and read back from there.
+    """
+    out = out_dir or scratch_path(spark, "pictures")
+    pics = pictures.pictures(analyze_images(_points(spark, tables_dir)), band_pixels)
+    pics.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
