@@ -199,17 +199,16 @@ def squared_distance(diffs: list[Column]) -> Column:
 def _with_argmin(df: DataFrame, dists: list[str]) -> DataFrame:
     """Add ``dist2`` (least distance) and ``cluster_id`` (lowest index attaining it).
 
-    ``dists`` are SQL expressions. Each distance becomes its own column first,
-    so the optimizer keeps one copy of every distance expression; null
-    distances (dropped centroids) are skipped. Expressions are built as SQL text
-    so that a 64-centroid step costs a handful of calls into the JVM.
+    ``dists`` are SQL expressions, gathered into one array column: ``array_min``
+    skips null distances (dropped centroids) and ``array_position`` finds the
+    first index holding the minimum, so ties go to the lowest cluster id. One
+    array keeps the row narrow; a column per distance would push the row past
+    the field limit of whole-stage code generation. Expressions are built as
+    SQL text so that a 64-centroid step costs a handful of calls into the JVM.
     """
-    names = [f"_d{k}" for k in range(len(dists))]
-    df = df.selectExpr("*", *[f"{d} AS {n}" for d, n in zip(dists, names)])
-    m = f"least({', '.join(names)})" if len(names) > 1 else names[0]
-    df = df.selectExpr("*", f"{m} AS dist2")
-    branches = " ".join(f"WHEN {n} = dist2 THEN {k}" for k, n in enumerate(names))
-    return df.selectExpr("*", f"CASE {branches} END AS cluster_id").drop(*names)
+    df = df.selectExpr("*", f"array({', '.join(dists)}) AS _ds")
+    df = df.selectExpr("*", "array_min(_ds) AS dist2")
+    return df.selectExpr("*", "CAST(array_position(_ds, dist2) - 1 AS INT) AS cluster_id").drop("_ds")
 
 
 def nearest_grid(pp: PreparedPoints, df: DataFrame, num_colors: int) -> DataFrame:

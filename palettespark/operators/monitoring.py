@@ -16,6 +16,14 @@ HEARTBEAT_TTL_S = 180
 EVENT_COLUMNS = ["node", "bucket", "source", "message", "schedule_id"]
 
 
+# Reference SQL for bucket_events over the stored table.
+BUCKET_EVENTS_SQL = """
+SELECT node, bucket, bucket * 10 AS ts_ms, make_timestamp(bucket * 10000) AS ts,
+       date_trunc('minute', make_timestamp(bucket * 10000)) AS minute, source, message
+FROM stage_events
+"""
+
+
 def bucket_events(events: DataFrame) -> DataFrame:
     """Epoch milliseconds, UTC timestamp and UTC minute of every event (duplicates kept)."""
     ts_ms = F.col("bucket") * F.lit(10)

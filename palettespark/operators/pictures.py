@@ -99,14 +99,21 @@ def assemble_png(pdf: pd.DataFrame) -> pd.DataFrame:
                          "png": [png]})
 
 
-def pictures(quantized: DataFrame, band_pixels: int = DEFAULT_BAND_PIXELS) -> DataFrame:
+def image_sizes(points: DataFrame) -> DataFrame:
+    """Declared width and height per image (the greatest, should copies disagree)."""
+    return points.groupBy("coordinate_uuid").agg(F.max("width").alias("width"), F.max("height").alias("height"))
+
+
+def pictures(quantized: DataFrame, band_pixels: int = DEFAULT_BAND_PIXELS,
+             sizes: DataFrame | None = None) -> DataFrame:
     """One PNG per image of ``quantized`` (coordinate_uuid, idx, width, height, x, y, z).
 
     Pixel (row, col) shows the point with idx = row * width + col; points past
     width * height are not shown; images with no positive size get a null png.
+    ``sizes`` (coordinate_uuid, width, height) may come from a cheaper source
+    than the quantized points, which are then read only once.
     """
-    sizes = quantized.groupBy("coordinate_uuid").agg(F.first("width").alias("width"),
-                                                     F.first("height").alias("height"))
+    sizes = image_sizes(quantized) if sizes is None else sizes
     shaped = sizes.where((F.col("width") >= 1) & (F.col("height") >= 1)).withColumn(
         "band_rows", F.greatest(F.lit(1).cast("long"), F.expr(f"{int(band_pixels)} div width")))
     n_bands = F.expr("(height + band_rows - 1) div band_rows")

@@ -8,7 +8,7 @@ carried) and returns a DataFrame keyed by ``coordinate_uuid``. Repeated
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palettespark.functions.coords import floor_thousandths, thousandths_to_decimal
@@ -134,10 +134,11 @@ def image_palettes(pixel_points: DataFrame, num_colors: int = 16, steps: int = 3
     q = quantize_images(pixel_points, num_colors, steps, **kw)
     per_colour = q.groupBy("coordinate_uuid", "cluster_id", "x", "y", "z").agg(
         F.count(F.lit(1)).alias("n"))
-    totals = q.groupBy("coordinate_uuid").agg(F.count(F.lit(1)).alias("total"))
-    return (per_colour.join(totals, "coordinate_uuid")
-            .select("coordinate_uuid", "cluster_id", "x", "y", "z", F.col("n").cast("long"),
-                    (F.col("n") / F.col("total")).cast("double").alias("share")))
+    # An image has at most K palette rows, so this window is small per image and
+    # spares a second pass over the fitted points.
+    total = F.sum("n").over(Window.partitionBy("coordinate_uuid"))
+    return per_colour.select("coordinate_uuid", "cluster_id", "x", "y", "z", F.col("n").cast("long"),
+                             (F.col("n") / total).cast("double").alias("share"))
 
 
 def _snr_from_assignment(pp: PreparedPoints, assigned: DataFrame) -> DataFrame:

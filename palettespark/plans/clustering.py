@@ -102,6 +102,7 @@ def write_images_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     and read back from there.
     """
     out = out_dir or scratch_path(spark, "pictures")
-    pics = pictures.pictures(analyze_images(_points(spark, tables_dir)), band_pixels)
+    points = _points(spark, tables_dir)
+    pics = pictures.pictures(analyze_images(points), band_pixels, sizes=pictures.image_sizes(points))
     pics.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

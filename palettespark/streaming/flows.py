@@ -58,6 +58,14 @@ STAGE_EVENT_COUNTS = T.StructType([
 EVENT_KEYS = ["node", "bucket", "source", "message", "schedule_id"]
 
 
+# Reference SQL for the final event table: what the stream must hold once all input is in.
+EVENT_TABLE_SQL = """
+SELECT node, bucket, source, message, schedule_id, bucket * 10 AS ts_ms, count(*) AS n
+FROM stage_events
+GROUP BY node, bucket, source, message, schedule_id
+"""
+
+
 def count_batch_events(batch: DataFrame, _batch_id: int) -> DataFrame:
     """Identical events of one micro-batch collapsed to one row with their count."""
     return batch.groupBy(*EVENT_KEYS).agg(F.count(F.lit(1)).alias("n"))
