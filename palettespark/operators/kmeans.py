@@ -13,11 +13,14 @@ group normally has one salt bucket; a group that holds more than a bucket's
 worth of rows (one image can hold a third of all pixels) is split over several
 buckets by a hash of the colour, so no task ever holds a whole hot group.
 
-A step joins the colours with a *wide* centroid table (one row per group and
-salt bucket, ``K`` centroids as columns), picks the nearest centroid with plain
-column expressions (whole-stage codegen, no Python), and aggregates weighted
-integer sums per ``(gid, cluster_id)``. Only centroid-sized data is shuffled per
-step; adaptive execution broadcasts the wide table when it measures it small.
+A step pairs the colours of each ``(gid, salt)`` bucket with that group's
+centroids (a cogroup on the same keys), finds each colour's nearest centroid
+with vectorised numpy on Arrow batches, and aggregates weighted integer sums per
+``(gid, cluster_id)``. Only centroid-sized data is shuffled per step. A search
+over K centroids written as K column expressions compiles to one very large
+generated method whose compile time dominates at every scale we measured; the
+vectorised search performs the same IEEE operations in the same order, so its
+results are bit-identical.
 
 Exactness
 ---------
@@ -38,8 +41,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from palettespark.functions.coords import decimal_to_thousandths
 
@@ -231,17 +237,87 @@ def nearest_grid(pp: PreparedPoints, df: DataFrame, num_colors: int) -> DataFram
     return out.withColumn("dist2", F.expr(f"dist2 / {_dbl(norm)}")).drop(*["_s" + f for f in pp.features])
 
 
-def centroid_col(k: int, f: str) -> str:
-    """SQL for feature ``f`` of centroid ``k`` in the centroid array ``cs``."""
-    return f"cs[{k}].c_{f}"
+SEARCH_CELLS = 1 << 22   # distance-matrix cells per numpy chunk (32 MiB of doubles)
+
+
+def _distances(v: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared distances of rows ``v`` to centroids ``c``, summed as :func:`squared_distance_sql` does."""
+    diff = v[:, None, :] - c[None, :, :]
+    sq = diff * diff
+    if sq.shape[2] == 3:
+        sq.sort(axis=2)
+        return (sq[:, :, 0] + sq[:, :, 1]) + sq[:, :, 2]
+    d = sq[:, :, 0]
+    for i in range(1, sq.shape[2]):
+        d = d + sq[:, :, i]
+    return d
+
+
+def _empty_result(rows: pd.DataFrame, features: tuple[str, ...], out_names: list[str]) -> pd.DataFrame:
+    """No rows, but every output column with its type, as Arrow needs to write them."""
+    added = {"cluster_id": np.array([], dtype=np.int32), "dist2": np.array([], dtype=np.float64)}
+    added.update({"pick_c_" + f: np.array([], dtype=np.float64) for f in features})
+    base = rows.iloc[0:0]
+    return pd.DataFrame({c: (added[c] if c in added else (base[c] if c in base else [])) for c in out_names})
+
+
+def _search_fn(features: tuple[str, ...], scale: int | None, out_names: list[str]):
+    centre_cols = [f"c_{f}" for f in features]
+
+    def search(rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0 or len(centres) == 0:
+            return _empty_result(rows, features, out_names)
+        centres = centres.sort_values("cluster_id")
+        ids = centres["cluster_id"].to_numpy(dtype=np.int32)
+        c = centres[centre_cols].to_numpy(dtype=np.float64)
+        v = rows[list(features)].to_numpy(dtype=np.float64)
+        if scale:
+            v = v / float(scale)
+        best = np.empty(len(v), dtype=np.int64)
+        dist = np.empty(len(v), dtype=np.float64)
+        step = max(1, SEARCH_CELLS // (len(ids) * len(features)))
+        for s in range(0, len(v), step):
+            d = _distances(v[s:s + step], c)
+            # Spark orders NaN above every number; argmin takes the first least value.
+            j = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
+            best[s:s + step] = j
+            dist[s:s + step] = d[np.arange(len(j)), j]
+        out = rows.assign(cluster_id=ids[best], dist2=dist)
+        for i, f in enumerate(features):
+            out["pick_c_" + f] = c[best, i]
+        return out[out_names]
+
+    return search
+
+
+def salted_centres(pp: PreparedPoints, wide: DataFrame, k_count: int) -> DataFrame:
+    """Centroids in long form, one copy per salt bucket of their group.
+
+    The keys get their own names: the centroids derive from the rows they are
+    paired with, and shared column identities would make the pairing ambiguous.
+    """
+    long = wide_to_long(pp, wide.select(GID, "n_salt", "cs"), k_count, extra=["n_salt"])
+    return long.select(F.col(GID).alias("centre_gid"), F.expr("explode(sequence(0, n_salt - 1))").alias("centre_salt"),
+                       F.col("cluster_id").cast("int").alias("cluster_id"),
+                       *[F.col(f"c_{f}").cast("double").alias(f"c_{f}") for f in pp.features])
+
 
+def nearest_centroids(pp: PreparedPoints, rows: DataFrame, wide: DataFrame, k_count: int) -> DataFrame:
+    """Add ``cluster_id``, ``dist2`` and ``pick_c_<feature>`` (the chosen centroid) to ``rows``.
 
-def nearest_wide(pp: PreparedPoints, df: DataFrame, k_count: int) -> DataFrame:
-    """Add ``cluster_id`` and ``dist2`` against the wide centroid columns of ``df``."""
-    df = df.selectExpr("*", *[f"{feature_sql(pp, f)} AS _v{f}" for f in pp.features])
-    dists = [squared_distance_sql([f"_v{f} - {centroid_col(k, f)}" for f in pp.features])
-             for k in range(k_count)]
-    return _with_argmin(df, dists).drop(*["_v" + f for f in pp.features])
+    ``rows`` carry ``gid`` and ``salt``; ``wide`` holds each group's centroids.
+    Each bucket meets its group's centroids in one cogroup call and is searched
+    in chunks of at most ``SEARCH_CELLS`` distances, so memory stays bounded
+    however large a bucket is; ties go to the lowest cluster id. Rows of groups
+    without centroids are dropped.
+    """
+    extra = [T.StructField("cluster_id", T.IntegerType()), T.StructField("dist2", T.DoubleType())]
+    extra += [T.StructField("pick_c_" + f, T.DoubleType()) for f in pp.features]
+    schema = T.StructType(list(rows.schema.fields) + extra)
+    fn = _search_fn(pp.features, pp.scale, schema.names)
+    centres = salted_centres(pp, wide, k_count)
+    return (rows.groupBy(GID, "salt").cogroup(centres.groupBy("centre_gid", "centre_salt"))
+            .applyInPandas(fn, schema))
 
 
 # --------------------------------------------------------------------------
@@ -284,16 +360,6 @@ def to_wide(pp: PreparedPoints, long: DataFrame, k_count: int, with_counts: bool
     return grouped.withColumn("cs", F.expr(f"transform(sequence(0, {k_count - 1}), k -> _m[k])")).drop("_m")
 
 
-def salted(wide: DataFrame) -> DataFrame:
-    """Copy each group's centroid row to every salt bucket of the group."""
-    return wide.withColumn("salt", F.expr("explode(sequence(0, n_salt - 1))"))
-
-
-def attach(df: DataFrame, wide: DataFrame) -> DataFrame:
-    """Join rows of a prepared table with their group's centroids."""
-    return df.join(salted(wide).drop("n_salt"), [GID, "salt"])
-
-
 def wide_to_long(pp: PreparedPoints, wide: DataFrame, k_count: int, extra: list[str] = ()) -> DataFrame:
     """Centroid arrays back to one row per surviving centroid."""
     out = wide.selectExpr(GID, *extra, "posexplode(cs) AS (cluster_id, c)").where(F.col("c").isNotNull())
@@ -302,8 +368,8 @@ def wide_to_long(pp: PreparedPoints, wide: DataFrame, k_count: int, extra: list[
 
 
 def chosen_sql(k_count: int, f: str) -> str:
-    """The assigned centroid's value of feature ``f`` (row has wide columns and cluster_id)."""
-    return f"cs[cluster_id].c_{f}"
+    """The assigned centroid's value of feature ``f`` on rows from :func:`nearest_centroids`."""
+    return f"pick_c_{f}"
 
 
 # --------------------------------------------------------------------------
@@ -317,7 +383,7 @@ def grid_step(pp: PreparedPoints, num_colors: int) -> DataFrame:
 
 def wide_step(pp: PreparedPoints, wide: DataFrame, k_count: int) -> DataFrame:
     """One assign-and-mean step from wide centroids (long table)."""
-    return update(pp, nearest_wide(pp, attach(pp.colours, wide), k_count))
+    return update(pp, nearest_centroids(pp, pp.colours, wide, k_count))
 
 
 def fit_grid(pp: PreparedPoints, num_colors: int = 16, steps: int = 3) -> tuple[DataFrame, DataFrame, int]:
@@ -351,4 +417,4 @@ def fit_seeds(pp: PreparedPoints, seeds_long: DataFrame, k_count: int, steps: in
 
 def remap(pp: PreparedPoints, df: DataFrame, wide: DataFrame, k_count: int) -> DataFrame:
     """Fresh nearest-centroid assignment of every row of ``df`` to the wide centroids."""
-    return nearest_wide(pp, attach(df, wide), k_count)
+    return nearest_centroids(pp, df, wide, k_count)
