@@ -36,7 +36,6 @@ equidistant from two centroids by symmetry tie exactly and the lowest
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -56,8 +55,7 @@ GRID_DENOMINATOR = 256      # grid seeds are k / 256
 
 # A salt bucket holds at most this many rows before a group is split, and at
 # most this many groups are ever split (which bounds the broadcast hot list).
-DEFAULT_BUCKET_ROWS = 1_000_000
-DEFAULT_MAX_HOT_GROUPS = 4096
+DEFAULT_BUCKET_ROWS = 131_072
 
 
 # --------------------------------------------------------------------------
@@ -98,41 +96,35 @@ class PreparedPoints:
     scale: int | None     # features are integers / scale, or plain doubles when None
 
 
-def _hot_groups(df: DataFrame, bucket_rows: int, max_hot: int):
-    """Groups too large for one bucket, with their bucket counts.
+def _salt_counts(df: DataFrame, bucket_rows: int) -> DataFrame:
+    """Groups holding more than ``bucket_rows`` rows, with how many buckets each needs.
 
-    The threshold grows with the table so that at most ``max_hot`` groups are
-    split; the returned list is therefore bounded and safe to broadcast.
+    Lazy: a table of at most one row per group, never collected. Adaptive
+    execution broadcasts it when it measures it small and otherwise joins it
+    with a shuffle, splitting skewed partitions.
     """
     counts = df.groupBy(GID).agg(F.count(F.lit(1)).alias("n_rows"))
-    total, biggest = counts.agg(F.sum("n_rows"), F.max("n_rows")).first()
-    if not total:
-        return None
-    threshold = max(bucket_rows, math.ceil(total / max_hot))
-    if biggest <= threshold:
-        return None
-    hot = (counts.where(F.col("n_rows") > threshold)
-           .select(GID, F.ceil(F.col("n_rows") / F.lit(threshold)).cast("int").alias("n_salt"))
-           .collect())
-    return hot
+    return (counts.where(F.col("n_rows") > F.lit(bucket_rows))
+            .select(GID, F.ceil(F.col("n_rows") / F.lit(bucket_rows)).cast("int").alias("n_salt")))
 
 
 def prepare(df: DataFrame, features: tuple[str, ...], scale: int | None,
             carry: tuple[str, ...] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS,
-            max_hot: int = DEFAULT_MAX_HOT_GROUPS,
             num_partitions: int | None = None) -> PreparedPoints:
     """Partition ``df`` (gid, idx, features, carried columns) for fitting.
 
-    Rows repeating ``(gid, idx)`` are copies and count once. Copies share their
-    colour, so they land in the same bucket and are removed without another
-    shuffle.
+    A group larger than ``bucket_rows`` is spread over several salt buckets by a
+    hash of the colour, so every bucket - and every per-bucket step, including
+    the vectorised centroid search - holds at most about ``bucket_rows`` rows,
+    at any table size. Rows repeating ``(gid, idx)`` are copies and count once.
+    Copies share their colour, so they land in the same bucket and are removed
+    without another shuffle.
     """
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_groups(df, bucket_rows, max_hot)
-    if hot:
-        hot_df = spark.createDataFrame(hot, f"{GID} string, n_salt int")
-        df = (df.join(F.broadcast(hot_df), GID, "left")
+    hot = _salt_counts(df, bucket_rows)
+    if not hot.isEmpty():
+        df = (df.join(hot, GID, "left")
               .withColumn("n_salt", F.coalesce(F.col("n_salt"), F.lit(1))))
         df = df.withColumn(
             "salt", F.pmod(F.xxhash64(*[F.col(f) for f in features]), F.col("n_salt")).cast("int"))

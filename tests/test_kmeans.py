@@ -88,7 +88,7 @@ def test_matches_exact_reference_and_salting(spark):
     df = odd_points(spark)
     ref = reference(df)
     plain = as_result(quantize.quantize_images(df).collect())
-    salted = as_result(quantize.quantize_images(df, bucket_rows=10, max_hot=2).collect())
+    salted = as_result(quantize.quantize_images(df, bucket_rows=10).collect())
     assert plain == ref
     assert salted == ref
 
