@@ -27,6 +27,14 @@ def needed_stage(queue: Column) -> Column:
     return out
 
 
+# Reference SQL for read_stage over the stored table.
+READ_STAGE_SQL = """
+SELECT coordinate_uuid, coalesce(schedule_uuid, '') AS schedule_uuid, stage, json_data,
+       coalesce(created_ms, -1) AS created_ms
+FROM payload_envelopes
+"""
+
+
 def read_stage(envelopes: DataFrame) -> DataFrame:
     """Stored envelopes with a null schedule id read as '' and a null time as -1."""
     return envelopes.select(

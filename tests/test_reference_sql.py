@@ -6,7 +6,7 @@ import tempfile
 import duckdb
 import pandas as pd
 
-from palettespark.operators import monitoring, pixels
+from palettespark.operators import monitoring, pixels, store
 from palettespark.plans import records, streams
 from palettespark.streaming import flows
 
@@ -51,3 +51,9 @@ def test_stream_stage_events_sql(spark, sf0001):
     got = streams.stream_stage_events_job(spark, sf0001, work_dir=tempfile.mkdtemp()).toPandas()
     want = _duck(sf0001, flows.EVENT_TABLE_SQL, ["stage_events"])
     assert _rows(got[list(want.columns)]) == _rows(want)
+
+
+def test_read_stage_sql(spark, sf0001):
+    got = records.read_stage_job(spark, sf0001).toPandas()
+    want = _duck(sf0001, store.READ_STAGE_SQL, ["payload_envelopes"])
+    assert _rows(got[list(want.columns)]) == _rows(want)
