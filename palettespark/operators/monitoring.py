@@ -55,6 +55,14 @@ def latest_event_per_bucket(events: DataFrame) -> DataFrame:
                     F.col("e.schedule_id").alias("schedule_id")))
 
 
+# Reference SQL for union_node_logs with the default node list.
+UNION_NODE_LOGS_SQL = """
+SELECT node, bucket, source, message, schedule_id
+FROM stage_events
+WHERE node IN ('node-a', 'node-b', 'node-c', 'node-d', 'node-e')
+"""
+
+
 def union_node_logs(logs: dict[str, DataFrame] | DataFrame, nodes=DEFAULT_NODES) -> DataFrame:
     """Merge per-node stage logs into one log tagged by node.
 

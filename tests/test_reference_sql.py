@@ -57,3 +57,9 @@ def test_read_stage_sql(spark, sf0001):
     got = records.read_stage_job(spark, sf0001).toPandas()
     want = _duck(sf0001, store.READ_STAGE_SQL, ["payload_envelopes"])
     assert _rows(got[list(want.columns)]) == _rows(want)
+
+
+def test_union_node_logs_sql(spark, sf0001):
+    got = records.union_node_logs_job(spark, sf0001).toPandas()
+    want = _duck(sf0001, monitoring.UNION_NODE_LOGS_SQL, ["stage_events"])
+    assert _rows(got[list(want.columns)]) == _rows(want)
