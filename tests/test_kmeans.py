@@ -132,3 +132,13 @@ def test_sample_seeds_reproducible(spark):
     b = sorted(fitting.sample_seeds(df.repartition(7), k=5, seed=3).collect())
     assert a == b
     assert len(a) == 15
+
+
+def test_large_groups_get_fixed_size_buckets(spark):
+    # Made up: one group of 35 distinct colours and one of 3, with buckets of 10 rows.
+    rows = [("big", 7, 5, i, f"0.{i:03d}", "0.500", "0.250") for i in range(35)]
+    rows += [("small", 3, 1, i, "0.100", "0.100", "0.100") for i in range(3)]
+    pp = kmeans.prepare_pixels(points_df(spark, rows), bucket_rows=10)
+    n_salt = {r.gid: r.n_salt for r in pp.colours.select("gid", "n_salt").distinct().collect()}
+    assert n_salt == {"big": 4, "small": 1}
+    assert pp.points.count() == 38
