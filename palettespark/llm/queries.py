@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palettespark.llm import fm_index, pivotal_mixing, rule_ensemble, simhash_trie, url_cascade, vector_packing
+from palettespark.llm import (fm_index, fuzzy_lines, graph_search, page_layout, pivotal_mixing, private_spans, rule_ensemble,
+                              simhash_trie, url_cascade, vector_packing)
 from palettespark.llm.shared import read
 
 GOOD = 0.7
@@ -63,3 +64,31 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page's address by the longest rule that fits it."""
     judged = url_cascade.judge_urls(read(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locate e-mail and IP addresses, card and phone numbers in every document."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = private_spans.find_private(documents, private_spans.train(documents))
+    exact = F.filter("private", lambda s: s["exact"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform(exact, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in private_spans.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written("private").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    asked = vectors.where("id % 100 = 0").withColumnRenamed("id", "query_id")
+    return graph_search.nearest(vectors, asked).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page, laid out in lines, lists and aligned tables."""
+    return page_layout.extract_text(read(spark, tables_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that another document, or an earlier line of its own, has nearly alike."""
+    return fuzzy_lines.drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
