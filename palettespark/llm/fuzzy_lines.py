@@ -19,19 +19,15 @@ from palettespark.llm.components import connected_components
 from palettespark.llm.shared import cut
 
 BUDGET = 3
+#: Fingerprints have 63 bits, counted in lanes of 21, three to a number; a line may have two million words.
+LANE = 21
 #: The bits that each block covers; any BUDGET bits leave two blocks untouched.
-BLOCKS = [((1 << 64 * (k + 1) // 5) - 1) & ~((1 << 64 * k // 5) - 1) for k in range(5)]
-#: Bits are counted in lanes, three to a number, so a line may have two million words.
-LANE, LANES = 21, 22
-
-
-def _long(bits: int) -> Column:
-    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
+BLOCKS = [((1 << 63 * (k + 1) // 5) - 1) & ~((1 << 63 * k // 5) - 1) for k in range(5)]
 
 
 def normalised(line) -> Column:
-    """Lower-cased words of a line, with one space between them; marks do not count."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """A line in lower case, without the spaces around it."""
+    return F.trim(F.lower(line))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -45,12 +41,11 @@ def line_prints(lines: DataFrame) -> DataFrame:
     """SimHash of every distinct line, with its length and its first occurrence: line, print, length, copies, first."""
     words = lines.select("doc_id", "line_no", "line", F.char_length("words").alias("length"), F.explode(F.split("words", " ")).alias("word"))
     hashed = words.select("doc_id", "line_no", "line", "length", F.xxhash64("word").alias("h"))
-    # lane j of sum k counts bit k + LANES * j
-    spread = [reduce(Column.bitwiseOR, [F.shiftleft(F.shiftrightunsigned("h", k + LANES * j).bitwiseAND(F.lit(1)), LANE * j)
-                                        for j in range(3) if k + LANES * j < 64]) for k in range(LANES)]
-    sums = hashed.groupBy("line", "doc_id", "line_no", "length").agg(F.count("*").alias("n"), *[F.sum(s).alias(f"s{k}") for k, s in enumerate(spread)])
-    bits = [F.when(F.shiftrightunsigned(f"s{k}", LANE * j).bitwiseAND(F.lit((1 << LANE) - 1)) * 2 > F.col("n"), _long(1 << (k + LANES * j))).otherwise(_long(0))
-            for k in range(LANES) for j in range(3) if k + LANES * j < 64]
+    lanes, full = F.lit(1 | 1 << LANE | 1 << 2 * LANE), F.lit((1 << LANE) - 1)  # sum k counts bits k, k + 21 and k + 42
+    sums = hashed.groupBy("line", "doc_id", "line_no", "length").agg(F.count("*").alias("n"), *[
+        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lanes)).alias(f"s{k}") for k in range(LANE)])
+    bits = [F.when(F.shiftrightunsigned(f"s{k}", LANE * j).bitwiseAND(full) * 2 > F.col("n"), F.lit(1 << (k + LANE * j)).cast("long")).otherwise(F.lit(0).cast("long"))
+            for k in range(LANE) for j in range(3)]
     prints = sums.select("line", "length", F.struct("doc_id", "line_no").alias("at"), reduce(Column.bitwiseOR, bits).alias("print"))
     return prints.groupBy("line").agg(F.min("print").alias("print"), F.min("length").alias("length"), F.count("*").alias("copies"), F.min("at").alias("first"))
 
@@ -59,13 +54,13 @@ def similar_pairs(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Pairs (a, b) of different lines whose fingerprints are near and whose lengths allow the similarity."""
     pairs = list(combinations(range(5), 2))
     keys = prints.select("line", "print", "length", F.posexplode(F.array(*[
-        F.col("print").bitwiseAND(_long(BLOCKS[i] | BLOCKS[j])) for i, j in pairs])).alias("pair", "part"))
+        F.col("print").bitwiseAND(F.lit(BLOCKS[i] | BLOCKS[j])) for i, j in pairs])).alias("pair", "part"))
     left, right = keys.alias("l"), keys.alias("r")
     differ = F.col("l.print").bitwiseXOR(F.col("r.print"))
     first = F.lit(len(pairs))
     for k in range(len(pairs) - 1, -1, -1):  # a pair of lines counts once, where it first meets
         i, j = pairs[k]
-        first = F.when(differ.bitwiseAND(_long(BLOCKS[i] | BLOCKS[j])) == 0, F.lit(k)).otherwise(first)
+        first = F.when(differ.bitwiseAND(F.lit(BLOCKS[i] | BLOCKS[j])) == 0, F.lit(k)).otherwise(first)
     near = ((F.col("l.pair") == F.col("r.pair")) & (F.col("l.part") == F.col("r.part")) & (F.col("l.line") < F.col("r.line"))
             & (F.least("l.length", "r.length") >= F.greatest("l.length", "r.length") * similarity)
             & (F.bit_count(differ) <= BUDGET) & (first == F.col("l.pair")))

@@ -42,7 +42,7 @@ class Bloom:
         set_bits = (places.groupBy(F.shiftright("at", 6).alias("word"))
                     .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).collect())
         held = {r["word"]: r["bits"] for r in set_bits}
-        self.bits = F.array(*[F.lit(held.get(k, 0)).cast("long") for k in range(self.words)])
+        self.bits = F.split(F.lit(" ".join(str(held.get(k, 0)) for k in range(self.words))), " ").cast("array<long>")
 
     def _places(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(k)), F.lit(self.words * 64)) for k in range(self.hashes)]
