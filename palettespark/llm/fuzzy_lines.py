@@ -26,8 +26,8 @@ BLOCKS = [((1 << 63 * (k + 1) // 5) - 1) & ~((1 << 63 * k // 5) - 1) for k in ra
 
 
 def normalised(line) -> Column:
-    """A line in lower case, without the spaces around it."""
-    return F.trim(F.lower(line))
+    """Lower-cased words of a line, with one space between them; marks do not count."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("words").alias("wb")), "b"))
     allowed = F.floor(F.greatest(F.char_length("wa"), F.char_length("wb")) * (1 - similarity) + 1e-9).cast("int")
-    links = both.where(F.expr("levenshtein(wa, wb)") <= allowed).select("a", "b")
+    links = both.withColumn("allowed", allowed).where("levenshtein(wa, wb, allowed) >= 0").select("a", "b")
     groups = connected_components(links)
     rooted = prints.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
