@@ -44,11 +44,11 @@ def live_events(events: DataFrame, now_ms: int, ttl_s: int = EVENT_TTL_S) -> Dat
 def latest_event_per_bucket(events: DataFrame) -> DataFrame:
     """One event per node and bucket, as a key store that overwrites a key keeps one.
 
-    The dump carries no write order inside a bucket, so the kept event is the
-    greatest by (message, source, schedule id): deterministic and independent
-    of partitioning.
+    The dump carries no write order inside a bucket, but a stage writes its
+    outcome after ``started``, so an outcome wins over it; among the rest the
+    greatest by (message, source, schedule id) stays, whatever the partitioning.
     """
-    best = F.max(F.struct("message", "source", "schedule_id")).alias("e")
+    best = F.max(F.struct((F.col("message") != "started").alias("is_outcome"), "message", "source", "schedule_id")).alias("e")
     return (events.groupBy("node", "bucket").agg(best)
             .select("node", "bucket", (F.col("bucket") * F.lit(10)).alias("ts_ms"),
                     F.col("e.source").alias("source"), F.col("e.message").alias("message"),

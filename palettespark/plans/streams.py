@@ -52,59 +52,50 @@ def stream_new_finished_job(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def stream_recent_runs_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           files_per_trigger: int | None = None,
-                           lateness: str = flows.DEFAULT_LATENESS) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Sliding ten-minute counts of run-log rows and runs per status."""
     ckpt, out = _folders(spark, "stream_recent_runs", work_dir)
     sinks.init_sink(spark, out, flows.MINUTE_RUN_ROWS)
     log = _stream(spark, tables_dir, "schedule_log", files_per_trigger)
-    sinks.run_until_caught_up(flows.minute_run_rows(log, lateness), sinks.batch_writer(out), ckpt, "update")
-    current = sinks.latest_rows(spark, out, flows.MINUTE_RUN_ROWS, ["minute_ms", "status", "schedule_uuid"])
-    return flows.sliding_run_counts(current)
+    sinks.run_until_caught_up(log, sinks.batch_writer(out, lambda rows, _: flows.minute_run_rows(rows)), ckpt)
+    return flows.sliding_run_counts(flows.count_minute_rows(sinks.read_batches(spark, out, flows.MINUTE_RUN_ROWS)))
 
 
 def stream_run_latency_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           max_wait_ms: int = flows.DEFAULT_WAIT_MS, files_per_trigger: int | None = None,
-                           lateness: str = flows.DEFAULT_LATENESS) -> DataFrame:
+                           max_wait_ms: int = flows.DEFAULT_WAIT_MS, files_per_trigger: int | None = None) -> DataFrame:
     """Per run and activity session: start, first finish and latency."""
     ckpt, out = _folders(spark, "stream_run_latency", work_dir)
     sinks.init_sink(spark, out, flows.RUN_BUCKETS)
     log = _stream(spark, tables_dir, "schedule_log", files_per_trigger)
-    sinks.run_until_caught_up(flows.run_buckets(log, max_wait_ms, lateness), sinks.batch_writer(out), ckpt,
-                              "update")
-    current = sinks.latest_rows(spark, out, flows.RUN_BUCKETS, ["schedule_uuid", "bucket_ms"])
+    sinks.run_until_caught_up(log, sinks.batch_writer(out, lambda rows, _: flows.run_buckets(rows, max_wait_ms)), ckpt)
+    current = flows.merge_summaries(sinks.read_batches(spark, out, flows.RUN_BUCKETS), ["schedule_uuid"])
     return flows.run_session_latency(current, max_wait_ms)
 
 
 def stream_worker_liveness_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                               ttl_s: int = flows.DEFAULT_TTL_S, files_per_trigger: int | None = None,
-                               lateness: str = flows.DEFAULT_LATENESS) -> DataFrame:
+                               ttl_s: int = flows.DEFAULT_TTL_S, files_per_trigger: int | None = None) -> DataFrame:
     """Per worker: periods of activity and the moment each went silent."""
     ckpt, out = _folders(spark, "stream_worker_liveness", work_dir)
     sinks.init_sink(spark, out, flows.WORKER_BUCKETS)
     beats = _stream(spark, tables_dir, "worker_heartbeats", files_per_trigger)
-    sinks.run_until_caught_up(flows.worker_buckets(beats, ttl_s, lateness), sinks.batch_writer(out), ckpt,
-                              "update")
-    current = sinks.latest_rows(spark, out, flows.WORKER_BUCKETS, ["node", "service", "bucket_ms"])
+    sinks.run_until_caught_up(beats, sinks.batch_writer(out, lambda rows, _: flows.worker_buckets(rows, ttl_s)), ckpt)
+    current = flows.merge_summaries(sinks.read_batches(spark, out, flows.WORKER_BUCKETS), ["node", "service"])
     return flows.activity_periods(current, ttl_s)
 
 
 def stream_await_payload_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                             max_wait_ms: int = flows.DEFAULT_WAIT_MS, files_per_trigger: int | None = None,
-                             lateness: str = flows.DEFAULT_LATENESS) -> DataFrame:
+                             max_wait_ms: int = flows.DEFAULT_WAIT_MS, files_per_trigger: int | None = None) -> DataFrame:
     """Pair analyzer messages with their collector payload within a wait, in either arrival order."""
     base = work_dir or scratch_path(spark, "stream_await_payload")
-    msgs_out, pairs_out = table_in(base, "messages"), table_in(base, "matches")
+    msgs_out, payloads_out = table_in(base, "messages"), table_in(base, "payloads")
     sinks.init_sink(spark, msgs_out, flows.AWAIT_MESSAGES)
-    sinks.init_sink(spark, pairs_out, flows.AWAIT_MATCHES)
+    sinks.init_sink(spark, payloads_out, flows.AWAIT_PAYLOADS)
     messages = flows.analyzer_messages(_stream(spark, tables_dir, "run_messages", files_per_trigger))
     sinks.run_until_caught_up(messages, sinks.batch_writer(msgs_out), table_in(base, "checkpoint-messages"))
-    envelopes = _stream(spark, tables_dir, "payload_envelopes", files_per_trigger)
-    messages = flows.analyzer_messages(_stream(spark, tables_dir, "run_messages", files_per_trigger))
-    pairs = flows.payload_matches(messages, envelopes, max_wait_ms, lateness)
-    sinks.run_until_caught_up(pairs, sinks.batch_writer(pairs_out), table_in(base, "checkpoint-matches"))
+    payloads = flows.collector_payloads(_stream(spark, tables_dir, "payload_envelopes", files_per_trigger))
+    sinks.run_until_caught_up(payloads, sinks.batch_writer(payloads_out), table_in(base, "checkpoint-payloads"))
     return flows.awaited_payloads(sinks.read_batches(spark, msgs_out, flows.AWAIT_MESSAGES),
-                                  sinks.read_batches(spark, pairs_out, flows.AWAIT_MATCHES))
+                                  sinks.read_batches(spark, payloads_out, flows.AWAIT_PAYLOADS), max_wait_ms)
 
 
 def stream_retry_state_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

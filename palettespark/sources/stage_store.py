@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from palettespark.session import checkpoint_dir
 
@@ -42,13 +43,17 @@ def write_stage(df: DataFrame, table_path: str, batch_id: str, time_col: str = "
            .withColumn("batch_id", F.lit(batch_id)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(table_path))
-    return read_stage_batch(df.sparkSession, table_path, batch_id, df.columns)
+    return read_stage_batch(df.sparkSession, table_path, batch_id, df.columns, out.schema)
 
 
 def read_stage_batch(spark: SparkSession, table_path: str, batch_id: str | None,
-                     columns: list[str]) -> DataFrame:
-    """Rows of one batch (or all batches) of a stage table."""
-    t = spark.read.option("basePath", table_path).parquet(table_path)
+                     columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """Rows of one batch (or all batches) of a stage table.
+
+    An empty first batch leaves no file to read a schema from; give it as ``schema``.
+    """
+    reader = spark.read.option("basePath", table_path)
+    t = (reader.schema(schema) if schema else reader).parquet(table_path)
     if batch_id is not None:
         t = t.where(F.col("batch_id") == F.lit(batch_id))
     return t.select(*columns, F.col("day").cast("date").alias("day"))

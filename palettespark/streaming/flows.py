@@ -31,9 +31,6 @@ from palettespark.streaming import sinks
 
 DEFAULT_WAIT_MS = 600_000
 DEFAULT_TTL_S = 180
-# How far behind the newest event time a row may arrive and still count. Rows
-# later than this are dropped by the watermark; state older than it is freed.
-DEFAULT_LATENESS = "1 day"
 MINUTE_MS = 60_000
 RECENT_WINDOW_MINUTES = 10
 
@@ -125,22 +122,20 @@ def new_finished_table(spark: SparkSession, sink: str) -> DataFrame:
 
 MINUTE_RUN_ROWS = T.StructType([
     T.StructField("minute_ms", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("schedule_uuid", T.StringType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("schedule_uuid", T.StringType()), T.StructField("row", T.StringType()),
 ])
 
 
-def minute_run_rows(log_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct rows per (UTC minute, status, run), kept current by an update-mode aggregation.
+def minute_run_rows(log_rows: DataFrame) -> DataFrame:
+    """The distinct rows of one batch by UTC minute, status and run; ``row`` tells rows of a key apart."""
+    row = F.md5(F.concat_ws("\x1f", F.col("created_ms").cast("string"), "coordinate_uuid", "json_data").cast("binary"))
+    minute = F.floor(F.col("created_ms") / MINUTE_MS) * MINUTE_MS
+    return decoded_log(log_rows).select(minute.cast("long").alias("minute_ms"), "status", "schedule_uuid", row.alias("row")).distinct()
 
-    Identical rows are the same (time, coordinate id, payload) within a key, so
-    the per-key set of row identities counts each of them once.
-    """
-    d = decoded_log(log_stream).withColumn("event_ts", _event_ts("created_ms"))
-    return (d.withWatermark("event_ts", lateness)
-            .groupBy(F.window("event_ts", "1 minute").alias("w"), "status", "schedule_uuid")
-            .agg(F.collect_set(F.struct("created_ms", "coordinate_uuid", "json_data")).alias("rows"))
-            .select((F.unix_millis(F.col("w.start"))).alias("minute_ms"), "status", "schedule_uuid",
-                    F.size("rows").cast("long").alias("n_rows")))
+
+def count_minute_rows(rows: DataFrame) -> DataFrame:
+    """Distinct rows per minute, status and run over all batches, whenever each arrived."""
+    return rows.select("minute_ms", "status", "schedule_uuid", "row").distinct().groupBy("minute_ms", "status", "schedule_uuid").agg(F.count("*").alias("n_rows"))
 
 
 def sliding_run_counts(minute_rows: DataFrame, window_minutes: int = RECENT_WINDOW_MINUTES) -> DataFrame:
@@ -161,17 +156,25 @@ def sliding_run_counts(minute_rows: DataFrame, window_minutes: int = RECENT_WIND
 # ---- gap sessions (run latency, worker liveness) --------------------------------------
 
 def bucket_summaries(rows: DataFrame, keys: list[str], ts_ms: str, gap_ms: int,
-                     extra: dict[str, F.Column] | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per key and ``gap_ms``-wide bucket: first and last time plus the ``extra`` aggregates (streaming)."""
+                     extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """Per key and ``gap_ms``-wide bucket of one batch: first and last time plus the ``extra`` aggregates."""
     extra = extra or {}
     d = rows.withColumn("event_ts", _event_ts(ts_ms))
-    return (d.withWatermark("event_ts", lateness)
-            .groupBy(*keys, F.window("event_ts", f"{gap_ms} milliseconds").alias("w"))
+    return (d.groupBy(*keys, F.window("event_ts", f"{gap_ms} milliseconds").alias("w"))
             .agg(F.min(ts_ms).alias("first_ms"), F.max(ts_ms).alias("last_ms"),
                  *[agg.alias(name) for name, agg in extra.items()])
             .select(*keys, F.unix_millis(F.col("w.start")).alias("bucket_ms"), "first_ms", "last_ms", *extra))
 
 
+def merge_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine the batches' summaries of each key and bucket.
+
+    First and last times combine in any order, so a row counts however late it arrives.
+    """
+    times = [c for c in summaries.columns if c.endswith("_ms") and c != "bucket_ms"]
+    return summaries.groupBy(*keys, "bucket_ms").agg(*[(F.max if c == "last_ms" else F.min)(c).alias(c) for c in times])
+
+
 def chain_sessions(summaries: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
     """Number the sessions of each key: a bucket opens a new session when its first time
     lies more than ``gap_ms`` after the previous bucket's last time.
@@ -194,12 +197,11 @@ RUN_BUCKETS = T.StructType([
 ])
 
 
-def run_buckets(log_stream: DataFrame, max_wait_ms: int = DEFAULT_WAIT_MS,
-                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def run_buckets(log_stream: DataFrame, max_wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
     d = decoded_log(log_stream)
     extra = {"start_ms": F.min(F.when(F.col("status") == F.lit("started"), F.col("created_ms"))),
              "end_ms": F.min(F.when(F.col("status") == F.lit("finished"), F.col("created_ms")))}
-    return bucket_summaries(d, ["schedule_uuid"], "created_ms", max_wait_ms, extra, lateness)
+    return bucket_summaries(d, ["schedule_uuid"], "created_ms", max_wait_ms, extra)
 
 
 def run_session_latency(buckets: DataFrame, max_wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
@@ -219,9 +221,8 @@ WORKER_BUCKETS = T.StructType([
 ])
 
 
-def worker_buckets(beats_stream: DataFrame, ttl_s: int = DEFAULT_TTL_S,
-                   lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    return bucket_summaries(beats_stream, ["node", "service"], "seen_ms", ttl_s * 1000, None, lateness)
+def worker_buckets(beats_stream: DataFrame, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
+    return bucket_summaries(beats_stream, ["node", "service"], "seen_ms", ttl_s * 1000)
 
 
 def activity_periods(buckets: DataFrame, ttl_s: int = DEFAULT_TTL_S) -> DataFrame:
@@ -240,8 +241,8 @@ AWAIT_MESSAGES = T.StructType([
     T.StructField("coordinate_uuid", T.StringType()), T.StructField("body", T.StringType()),
     T.StructField("delivered_ms", T.LongType()),
 ])
-AWAIT_MATCHES = T.StructType([
-    T.StructField("delivery_id", T.LongType()), T.StructField("payload_ms", T.LongType()),
+AWAIT_PAYLOADS = T.StructType([
+    T.StructField("coordinate_uuid", T.StringType()), T.StructField("created_ms", T.LongType()),
 ])
 
 
@@ -253,35 +254,24 @@ def analyzer_messages(messages_stream: DataFrame) -> DataFrame:
                     F.col("m.coordinate_uuid").alias("coordinate_uuid"), "body", "delivered_ms"))
 
 
-def payload_matches(messages: DataFrame, envelopes_stream: DataFrame, max_wait_ms: int = DEFAULT_WAIT_MS,
-                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Stream-stream join: every (message, collector payload) pair of one coordinate id whose
-    times lie within ``max_wait_ms``.
-
-    Both sides carry watermarks and the join bounds the time difference, so a
-    message is held only until its wait has passed the other side's watermark.
-    """
-    m = (messages.select("delivery_id", F.col("coordinate_uuid").alias("m_coord"), "delivered_ms")
-         .withColumn("m_ts", _event_ts("delivered_ms")).withWatermark("m_ts", lateness))
-    p = (envelopes_stream.where((F.col("stage") == F.lit("collector")) & F.col("created_ms").isNotNull())
-         .select(F.col("coordinate_uuid").alias("p_coord"), "created_ms")
-         .withColumn("p_ts", _event_ts("created_ms")).withWatermark("p_ts", lateness))
-    wait = f"INTERVAL {max_wait_ms} MILLISECONDS"
-    cond = F.expr(f"m_coord = p_coord AND p_ts >= m_ts - {wait} AND p_ts <= m_ts + {wait}")
-    return m.join(p, cond, "inner").select("delivery_id", F.col("created_ms").alias("payload_ms"))
+def collector_payloads(envelopes: DataFrame) -> DataFrame:
+    """When the collector stored a payload for each coordinate id (stateless)."""
+    stored = (F.col("stage") == F.lit("collector")) & F.col("created_ms").isNotNull()
+    return envelopes.where(stored).select("coordinate_uuid", "created_ms")
 
 
-def awaited_payloads(messages: DataFrame, matches: DataFrame) -> DataFrame:
+def awaited_payloads(messages: DataFrame, payloads: DataFrame, max_wait_ms: int = DEFAULT_WAIT_MS) -> DataFrame:
     """One row per message (redeliveries of a body collapse to the earliest delivery):
-    whether a payload matched and the earliest matching payload time."""
-    first = (messages.groupBy("body").agg(F.min(F.struct("delivered_ms", "delivery_id", "schedule_uuid",
-                                                             "coordinate_uuid")).alias("r"))
-             .select(F.col("r.delivery_id").alias("delivery_id"), F.col("r.schedule_uuid").alias("schedule_uuid"),
-                     F.col("r.coordinate_uuid").alias("coordinate_uuid")))
-    best = matches.groupBy("delivery_id").agg(F.min("payload_ms").alias("payload_ms"))
-    j = first.join(best, "delivery_id", "left")
-    return j.select("delivery_id", "schedule_uuid", "coordinate_uuid",
-                    F.col("payload_ms").isNotNull().alias("matched"), "payload_ms")
+    whether a payload was stored within ``max_wait_ms`` of it, and the earliest such time.
+
+    Both sides are stored as they arrive and meet here, so neither can be too late.
+    """
+    first = (messages.groupBy("body").agg(F.min(F.struct("delivered_ms", "delivery_id", "schedule_uuid", "coordinate_uuid")).alias("r"))
+             .select("r.*"))
+    times = payloads.select(F.col("coordinate_uuid").alias("stored_for"), F.col("created_ms").alias("payload_ms")).distinct()
+    near = (F.col("coordinate_uuid") == F.col("stored_for")) & (F.abs(F.col("payload_ms") - F.col("delivered_ms")) <= F.lit(max_wait_ms))
+    return (first.join(times, near, "left").groupBy("delivery_id", "schedule_uuid", "coordinate_uuid").agg(F.min("payload_ms").alias("payload_ms"))
+            .select("delivery_id", "schedule_uuid", "coordinate_uuid", F.col("payload_ms").isNotNull().alias("matched"), "payload_ms"))
 
 
 # ---- retry state per run -------------------------------------------------------------

@@ -6,10 +6,7 @@ Each sink here writes one batch into its own ``batch_id`` partition with
 dynamic partition overwrite, so a replay replaces exactly what the failed
 attempt wrote and never adds a second copy.
 
-Two ways of reading such a log back:
-
-* :func:`latest_rows` - an upsert log: the row of the newest batch per key
-  (what an ``update``-mode aggregation emits is the current value of its key);
+Reading such a log back:
 * :func:`read_batches` - every row of every batch, for partial results that a
   later aggregation combines.
 """
@@ -61,18 +58,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
-def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row per key of an upsert log.
-
-    One ``max(struct(batch_id, row))`` aggregation: Spark combines it map-side,
-    so a key rewritten in many batches never lands whole in one task.
-    """
-    rest = [f.name for f in schema.fields if f.name not in keys]
-    df = read_batches(spark, path, schema)
-    best = F.max(F.struct(F.col(BATCH_COL), *[F.col(c) for c in rest])).alias("_v")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_v." + c).alias(c) for c in rest])
-
-
 def run_until_caught_up(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                         output_mode: str = "append", name: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop.
