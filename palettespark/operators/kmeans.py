@@ -2,49 +2,38 @@
 
 Data layout
 -----------
-* ``points``: one row per distinct point of a group, columns ``gid`` (group
-  key), ``salt``, ``n_salt``, ``idx`` and the features.
-* ``colours``: ``points`` collapsed to distinct feature vectors per
-  ``(gid, salt)`` with a weight ``w``. Images repeat colours heavily, and the
-  fit only needs weighted sums, so every step runs on this smaller table.
-
-Both are hash-partitioned once by ``(gid, salt)`` and never move again. A
-group normally has one salt bucket; a group that holds more than a bucket's
-worth of rows (one image can hold a third of all pixels) is split over several
-buckets by a hash of the colour, so no task ever holds a whole hot group.
-
-A step pairs the colours of each ``(gid, salt)`` bucket with that group's
-centroids (a cogroup on the same keys), finds each colour's nearest centroid
-with vectorised numpy on Arrow batches, and aggregates weighted integer sums per
-``(gid, cluster_id)``. Only centroid-sized data is shuffled per step. A search
-over K centroids written as K column expressions compiles to one very large
-generated method whose compile time dominates at every scale we measured; the
-vectorised search performs the same IEEE operations in the same order, so its
-results are bit-identical.
+* ``points``: one row per distinct point of a group, with ``gid`` (group key),
+  ``salt``, ``idx``, the features as integers and the carried columns.
+* ``blocks``: the same points packed into one row per ``(gid, salt)``.
+
+The salt is the point's position divided by the block size, so a block holds a
+bounded number of points whatever their colours are, copies of a point share a
+block, and a group that holds a third of all rows spreads like any other. No
+counting pass over the input is needed.
+
+A step joins each block with the centroids of its group and searches it with
+numpy; one Arrow batch carries the blocks of many small groups. Only integer
+sums per cluster come back, and only those and the centroids are shuffled.
 
 Exactness
 ---------
-Pixel features are integer thousandths. Sums are exact ``long`` sums and a
-centroid is ``sum / (n * 1000.0)``: one correctly rounded IEEE division of two
-exact values, i.e. the double nearest the exact mean, whatever the partitioning.
-Grid seeds are ``k / 256``, so the first assignment compares exact integer
-squared distances ``sum((256 X - 1000 k)^2)``. Later steps compare doubles and
-add the three squared terms in sorted order, so points that are exactly
-equidistant from two centroids by symmetry tie exactly and the lowest
-``cluster_id`` wins.
+Features are integers in units of ``1 / scale``. Sums are exact, and a centroid
+is ``sum / (n * scale)``: one correctly rounded division, i.e. the double nearest
+the exact mean, whatever the partitioning. The search compares doubles first;
+where another centroid comes as near as the rounding error, the candidates are
+compared again as exact fractions, and the lowest ``cluster_id`` wins a tie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from palettespark.functions.coords import decimal_to_thousandths
 
@@ -52,10 +41,8 @@ GID = "gid"
 PIXEL_FEATURES = ("X", "Y", "Z")
 PIXEL_SCALE = 1000          # features are thousandths
 GRID_DENOMINATOR = 256      # grid seeds are k / 256
-
-# A salt bucket holds at most this many rows before a group is split, and at
-# most this many groups are ever split (which bounds the broadcast hot list).
-DEFAULT_BUCKET_ROWS = 131_072
+BLOCK_ROWS = 2048           # points searched together; an Arrow batch holds up to 10,000 blocks
+MAX_SALTS = 1 << 20         # bounds the blocks of a group whose positions are not dense
 
 
 # --------------------------------------------------------------------------
@@ -84,329 +71,200 @@ def grid_seed_numerators(num_colors: int) -> list[tuple[int, int, int]]:
     return [(a, b, c) for a in lv for b in lv for c in lv]
 
 
+def grid_centroids(num_colors: int) -> Column:
+    """The grid seeds as a centroid array."""
+    return F.expr("array({})".format(", ".join(
+        "array({})".format(", ".join(_dbl(k / GRID_DENOMINATOR) for k in seed))
+        for seed in grid_seed_numerators(num_colors))))
+
+
 # --------------------------------------------------------------------------
 # Preparing points
 # --------------------------------------------------------------------------
 
 @dataclass
 class PreparedPoints:
-    points: DataFrame     # gid, salt, n_salt, idx, features, carried columns
-    colours: DataFrame    # gid, salt, n_salt, features, w
-    features: tuple[str, ...]
-    scale: int | None     # features are integers / scale, or plain doubles when None
+    points: DataFrame           # gid, salt, idx, features, carried columns
+    blocks: DataFrame           # gid, salt, members (idx and carried columns), flat (features)
+    dims: int
+    scale: int                  # features are integers / scale
+    carry: tuple[str, ...]
 
 
-def _salt_counts(df: DataFrame, bucket_rows: int) -> DataFrame:
-    """Groups holding more than ``bucket_rows`` rows, with how many buckets each needs.
+def prepare(df: DataFrame, features: Column, dims: int, scale: int, carry: tuple[str, ...] = (),
+            block_rows: int = BLOCK_ROWS) -> PreparedPoints:
+    """Partition ``df`` (gid, idx, feature and carried columns) for fitting.
 
-    Lazy: a table of at most one row per group, never collected. Adaptive
-    execution broadcasts it when it measures it small and otherwise joins it
-    with a shuffle, splitting skewed partitions.
+    ``features`` is the array of a point's ``dims`` integer features. Rows
+    repeating ``(gid, idx)`` are copies and count once.
     """
-    counts = df.groupBy(GID).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (counts.where(F.col("n_rows") > F.lit(bucket_rows))
-            .select(GID, F.ceil(F.col("n_rows") / F.lit(bucket_rows)).cast("int").alias("n_salt")))
-
-
-def prepare(df: DataFrame, features: tuple[str, ...], scale: int | None,
-            carry: tuple[str, ...] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS,
-            num_partitions: int | None = None) -> PreparedPoints:
-    """Partition ``df`` (gid, idx, features, carried columns) for fitting.
-
-    A group larger than ``bucket_rows`` is spread over several salt buckets by a
-    hash of the colour, so every bucket - and every per-bucket step, including
-    the vectorised centroid search - holds at most about ``bucket_rows`` rows,
-    at any table size. Rows repeating ``(gid, idx)`` are copies and count once.
-    Copies share their colour, so they land in the same bucket and are removed
-    without another shuffle.
-    """
-    spark = df.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = _salt_counts(df, bucket_rows)
-    if not hot.isEmpty():
-        df = (df.join(hot, GID, "left")
-              .withColumn("n_salt", F.coalesce(F.col("n_salt"), F.lit(1))))
-        df = df.withColumn(
-            "salt", F.pmod(F.xxhash64(*[F.col(f) for f in features]), F.col("n_salt")).cast("int"))
-    else:
-        df = df.withColumn("n_salt", F.lit(1)).withColumn("salt", F.lit(0))
-    df = df.repartition(n_parts, GID, "salt")
-    points = df.dropDuplicates([GID, "salt", "idx"])
-    colours = (points.groupBy(GID, "salt", "n_salt", *features)
-               .agg(F.count(F.lit(1)).alias("w")))
-    return PreparedPoints(points, colours, tuple(features), scale)
+    salt = F.pmod(F.floor(F.col("idx") / F.lit(block_rows)), F.lit(MAX_SALTS)).cast("int")
+    # One shuffle serves the removal of copies and the packing of blocks.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (df.withColumn("salt", salt).repartition(n_parts, GID, "salt")
+              .dropDuplicates([GID, "salt", "idx"]))
+    packed = points.groupBy(GID, "salt").agg(
+        F.collect_list(F.struct(F.struct("idx", *carry).alias("member"), features.alias("v"))).alias("p"))
+    blocks = packed.select(GID, "salt", F.col("p.member").alias("members"), F.flatten("p.v").alias("flat"))
+    return PreparedPoints(points, blocks, dims, scale, tuple(carry))
 
 
 def prepare_pixels(pixel_points: DataFrame, carry: tuple[str, ...] = (), **kw) -> PreparedPoints:
     """``pixel_points`` (coordinate_uuid, idx, x, y, z decimals) -> prepared thousandths."""
     df = pixel_points.select(
         F.col("coordinate_uuid").alias(GID), "idx",
-        decimal_to_thousandths(F.col("x")).alias("X"),
-        decimal_to_thousandths(F.col("y")).alias("Y"),
-        decimal_to_thousandths(F.col("z")).alias("Z"),
-        *carry)
-    return prepare(df, PIXEL_FEATURES, PIXEL_SCALE, carry=carry, **kw)
+        *[decimal_to_thousandths(F.col(c)).cast("int").alias(f) for c, f in zip("xyz", PIXEL_FEATURES)], *carry)
+    return prepare(df, F.array(*PIXEL_FEATURES), 3, PIXEL_SCALE, carry, **kw)
 
 
 # --------------------------------------------------------------------------
 # Distances and nearest centroid
 # --------------------------------------------------------------------------
 
-def feature_value(pp: PreparedPoints, f: str) -> Column:
-    """A feature as a double in its natural unit."""
-    return F.expr(feature_sql(pp, f))
-
-
-def feature_sql(pp: PreparedPoints, f: str) -> str:
-    if pp.scale:
-        return f"(CAST({f} AS DOUBLE) / {float(pp.scale)!r}D)"
-    return f"CAST({f} AS DOUBLE)"
-
-
 def _dbl(v: float) -> str:
     """A double literal in Spark SQL (a bare ``1.5`` would be a decimal)."""
     return f"{float(v)!r}D"
 
 
-def squared_distance_sql(diffs: list[str]) -> str:
-    """Sum of squared differences as SQL text. Three terms are added smallest
-    first, so equal multisets of terms give bit-identical sums whatever the
-    channel order."""
-    sq = [f"(({d}) * ({d}))" for d in diffs]
-    if len(sq) == 3:
-        a, b, c = sq
-        lo = f"least({a}, {b}, {c})"
-        hi = f"greatest({a}, {b}, {c})"
-        mid = f"greatest(least({a}, {b}), least(greatest({a}, {b}), {c}))"
-        return f"(({lo} + {mid}) + {hi})"
-    return "(" + " + ".join(sq) + ")"
-
-
-def squared_distance(diffs: list[Column]) -> Column:
-    """Column form of :func:`squared_distance_sql` for a few expressions."""
-    sq = [d * d for d in diffs]
-    if len(sq) == 3:
-        a, b, c = sq
-        lo = F.least(a, b, c)
-        hi = F.greatest(a, b, c)
-        mid = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-        return (lo + mid) + hi
-    return reduce(add, sq)
-
-
-def _with_argmin(df: DataFrame, dists: list[str]) -> DataFrame:
-    """Add ``dist2`` (least distance) and ``cluster_id`` (lowest index attaining it).
-
-    ``dists`` are SQL expressions, gathered into one array column: ``array_min``
-    skips null distances (dropped centroids) and ``array_position`` finds the
-    first index holding the minimum, so ties go to the lowest cluster id. One
-    array keeps the row narrow; a column per distance would push the row past
-    the field limit of whole-stage code generation. Expressions are built as
-    SQL text so that a 64-centroid step costs a handful of calls into the JVM.
-    """
-    df = df.selectExpr("*", f"array({', '.join(dists)}) AS _ds")
-    df = df.selectExpr("*", "array_min(_ds) AS dist2")
-    return df.selectExpr("*", "CAST(array_position(_ds, dist2) - 1 AS INT) AS cluster_id").drop("_ds")
-
-
-def nearest_grid(pp: PreparedPoints, df: DataFrame, num_colors: int) -> DataFrame:
-    """Add ``cluster_id`` and ``dist2`` for the nearest grid seed, compared exactly.
+def nearest_grid(df: DataFrame, num_colors: int) -> DataFrame:
+    """Add ``cluster_id`` and ``dist2`` for the nearest grid seed of each point, compared exactly.
 
     With thousandths ``X`` and seed numerators ``k`` over 256, the squared
     distance times ``(256 * 1000)^2`` is the integer ``sum((256 X - 1000 k)^2)``.
     It is evaluated in doubles, which is exact while it stays below 2**53 (any
     channel value up to a few hundred), so ties are found exactly.
+
+    The distances are SQL text in one array column: ``array_position`` finds the
+    first index holding the minimum, and the row stays narrow enough for
+    whole-stage code generation.
     """
-    seeds = grid_seed_numerators(num_colors)
-    den = float(GRID_DENOMINATOR)
-    df = df.selectExpr("*", *[f"CAST({f} AS DOUBLE) * {_dbl(den)} AS _s{f}" for f in pp.features])
+    df = df.selectExpr("*", *[f"CAST({f} AS DOUBLE) * {_dbl(GRID_DENOMINATOR)} AS _s{f}" for f in PIXEL_FEATURES])
     dists = []
-    for s in seeds:
-        terms = [f"(_s{f} - {_dbl(PIXEL_SCALE * k)})" for f, k in zip(pp.features, s)]
+    for s in grid_seed_numerators(num_colors):
+        terms = [f"(_s{f} - {_dbl(PIXEL_SCALE * k)})" for f, k in zip(PIXEL_FEATURES, s)]
         dists.append("(" + " + ".join(f"{t} * {t}" for t in terms) + ")")
     norm = float(GRID_DENOMINATOR * PIXEL_SCALE) ** 2
-    out = _with_argmin(df, dists)
-    return out.withColumn("dist2", F.expr(f"dist2 / {_dbl(norm)}")).drop(*["_s" + f for f in pp.features])
-
-
-SEARCH_CELLS = 1 << 22   # distance-matrix cells per numpy chunk (32 MiB of doubles)
-
-
-def _distances(v: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared distances of rows ``v`` to centroids ``c``, summed as :func:`squared_distance_sql` does."""
-    diff = v[:, None, :] - c[None, :, :]
-    sq = diff * diff
-    if sq.shape[2] == 3:
-        sq.sort(axis=2)
-        return (sq[:, :, 0] + sq[:, :, 1]) + sq[:, :, 2]
-    d = sq[:, :, 0]
-    for i in range(1, sq.shape[2]):
-        d = d + sq[:, :, i]
-    return d
-
-
-def _empty_result(rows: pd.DataFrame, features: tuple[str, ...], out_names: list[str]) -> pd.DataFrame:
-    """No rows, but every output column with its type, as Arrow needs to write them."""
-    added = {"cluster_id": np.array([], dtype=np.int32), "dist2": np.array([], dtype=np.float64)}
-    added.update({"pick_c_" + f: np.array([], dtype=np.float64) for f in features})
-    base = rows.iloc[0:0]
-    return pd.DataFrame({c: (added[c] if c in added else (base[c] if c in base else [])) for c in out_names})
-
-
-def _search_fn(features: tuple[str, ...], scale: int | None, out_names: list[str]):
-    centre_cols = [f"c_{f}" for f in features]
-
-    def search(rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
-        if len(rows) == 0 or len(centres) == 0:
-            return _empty_result(rows, features, out_names)
-        centres = centres.sort_values("cluster_id")
-        ids = centres["cluster_id"].to_numpy(dtype=np.int32)
-        c = centres[centre_cols].to_numpy(dtype=np.float64)
-        v = rows[list(features)].to_numpy(dtype=np.float64)
-        if scale:
-            v = v / float(scale)
-        best = np.empty(len(v), dtype=np.int64)
-        dist = np.empty(len(v), dtype=np.float64)
-        step = max(1, SEARCH_CELLS // (len(ids) * len(features)))
-        for s in range(0, len(v), step):
-            d = _distances(v[s:s + step], c)
-            # Spark orders NaN above every number; argmin takes the first least value.
-            j = np.argmin(np.where(np.isnan(d), np.inf, d), axis=1)
-            best[s:s + step] = j
-            dist[s:s + step] = d[np.arange(len(j)), j]
-        out = rows.assign(cluster_id=ids[best], dist2=dist)
-        for i, f in enumerate(features):
-            out["pick_c_" + f] = c[best, i]
-        return out[out_names]
-
-    return search
-
-
-def salted_centres(pp: PreparedPoints, wide: DataFrame, k_count: int) -> DataFrame:
-    """Centroids in long form, one copy per salt bucket of their group.
-
-    The keys get their own names: the centroids derive from the rows they are
-    paired with, and shared column identities would make the pairing ambiguous.
-    """
-    long = wide_to_long(pp, wide.select(GID, "n_salt", "cs"), k_count, extra=["n_salt"])
-    return long.select(F.col(GID).alias("centre_gid"), F.expr("explode(sequence(0, n_salt - 1))").alias("centre_salt"),
-                       F.col("cluster_id").cast("int").alias("cluster_id"),
-                       *[F.col(f"c_{f}").cast("double").alias(f"c_{f}") for f in pp.features])
-
-
-def nearest_centroids(pp: PreparedPoints, rows: DataFrame, wide: DataFrame, k_count: int) -> DataFrame:
-    """Add ``cluster_id``, ``dist2`` and ``pick_c_<feature>`` (the chosen centroid) to ``rows``.
+    df = df.selectExpr("*", f"array({', '.join(dists)}) AS _ds").selectExpr("*", "array_min(_ds) AS _least")
+    return (df.selectExpr("*", "CAST(array_position(_ds, _least) - 1 AS INT) AS cluster_id", f"_least / {_dbl(norm)} AS dist2")
+            .drop("_ds", "_least", *["_s" + f for f in PIXEL_FEATURES]))
 
-    ``rows`` carry ``gid`` and ``salt``; ``wide`` holds each group's centroids.
-    Each bucket meets its group's centroids in one cogroup call and is searched
-    in chunks of at most ``SEARCH_CELLS`` distances, so memory stays bounded
-    however large a bucket is; ties go to the lowest cluster id. Rows of groups
-    without centroids are dropped.
-    """
-    extra = [T.StructField("cluster_id", T.IntegerType()), T.StructField("dist2", T.DoubleType())]
-    extra += [T.StructField("pick_c_" + f, T.DoubleType()) for f in pp.features]
-    schema = T.StructType(list(rows.schema.fields) + extra)
-    fn = _search_fn(pp.features, pp.scale, schema.names)
-    centres = salted_centres(pp, wide, k_count)
-    return (rows.groupBy(GID, "salt").cogroup(centres.groupBy("centre_gid", "centre_salt"))
-            .applyInPandas(fn, schema))
-
-
-# --------------------------------------------------------------------------
-# Update, wide layout and joins
-# --------------------------------------------------------------------------
 
-def update(pp: PreparedPoints, assigned: DataFrame, with_noise: bool = False) -> DataFrame:
-    """Mean of each non-empty cluster -> long table (gid, n_salt, cluster_id, c*, n).
+def nearest(points: np.ndarray, scale: int, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centroid of each point, compared exactly, and the distance to it.
 
-    Clusters without points produce no row, i.e. they are dropped. With
-    ``with_noise`` the summed distance of the members to the centroid they were
-    assigned to is kept as ``noise``.
+    ``points`` are integers in units of ``1 / scale``; a centroid that was
+    dropped is a row of NaN.
     """
-    if pp.scale:
-        sums = [F.expr(f"sum({f} * w)").alias("s_" + f) for f in pp.features]
-    else:
-        sums = [F.expr(f"sum(CAST({f} AS DOUBLE) * w)").alias("s_" + f) for f in pp.features]
-    if with_noise:
-        sums.append(F.expr("sum(sqrt(dist2) * w)").alias("noise"))
-    agg = assigned.groupBy(GID, "n_salt", "cluster_id").agg(*sums, F.expr("sum(w)").alias("n"))
-    scale = _dbl(pp.scale or 1)
-    return agg.selectExpr(GID, "n_salt", "cluster_id",
-                          *[f"CAST(s_{f} AS DOUBLE) / (n * {scale}) AS c_{f}" for f in pp.features],
-                          "n", *(["noise"] if with_noise else []))
-
-
-def to_wide(pp: PreparedPoints, long: DataFrame, k_count: int, with_counts: bool = False) -> DataFrame:
-    """One row per group: ``cs``, an array of ``K`` centroid structs indexed by
-    cluster id (null where a cluster was dropped), and ``noise`` when present.
-
-    A single array column keeps the row narrow, so the per-point distance
-    expressions stay inside whole-stage code generation.
-    """
-    fields = ", ".join(f"'c_{f}', c_{f}" for f in pp.features) + (", 'n', n" if with_counts else "")
-    entry = f"struct(cluster_id, named_struct({fields}))"
-    aggs = [F.expr(f"map_from_entries(collect_list({entry}))").alias("_m")]
-    if "noise" in long.columns:
-        aggs.append(F.expr("sum(noise)").alias("noise"))
-    grouped = long.groupBy(GID, "n_salt").agg(*aggs)
-    return grouped.withColumn("cs", F.expr(f"transform(sequence(0, {k_count - 1}), k -> _m[k])")).drop("_m")
-
-
-def wide_to_long(pp: PreparedPoints, wide: DataFrame, k_count: int, extra: list[str] = ()) -> DataFrame:
-    """Centroid arrays back to one row per surviving centroid."""
-    out = wide.selectExpr(GID, *extra, "posexplode(cs) AS (cluster_id, c)").where(F.col("c").isNotNull())
-    inner = [f for f in out.schema["c"].dataType.fieldNames()]
-    return out.selectExpr(GID, *extra, "cluster_id", *[f"c.{f} AS {f}" for f in inner])
-
-
-def chosen_sql(k_count: int, f: str) -> str:
-    """The assigned centroid's value of feature ``f`` on rows from :func:`nearest_centroids`."""
-    return f"pick_c_{f}"
+    v = points / float(scale)
+    alive = ~np.isnan(centroids[:, 0])
+    c = np.where(alive[:, None], centroids, 0.0)
+    length = (c * c).sum(1)
+    # |v - c|^2 without |v|^2, which is the same for all centroids of a point.
+    d = np.where(alive, length - 2 * (v @ c.T), np.inf)
+    best = d.argmin(1)
+    error = 1e-13 * ((v * v).sum(1) + length.max())
+    close = d <= (d[np.arange(len(d)), best] + error)[:, None]
+    unsure = np.flatnonzero(close.sum(1) > 1)
+    if len(unsure):
+        _, first, same = np.unique(points[unsure], axis=0, return_index=True, return_inverse=True)
+        exact = [min(np.flatnonzero(close[row]), key=lambda k: sum(
+            (Fraction(int(p), scale) - Fraction(float(q))) ** 2 for p, q in zip(points[row], c[k])))
+            for row in unsure[first]]
+        best[unsure] = np.array(exact)[same.reshape(-1)]
+    return best, np.sqrt(((v - c[best]) ** 2).sum(1))
+
+
+def _assign_blocks(dims: int, scale: int) -> Callable:
+    @F.pandas_udf("array<int>")
+    def assign(flat: pd.Series, centroids: pd.Series) -> pd.Series:
+        return pd.Series([nearest(np.asarray(v).reshape(-1, dims), scale, np.asarray(c, float).reshape(-1, dims))[0]
+                          .astype(np.int32) for v, c in zip(flat, centroids)])
+    return assign
+
+
+def _sum_blocks(dims: int, scale: int) -> Callable:
+    @F.pandas_udf("sums array<bigint>, noise array<double>, signal array<double>")
+    def sums(flat: pd.Series, centroids: pd.Series) -> pd.DataFrame:
+        out = []
+        for v, c in zip(flat, centroids):
+            v = np.asarray(v).astype(np.int64).reshape(-1, dims)
+            best, dist = nearest(v, scale, np.asarray(c, float).reshape(-1, dims))
+            order = np.argsort(best, kind="stable")
+            ids, start, n = np.unique(best[order], return_index=True, return_counts=True)
+            norm = np.sqrt(((v / float(scale)) ** 2).sum(1))
+            out.append((np.column_stack([ids, n, np.add.reduceat(v[order], start)]).reshape(-1),
+                        np.add.reduceat(dist[order], start), np.add.reduceat(norm[order], start)))
+        return pd.DataFrame(out, columns=["sums", "noise", "signal"])
+    return sums
 
 
 # --------------------------------------------------------------------------
-# Fits
+# Steps and fits
 # --------------------------------------------------------------------------
 
-def grid_step(pp: PreparedPoints, num_colors: int) -> DataFrame:
-    """First step from the grid seeds: exact assignment, then means (long table)."""
-    return update(pp, nearest_grid(pp, pp.colours, num_colors))
-
+def _with_centroids(pp: PreparedPoints, state: DataFrame | Column) -> DataFrame:
+    """Blocks with the flattened centroids of their group: the same seeds for all, or a state table."""
+    if isinstance(state, Column):
+        return pp.blocks.withColumn("cs", state).withColumn("centroids", F.flatten("cs"))
+    copies = state.select(GID, F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"), "cs")
+    gone = "array_repeat(CAST(NULL AS DOUBLE), {})".format(pp.dims)
+    return (pp.blocks.join(copies, [GID, "salt"])
+            .withColumn("centroids", F.expr(f"flatten(transform(cs, c -> coalesce(c, {gone})))")))
 
-def wide_step(pp: PreparedPoints, wide: DataFrame, k_count: int) -> DataFrame:
-    """One assign-and-mean step from wide centroids (long table)."""
-    return update(pp, nearest_centroids(pp, pp.colours, wide, k_count))
 
+def step(pp: PreparedPoints, state: DataFrame | Column) -> DataFrame:
+    """Assign every point to its nearest centroid and average: one row per non-empty cluster.
 
-def fit_grid(pp: PreparedPoints, num_colors: int = 16, steps: int = 3) -> tuple[DataFrame, DataFrame, int]:
-    """Fixed-step fit from grid seeds.
-
-    Returns the last step's long table (with ``n``), the wide table of final
-    centroids and ``K``. The plan is lazy: the steps form one query in which the
-    prepared points are shuffled once and reused.
+    Columns: gid, n_salt (blocks of the group that the cluster reaches), cluster_id,
+    c (the new centroid), n, and for the centroids that the points were assigned to,
+    noise (summed distances) and signal (summed norms of the points).
+    """
+    width = pp.dims + 2
+    found = _with_centroids(pp, state).select(GID, "salt", _sum_blocks(pp.dims, pp.scale)("flat", "centroids").alias("r"))
+    rows = found.select(GID, "salt", "r", F.expr("explode(sequence(0, size(r.noise) - 1))").alias("i"))
+    rows = rows.select(GID, "salt", F.expr(f"slice(r.sums, i * {width} + 1, {width})").alias("s"),
+                       F.expr("r.noise[i]").alias("noise"), F.expr("r.signal[i]").alias("signal"))
+    # Decimal sums cannot overflow, however many blocks a cluster reaches.
+    sums = [F.sum(F.col("s")[k + 2].cast("decimal(19,0)")).alias(f"s{k}") for k in range(pp.dims)]
+    agg = rows.groupBy(GID, F.col("s")[0].cast("int").alias("cluster_id")).agg(
+        (F.max("salt") + 1).alias("n_salt"), F.sum(F.col("s")[1]).alias("n"), *sums,
+        F.sum("noise").alias("noise"), F.sum("signal").alias("signal"))
+    centre = F.array(*[F.col(f"s{k}").cast("double") / (F.col("n") * F.lit(float(pp.scale))) for k in range(pp.dims)])
+    return agg.select(GID, "n_salt", "cluster_id", centre.alias("c"), "n", "noise", "signal")
+
+
+def to_state(long: DataFrame, k_count: int) -> DataFrame:
+    """One row per group: ``cs``, its centroids by cluster id (null where dropped), ``ns``, their
+    counts, and the group's summed noise and signal."""
+    entries = F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct("c", "n")))).alias("m")
+    grouped = long.groupBy(GID).agg(F.max("n_salt").alias("n_salt"), entries, F.sum("noise").alias("noise"),
+                                    F.sum("signal").alias("signal"))
+    ids = f"sequence(0, {k_count - 1})"
+    return grouped.select(GID, "n_salt", F.expr(f"transform({ids}, k -> m[k].c)").alias("cs"),
+                          F.expr(f"transform({ids}, k -> m[k].n)").alias("ns"), "noise", "signal")
+
+
+def fit(pp: PreparedPoints, state: DataFrame | Column, k_count: int, steps: int = 3) -> tuple[DataFrame, DataFrame]:
+    """``steps`` steps from the given centroids: the last step's clusters and the final state.
+
+    The plan is lazy: the steps form one query in which the points are shuffled once.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    k_count = len(grid_seed_numerators(num_colors))
-    long = grid_step(pp, num_colors)
-    for _ in range(steps - 1):
-        long = wide_step(pp, to_wide(pp, long, k_count), k_count)
-    return long, to_wide(pp, long, k_count), k_count
+    for _ in range(steps):
+        long = step(pp, state)
+        state = to_state(long, k_count)
+    return long, state
 
 
-def fit_seeds(pp: PreparedPoints, seeds_long: DataFrame, k_count: int, steps: int = 3):
-    """Fixed-step fit from per-group seeds (gid, cluster_id, c_<feature>...)."""
-    if steps < 1:
-        raise ValueError("steps must be at least 1")
-    n_salt = pp.colours.select(GID, "n_salt").distinct()
-    wide = to_wide(pp, seeds_long.join(n_salt, GID), k_count)
-    long = None
-    for _ in range(steps):
-        long = wide_step(pp, wide, k_count)
-        wide = to_wide(pp, long, k_count)
-    return long, wide, k_count
+def fit_grid(pp: PreparedPoints, num_colors: int = 16, steps: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Fixed-step fit from the grid seeds."""
+    return fit(pp, grid_centroids(num_colors), len(grid_seed_numerators(num_colors)), steps)
 
 
-def remap(pp: PreparedPoints, df: DataFrame, wide: DataFrame, k_count: int) -> DataFrame:
-    """Fresh nearest-centroid assignment of every row of ``df`` to the wide centroids."""
-    return nearest_centroids(pp, df, wide, k_count)
+def remap(pp: PreparedPoints, state: DataFrame) -> DataFrame:
+    """Every point with its nearest centroid: gid, idx, carried columns, cluster_id and c."""
+    found = _with_centroids(pp, state).withColumn("ids", _assign_blocks(pp.dims, pp.scale)("flat", "centroids"))
+    rows = found.select(GID, "cs", F.explode(F.arrays_zip("members", "ids")).alias("m"))
+    return rows.select(GID, *[F.col(f"m.members.{c}").alias(c) for c in ("idx", *pp.carry)],
+                       F.col("m.ids").alias("cluster_id"), F.expr("cs[m.ids]").alias("c"))

@@ -8,7 +8,9 @@ carried) and returns a DataFrame keyed by ``coordinate_uuid``. Repeated
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palettespark.functions.coords import floor_thousandths, thousandths_to_decimal
@@ -16,15 +18,7 @@ from palettespark.operators import kmeans as km
 from palettespark.operators.kmeans import GID, PreparedPoints
 
 CHANNELS = ("x", "y", "z")
-
-
-def _out_coords(pp: PreparedPoints, cols: list[Column]) -> list[Column]:
-    return [thousandths_to_decimal(floor_thousandths(c)).alias(ch) for c, ch in zip(cols, CHANNELS)]
-
-
-def _chosen(pp: PreparedPoints, k_count: int, f: str) -> Column:
-    """The assigned centroid's value of feature ``f`` (row has wide columns and cluster_id)."""
-    return F.expr(km.chosen_sql(k_count, f))
+CENTRE = ("cx", "cy", "cz")
 
 
 def grid_seeds(pixel_points: DataFrame, num_colors: int = 16) -> DataFrame:
@@ -42,7 +36,7 @@ def grid_seeds(pixel_points: DataFrame, num_colors: int = 16) -> DataFrame:
 def assign_nearest(pixel_points: DataFrame, num_colors: int = 16, **kw) -> DataFrame:
     """Nearest grid seed of every point and its squared distance, compared exactly."""
     pp = km.prepare_pixels(pixel_points, **kw)
-    out = km.nearest_grid(pp, pp.points, num_colors)
+    out = km.nearest_grid(pp.points, num_colors)
     return out.select(F.col(GID).alias("coordinate_uuid"), "idx",
                       F.col("cluster_id").cast("int"), F.col("dist2").cast("double"))
 
@@ -54,7 +48,7 @@ def classify_points(pixel_points: DataFrame, num_colors: int = 16, **kw) -> Data
     job (it is what this report is for).
     """
     pp = km.prepare_pixels(pixel_points, **kw)
-    assigned = km.nearest_grid(pp, pp.points, num_colors)
+    assigned = km.nearest_grid(pp.points, num_colors)
     return (assigned.groupBy(GID, "cluster_id")
             .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("idx")).alias("members"))
             .select(F.col(GID).alias("coordinate_uuid"), F.col("cluster_id").cast("int"),
@@ -64,9 +58,9 @@ def classify_points(pixel_points: DataFrame, num_colors: int = 16, **kw) -> Data
 def update_centroids(pixel_points: DataFrame, num_colors: int = 16, **kw) -> DataFrame:
     """One update from the grid seeds; empty clusters are dropped."""
     pp = km.prepare_pixels(pixel_points, **kw)
-    long = km.grid_step(pp, num_colors)
+    long, _ = km.fit_grid(pp, num_colors, steps=1)
     return long.select(F.col(GID).alias("coordinate_uuid"), F.col("cluster_id").cast("int"),
-                       F.col("c_X").alias("cx"), F.col("c_Y").alias("cy"), F.col("c_Z").alias("cz"),
+                       *[F.col("c")[k].alias(name) for k, name in enumerate(CENTRE)],
                        F.col("n").cast("long"))
 
 
@@ -92,7 +86,8 @@ def centroids_converged(pixel_points: DataFrame, eta: float = 0.1, num_colors: i
     sx = F.array(*[F.lit(s[0] / den) for s in seeds])[F.col("cluster_id")]
     sy = F.array(*[F.lit(s[1] / den) for s in seeds])[F.col("cluster_id")]
     sz = F.array(*[F.lit(s[2] / den) for s in seeds])[F.col("cluster_id")]
-    shift = km.squared_distance([F.col("cx") - sx, F.col("cy") - sy, F.col("cz") - sz])
+    dx, dy, dz = F.col("cx") - sx, F.col("cy") - sy, F.col("cz") - sz
+    shift = (dx * dx + dy * dy) + dz * dz
     return (new.groupBy("coordinate_uuid").agg(F.max(shift).alias("max_shift2"))
             .select("coordinate_uuid", "max_shift2",
                     (F.col("max_shift2") <= F.lit(float(eta))).alias("converged")))
@@ -101,27 +96,24 @@ def centroids_converged(pixel_points: DataFrame, eta: float = 0.1, num_colors: i
 def fit_fixed_steps(pixel_points: DataFrame, steps: int = 3, num_colors: int = 16, **kw) -> DataFrame:
     """Palette after a fixed number of assign-and-mean steps from the grid seeds."""
     pp = km.prepare_pixels(pixel_points, **kw)
-    long, _, _ = km.fit_grid(pp, num_colors, steps)
+    long, _ = km.fit_grid(pp, num_colors, steps)
     return long.select(F.col(GID).alias("coordinate_uuid"), F.col("cluster_id").cast("int"),
-                       F.col("c_X").alias("cx"), F.col("c_Y").alias("cy"), F.col("c_Z").alias("cz"),
+                       *[F.col("c")[k].alias(name) for k, name in enumerate(CENTRE)],
                        F.col("n").cast("long"), F.lit(steps).cast("int").alias("steps"))
 
 
-def quantize_prepared(pp: PreparedPoints, num_colors: int = 16, steps: int = 3,
-                      carry: tuple[str, ...] = ()) -> DataFrame:
+def quantize_prepared(pp: PreparedPoints, num_colors: int = 16, steps: int = 3) -> DataFrame:
     """Fit every image and remap each of its points to the floored nearest centroid."""
-    _, wide, k_count = km.fit_grid(pp, num_colors, steps)
-    assigned = km.remap(pp, pp.points, wide, k_count)
-    coords = _out_coords(pp, [_chosen(pp, k_count, f) for f in pp.features])
-    return assigned.select(F.col(GID).alias("coordinate_uuid"), "idx", *carry,
-                           F.col("cluster_id").cast("int"), *coords)
+    _, state = km.fit_grid(pp, num_colors, steps)
+    colours = [thousandths_to_decimal(floor_thousandths(F.col("c")[k])).alias(ch) for k, ch in enumerate(CHANNELS)]
+    return km.remap(pp, state).select(F.col(GID).alias("coordinate_uuid"), "idx", *pp.carry, "cluster_id", *colours)
 
 
 def quantize_images(pixel_points: DataFrame, num_colors: int = 16, steps: int = 3,
                     carry: tuple[str, ...] = (), **kw) -> DataFrame:
     """Flagship: grid seeds, ``steps`` fitting steps, then a fresh remap of every point."""
     pp = km.prepare_pixels(pixel_points, carry=carry, **kw)
-    return quantize_prepared(pp, num_colors, steps, carry)
+    return quantize_prepared(pp, num_colors, steps)
 
 
 def remap_to_palette(pixel_points: DataFrame, num_colors: int = 16, **kw) -> DataFrame:
@@ -141,41 +133,30 @@ def image_palettes(pixel_points: DataFrame, num_colors: int = 16, steps: int = 3
                              (F.col("n") / total).cast("double").alias("share"))
 
 
-def _snr_from_assignment(pp: PreparedPoints, assigned: DataFrame) -> DataFrame:
-    """signal = sum of point norms, noise = sum of distances to the assigned centroid."""
-    vals = [km.feature_value(pp, f) for f in pp.features]
-    norm = F.sqrt(km.squared_distance(vals))
-    return (assigned.groupBy(GID)
-            .agg(F.sum(norm * F.col("w")).alias("signal"),
-                 F.sum(F.sqrt(F.col("dist2")) * F.col("w")).alias("noise"))
-            .withColumn("snr", F.when(F.col("noise") > 0, F.col("signal") / F.col("noise"))))
+def _quality(pp: PreparedPoints, num_colors: int, steps: int) -> DataFrame:
+    """Surviving centroids, signal, noise and their ratio per image after the standard fit."""
+    _, state = km.fit_grid(pp, num_colors, steps)
+    # The step after the last one assigns to the final centroids; its new means are not used.
+    judged = km.step(pp, state).groupBy(GID).agg(F.sum("signal").alias("signal"), F.sum("noise").alias("noise"))
+    alive = state.select(GID, F.size(F.filter("cs", lambda c: c.isNotNull())).alias("n_centroids"))
+    return judged.join(alive, GID).select(
+        F.col(GID).alias("coordinate_uuid"), "n_centroids", "signal", "noise",
+        F.when(F.col("noise") > 0, F.col("signal") / F.col("noise")).alias("snr"))
 
 
 def quantization_snr(pixel_points: DataFrame, num_colors: int = 16, steps: int = 3, **kw) -> DataFrame:
     """Signal, noise and their ratio per image after the standard fit."""
-    pp = km.prepare_pixels(pixel_points, **kw)
-    _, wide, k_count = km.fit_grid(pp, num_colors, steps)
-    snr = _snr_from_assignment(pp, km.remap(pp, pp.colours, wide, k_count))
-    return snr.select(F.col(GID).alias("coordinate_uuid"), "signal", "noise", "snr")
+    return _quality(km.prepare_pixels(pixel_points, **kw), num_colors, steps).drop("n_centroids")
 
 
-def palette_sweep(pixel_points: DataFrame, sizes=(1, 8, 27, 64, 125), steps: int = 3,
-                  **kw) -> DataFrame:
+def palette_sweep(pixel_points: DataFrame, sizes=(1, 8, 27, 64, 125), steps: int = 3, **kw) -> DataFrame:
     """Quality per image for several palette sizes, all from one shuffle of the points."""
     pp = km.prepare_pixels(pixel_points, **kw)
-    parts = []
-    for num_colors in sizes:
-        long, wide, k_count = km.fit_grid(pp, num_colors, steps)
-        n_cent = long.groupBy(GID).agg(F.count(F.lit(1)).alias("n_centroids"))
-        snr = _snr_from_assignment(pp, km.remap(pp, pp.colours, wide, k_count))
-        parts.append(snr.join(n_cent, GID).select(
-            F.col(GID).alias("coordinate_uuid"), F.lit(num_colors).cast("int").alias("num_colors"),
-            F.lit(k_count).cast("int").alias("n_seeds"), F.col("n_centroids").cast("int"),
-            F.col("snr").cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        _quality(pp, size, steps).select(
+            "coordinate_uuid", F.lit(size).cast("int").alias("num_colors"),
+            F.lit(len(km.grid_seed_numerators(size))).cast("int").alias("n_seeds"), "n_centroids", "snr")
+        for size in sizes])
 
 
 def pair_distances(pixel_points: DataFrame) -> DataFrame:

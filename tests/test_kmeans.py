@@ -88,7 +88,7 @@ def test_matches_exact_reference_and_salting(spark):
     df = odd_points(spark)
     ref = reference(df)
     plain = as_result(quantize.quantize_images(df).collect())
-    salted = as_result(quantize.quantize_images(df, bucket_rows=10).collect())
+    salted = as_result(quantize.quantize_images(df, block_rows=10).collect())
     assert plain == ref
     assert salted == ref
 
@@ -134,11 +134,19 @@ def test_sample_seeds_reproducible(spark):
     assert len(a) == 15
 
 
-def test_large_groups_get_fixed_size_buckets(spark):
-    # Made up: one group of 35 distinct colours and one of 3, with buckets of 10 rows.
-    rows = [("big", 7, 5, i, f"0.{i:03d}", "0.500", "0.250") for i in range(35)]
+def test_large_groups_spread_by_position(spark):
+    # Made up: a flat image of 35 equal points beside a small one, in blocks of 10.
+    rows = [("big", 7, 5, i, "0.300", "0.500", "0.250") for i in range(35)]
     rows += [("small", 3, 1, i, "0.100", "0.100", "0.100") for i in range(3)]
-    pp = kmeans.prepare_pixels(points_df(spark, rows), bucket_rows=10)
-    n_salt = {r.gid: r.n_salt for r in pp.colours.select("gid", "n_salt").distinct().collect()}
-    assert n_salt == {"big": 4, "small": 1}
-    assert pp.points.count() == 38
+    df = points_df(spark, rows)
+    pp = kmeans.prepare_pixels(df, block_rows=10)
+    sizes = {(r.gid, r.salt): r.n for r in pp.blocks.selectExpr("gid", "salt", "size(members) n").collect()}
+    assert sizes == {("big", 0): 10, ("big", 1): 10, ("big", 2): 10, ("big", 3): 5, ("small", 0): 3}
+    assert as_result(quantize.quantize_images(df, block_rows=10).collect()) == as_result(quantize.quantize_images(df).collect())
+
+
+def test_equal_distances_are_compared_exactly(spark):
+    # Made up: in the last assignment 0.140 lies exactly between the means 0.110 and 0.170.
+    grey = [f"0.{v}" for v in ("180", "140", "820", "160", "080", "800")]
+    got = quantize.quantize_images(points_df(spark, [("g", 6, 1, i, v, v, v) for i, v in enumerate(grey)])).collect()
+    assert [r.cluster_id for r in sorted(got, key=lambda r: r.idx)] == [21, 0, 42, 21, 0, 42]
