@@ -105,7 +105,10 @@ def prepare(df: DataFrame, features: Column, dims: int, scale: int, carry: tuple
               .dropDuplicates([GID, "salt", "idx"]))
     packed = points.groupBy(GID, "salt").agg(
         F.collect_list(F.struct(F.struct("idx", *carry).alias("member"), features.alias("v"))).alias("p"))
-    blocks = packed.select(GID, "salt", F.col("p.member").alias("members"), F.flatten("p.v").alias("flat"))
+    # Shuffled once more in packed form, so that all steps of a fit read the same blocks instead of packing
+    # them anew. The keys change places because Spark leaves out a shuffle by the partitioning at hand.
+    blocks = (packed.select(GID, "salt", F.col("p.member").alias("members"), F.flatten("p.v").alias("flat"))
+              .repartition(n_parts, "salt", GID))
     return PreparedPoints(points, blocks, dims, scale, tuple(carry))
 
 
@@ -247,7 +250,7 @@ def to_state(long: DataFrame, k_count: int) -> DataFrame:
 def fit(pp: PreparedPoints, state: DataFrame | Column, k_count: int, steps: int = 3) -> tuple[DataFrame, DataFrame]:
     """``steps`` steps from the given centroids: the last step's clusters and the final state.
 
-    The plan is lazy: the steps form one query in which the points are shuffled once.
+    The plan is lazy: the steps form one query over the same shuffled blocks.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
