@@ -159,6 +159,15 @@ def route_retries(missing: DataFrame, max_tries: int = DEFAULT_MAX_TRIES) -> Dat
         F.when(retry, F.col("num_tries") + F.lit(1)).cast("int").alias("next_tries"))
 
 
+def stored_points(envelopes: DataFrame, stage: str = "collector") -> DataFrame:
+    """The points of every image's first parsable payload of ``stage``, one row per position."""
+    dec = decoded_envelopes(envelopes).where((F.col("stage") == F.lit(stage)) & ~F.col("p.is_corrupt"))
+    first = first_per_key(dec, ["coordinate_uuid"], ["created_ms", "json_data"], ["p"])
+    return first.select("coordinate_uuid", "p.width", "p.height", F.posexplode("p.coordinates").alias("idx", "c")).select(
+        "coordinate_uuid", "width", "height", F.col("idx").cast("long"),
+        *[F.col(f"c.{v}").cast("decimal(9,3)").alias(v) for v in ("x", "y", "z")])
+
+
 def emit_stage_events(run_messages: DataFrame, envelopes: DataFrame) -> DataFrame:
     """A started event and an outcome event for every delivery attempt."""
     att = all_attempts(run_messages).withColumn("needed", needed_stage(F.col("queue")))

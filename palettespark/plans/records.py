@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 from palettespark.operators import monitoring, pixels, runlog, store
 from palettespark.plans.common import latest, table
+from palettespark.plans.stages import store_retries
+from palettespark.sources.stage_store import batch_id_for, store_root, table_in, write_stage
+
+
+def _quarantine(bad: DataFrame, tables_dir: str, name: str, quarantine_dir: str | None, time_col: str = "created_ms") -> None:
+    """Store undecodable rows, by default in the session's store; a repeated run stores them once."""
+    root = quarantine_dir or table_in(store_root(bad.sparkSession), "quarantine")
+    write_stage(bad, table_in(root, name), batch_id_for(name, tables_dir), time_col)
 
 
 # ---- images and pixel tables ----------------------------------------------
@@ -89,15 +97,13 @@ def result_coordinates_job(spark: SparkSession, tables_dir: str, coordinate_id:
 def ingest_payload_envelopes_job(spark: SparkSession, tables_dir: str,
                                  quarantine_dir: str | None = None) -> DataFrame:
     kept, bad = store.ingest_payload_envelopes(table(spark, tables_dir, "payload_envelopes"))
-    if quarantine_dir:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    _quarantine(bad, tables_dir, "payload_envelopes", quarantine_dir)
     return kept
 
 
 def ingest_run_messages_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     kept, bad = store.ingest_run_messages(table(spark, tables_dir, "run_messages"))
-    if quarantine_dir:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    _quarantine(bad, tables_dir, "run_messages", quarantine_dir, "delivered_ms")
     return kept
 
 
@@ -111,8 +117,13 @@ def missing_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   table(spark, tables_dir, "payload_envelopes"))
 
 
-def route_retries_job(spark: SparkSession, tables_dir: str, max_tries: int = store.DEFAULT_MAX_TRIES) -> DataFrame:
-    return store.route_retries(missing_payloads_job(spark, tables_dir), max_tries)
+def route_retries_job(spark: SparkSession, tables_dir: str, max_tries: int = store.DEFAULT_MAX_TRIES,
+                      store_dir: str | None = None) -> DataFrame:
+    """Decide on every message without a payload, and store the new tries and the dead letters."""
+    missing = missing_payloads_job(spark, tables_dir)
+    now_ms = latest(table(spark, tables_dir, "run_messages"), "delivered_ms") or 0
+    store_retries(store_dir or store_root(spark), missing, now_ms, max_tries)
+    return store.route_retries(missing, max_tries)
 
 
 def emit_stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,8 +143,7 @@ def decode_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_schedule_log_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     kept, bad = runlog.ingest_schedule_log(_log(spark, tables_dir))
-    if quarantine_dir:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
+    _quarantine(bad, tables_dir, "schedule_log", quarantine_dir)
     return kept
 
 

@@ -1,9 +1,10 @@
 """The run flow as batch jobs: submit, collect, analyze and finish, and all four at once.
 
-Each stage reads what the previous stage stored, returns its result rows and,
-when given a store folder, appends its outputs to the stage store (coordinate
-payloads, run-log rows, queue messages, stage events) idempotently per batch,
-so re-running a stage on the same input changes nothing.
+Each stage reads what the previous stage stored, returns its result rows and
+appends its outputs to the stage store: ``coordinates`` (payloads), ``run_log``,
+``messages``, ``dead_letters`` and ``stage_events``. Rows are stored once per key,
+so running a stage again, also on grown input, adds only what is new. The store
+lies in ``store_dir``, or in the session's default store.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from palettespark.functions.payloads import (
     decode_image_header, encode_image_payload, encode_run_message, encode_run_payload)
 from palettespark.operators import pixels, quantize, store
 from palettespark.plans.common import latest, table
-from palettespark.sources.stage_store import batch_id_for, store_root, table_in, write_stage
+from palettespark.session import scratch_path
+from palettespark.sources.stage_store import append_new, batch_id_for, store_root, table_in, write_stage
 
 FALLBACK_PIXELS = pixels.FALLBACK_SIZE * pixels.FALLBACK_SIZE
 
@@ -26,6 +28,63 @@ def _uuid_from(seed: str, key: F.Column) -> F.Column:
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
+def _settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, so that storing it and returning it do not compute it twice."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# ---- stored outputs ---------------------------------------------------------------
+
+def _store_payloads(root: str, stage: str, points: DataFrame, runs: DataFrame, now_ms: int) -> None:
+    """The points of each run's image as its payload; ``runs`` names the image in ``image``."""
+    rows = pixels.pack_points(points).withColumnRenamed("coordinate_uuid", "image").join(
+        runs.select("image", "coordinate_uuid", "schedule_uuid", "filename"), "image")
+    json = encode_image_payload(F.col("num_points"), F.coalesce("filename", F.lit("")), F.col("height"), F.col("width"),
+                                F.col("coordinates"))
+    append_new(rows.select("coordinate_uuid", "schedule_uuid", F.lit(stage).alias("stage"), json.alias("json_data"),
+                           F.lit(now_ms).cast("long").alias("created_ms")),
+               table_in(root, "coordinates"), ["coordinate_uuid", "stage"])
+
+
+def _store_messages(root: str, runs: DataFrame, queue: F.Column, tries: F.Column, now_ms: int,
+                    name: str = "messages") -> None:
+    rows = runs.select(queue.alias("queue"), encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"), tries)
+                       .alias("body"), F.lit(now_ms).cast("long").alias("delivered_ms"))
+    append_new(rows.select(F.xxhash64("queue", "body").alias("delivery_id"), "queue", "body", "delivered_ms"),
+               table_in(root, name), ["delivery_id"], "delivered_ms")
+
+
+def _store_log(root: str, runs: DataFrame) -> None:
+    append_new(runs.select("schedule_uuid", "coordinate_uuid",
+                           encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
+                                              F.col("height"), F.col("width")).alias("json_data"),
+                           F.col("ts_ms").alias("created_ms")),
+               table_in(root, "run_log"), ["schedule_uuid", "json_data"])
+
+
+def _store_events(root: str, events: DataFrame) -> None:
+    """``events`` name in ``cause`` what they report on, a delivery or a run."""
+    append_new(events.select(F.concat_ws(":", "source", "cause", "message").alias("event_id"), "source", "message",
+                             "schedule_id", F.col("ts_ms").alias("created_ms")),
+               table_in(root, "stage_events"), ["event_id"])
+
+
+def store_retries(root: str, missing: DataFrame, now_ms: int, max_tries: int = store.DEFAULT_MAX_TRIES) -> None:
+    """Requeue messages without a payload with one more try; past the limit they become dead letters."""
+    retry = F.col("num_tries") < F.lit(max_tries)
+    _store_messages(root, missing.where(retry), F.col("queue"), F.col("num_tries") + 1, now_ms)
+    _store_messages(root, missing.where(~retry), F.col("queue"), F.col("num_tries"), now_ms, "dead_letters")
+
+
+def _handled(root: str, run_messages: DataFrame, envelopes: DataFrame, queue: str, now_ms: int) -> None:
+    """Stage events of the queue's messages, and new tries for those without a payload."""
+    msgs = run_messages.where(F.col("queue") == F.lit(queue))
+    _store_events(root, store.emit_stage_events(msgs, envelopes).withColumn("cause", F.col("delivery_id").cast("string")))
+    store_retries(root, store.missing_payloads(msgs, envelopes), now_ms)
+
+
 # ---- submit ---------------------------------------------------------------------
 
 def submit_runs(requests: DataFrame, now_ms: int) -> DataFrame:
@@ -40,32 +99,23 @@ def submit_runs(requests: DataFrame, now_ms: int) -> DataFrame:
         F.lit(0).alias("num_tries"), F.lit(now_ms).cast("long").alias("ts_ms"))
 
 
-def store_submitted(runs: DataFrame, root: str, batch: str) -> None:
+def store_submitted(runs: DataFrame, root: str, now_ms: int) -> None:
     """Request payloads, started log rows and first collector messages of new runs."""
     empty = F.array().cast("array<struct<x:decimal(9,3),y:decimal(9,3),z:decimal(9,3)>>")
-    write_stage(runs.select("coordinate_uuid", "schedule_uuid", F.lit("webserver").alias("stage"),
-                            encode_image_payload(F.lit(0), F.col("filename"), F.lit(0), F.lit(0), empty)
-                            .alias("json_data"), F.col("ts_ms").alias("created_ms")),
-                table_in(root, "coordinates"), batch)
-    write_stage(runs.select("schedule_uuid", "coordinate_uuid",
-                            encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
-                                               F.col("height"), F.col("width")).alias("json_data"),
-                            F.col("ts_ms").alias("created_ms")),
-                table_in(root, "run_log"), batch)
-    write_stage(runs.select(F.lit("collector").alias("queue"),
-                            encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"),
-                                               F.col("num_tries")).alias("body"),
-                            F.col("ts_ms").alias("delivered_ms")),
-                table_in(root, "messages"), batch, "delivered_ms")
+    append_new(runs.select("coordinate_uuid", "schedule_uuid", F.lit("webserver").alias("stage"),
+                           encode_image_payload(F.lit(0), F.col("filename"), F.lit(0), F.lit(0), empty)
+                           .alias("json_data"), F.col("ts_ms").alias("created_ms")),
+               table_in(root, "coordinates"), ["coordinate_uuid", "stage"])
+    _store_log(root, runs)
+    _store_messages(root, runs, F.lit("collector"), F.col("num_tries"), now_ms)
 
 
 def submit_runs_job(spark: SparkSession, tables_dir: str, now_ms: int | None = None,
                     store_dir: str | None = None) -> DataFrame:
     req = table(spark, tables_dir, "start_requests")
-    now_ms = latest(req, "requested_ms") if now_ms is None else now_ms
-    runs = submit_runs(req, now_ms or 0)
-    if store_dir:
-        store_submitted(runs, store_dir, batch_id_for("submit", tables_dir, now_ms))
+    now_ms = (latest(req, "requested_ms") if now_ms is None else now_ms) or 0
+    runs = submit_runs(req, now_ms)
+    store_submitted(runs, store_dir or store_root(spark), now_ms)
     return runs
 
 
@@ -81,7 +131,7 @@ def collect_images(run_messages: DataFrame, envelopes: DataFrame, image_files: D
 
     A message needs its run's request payload; its filename must equal an
     ``origin`` exactly. Missing or unreadable files give nine black points on
-    a 3x3 image with ``is_fallback``.
+    a 3x3 image with ``is_fallback``. The requested ``filename`` stays with the points.
     """
     msgs = _first_message_per_run(store.messages(run_messages).where(F.col("queue") == F.lit("collector")))
     req = (store.first_payload(envelopes).where(F.col("stage") == F.lit("webserver"))
@@ -92,49 +142,31 @@ def collect_images(run_messages: DataFrame, envelopes: DataFrame, image_files: D
         "ok", F.coalesce(pixels.readable(F.col("width"), F.col("height"), F.col("n_channels"), F.col("data")),
                          F.lit(False)))
     good = matched.where(F.col("ok"))
-    px = pixels.pixel_bytes(good.select("coordinate_uuid", "width", "height", "n_channels", "data"),
-                            key="coordinate_uuid")
-    pts = pixels.normalize_pixels(px, key="coordinate_uuid")
-    sizes = good.select("coordinate_uuid", "schedule_uuid", "width", "height")
-    real = pts.join(sizes, "coordinate_uuid").select(
-        "coordinate_uuid", "idx", "schedule_uuid", "width", "height", "x", "y", "z", F.lit(False).alias("is_fallback"))
+    carry = ("schedule_uuid", "filename", "width", "height")
+    real = pixels.normalize_pixels(pixels.pixel_bytes(good, key="coordinate_uuid", carry=carry), "coordinate_uuid", carry)
+    real = real.withColumn("is_fallback", F.lit(False))
     fallback = matched.where(~F.col("ok")).select(
         "coordinate_uuid", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FALLBACK_PIXELS - 1).cast("long")))
-        .alias("idx"), "schedule_uuid",
+        .alias("idx"), "schedule_uuid", "filename",
         F.lit(pixels.FALLBACK_SIZE).alias("width"), F.lit(pixels.FALLBACK_SIZE).alias("height"),
         *[F.lit(0).cast("decimal(9,3)").alias(c) for c in ("x", "y", "z")], F.lit(True).alias("is_fallback"))
     return real.unionByName(fallback)
 
 
-def store_collected(points: DataFrame, root: str, batch: str, now_ms: int) -> None:
-    """Collector payloads, analyzer messages, and the stage events of the collection."""
-    packed = pixels.pack_points(points)
-    runs = points.select("coordinate_uuid", "schedule_uuid").distinct()
-    payloads = packed.join(runs, "coordinate_uuid").select(
-        "coordinate_uuid", "schedule_uuid", F.lit("collector").alias("stage"),
-        encode_image_payload(F.col("num_points"), F.lit(""), F.col("height"), F.col("width"),
-                             F.col("coordinates")).alias("json_data"), F.lit(now_ms).alias("created_ms"))
-    write_stage(payloads, table_in(root, "coordinates"), batch)
-    write_stage(runs.select(F.lit("analyzer").alias("queue"),
-                            encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"), F.lit(0))
-                            .alias("body"), F.lit(now_ms).alias("delivered_ms")),
-                table_in(root, "messages"), batch, "delivered_ms")
+def store_collected(points: DataFrame, root: str, now_ms: int) -> None:
+    """Collector payloads and analyzer messages of the collected runs."""
+    runs = points.where("idx = 0").select(F.col("coordinate_uuid").alias("image"), "coordinate_uuid", "schedule_uuid", "filename")
+    _store_payloads(root, "collector", points, runs, now_ms)
+    _store_messages(root, runs, F.lit("analyzer"), F.lit(0), now_ms)
 
 
 def collect_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    msgs = table(spark, tables_dir, "run_messages")
-    out = collect_images(msgs, table(spark, tables_dir, "payload_envelopes"), table(spark, tables_dir, "image_files"))
-    if store_dir:
-        now_ms = latest(msgs, "delivered_ms") or 0
-        batch = batch_id_for("collect", tables_dir)
-        store_collected(out, store_dir, batch, now_ms)
-        write_stage(store.emit_stage_events(msgs.where(F.col("queue") == F.lit("collector")),
-                                            table(spark, tables_dir, "payload_envelopes"))
-                    .withColumnRenamed("ts_ms", "created_ms"), table_in(store_dir, "stage_events"), batch)
-        retries = store.route_retries(store.missing_payloads(
-            msgs.where(F.col("queue") == F.lit("collector")), table(spark, tables_dir, "payload_envelopes")))
-        write_stage(retries.withColumn("created_ms", F.lit(now_ms)), table_in(store_dir, "retries"), batch)
-    return out
+    msgs, env = table(spark, tables_dir, "run_messages"), table(spark, tables_dir, "payload_envelopes")
+    root, now_ms = store_dir or store_root(spark), latest(msgs, "delivered_ms") or 0
+    out = _settled(collect_images(msgs, env, table(spark, tables_dir, "image_files")), "collected")
+    store_collected(out, root, now_ms)
+    _handled(root, msgs, env, "collector", now_ms)
+    return out.select("coordinate_uuid", "idx", "schedule_uuid", "width", "height", "x", "y", "z", "is_fallback")
 
 
 # ---- analyze --------------------------------------------------------------------
@@ -145,25 +177,23 @@ def analyze_images(pixel_points: DataFrame, **kw) -> DataFrame:
     return q.select("coordinate_uuid", "idx", "width", "height", "cluster_id", "x", "y", "z")
 
 
+def store_analyzed(points: DataFrame, envelopes: DataFrame, root: str, now_ms: int) -> None:
+    """Analyzer payloads under the ids and file names of the collected ones, and webserver messages."""
+    collected = store.first_payload(envelopes).where(F.col("stage") == F.lit("collector"))
+    known = collected.select("coordinate_uuid", "schedule_uuid",
+                             decode_image_header(F.col("json_data"))["filename"].alias("filename"))
+    images = points.select("coordinate_uuid").distinct()
+    runs = images.join(known, "coordinate_uuid", "left").select(
+        F.col("coordinate_uuid").alias("image"), "coordinate_uuid", F.coalesce("schedule_uuid", F.lit("")).alias("schedule_uuid"),
+        "filename")
+    _store_payloads(root, "analyzer", points, runs, now_ms)
+    _store_messages(root, runs.where("schedule_uuid != ''"), F.lit("webserver"), F.lit(0), now_ms)
+
+
 def analyze_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    out = analyze_images(table(spark, tables_dir, "pixel_points"))
-    if store_dir:
-        env = table(spark, tables_dir, "payload_envelopes")
-        now_ms = latest(env, "created_ms") or 0
-        batch = batch_id_for("analyze", tables_dir)
-        sched = (store.first_payload(env).where(F.col("stage") == F.lit("collector"))
-                 .select("coordinate_uuid", "schedule_uuid"))
-        packed = pixels.pack_points(out).join(sched, "coordinate_uuid", "left")
-        write_stage(packed.select(
-            "coordinate_uuid", F.coalesce("schedule_uuid", F.lit("")).alias("schedule_uuid"),
-            F.lit("analyzer").alias("stage"),
-            encode_image_payload(F.col("num_points"), F.lit(""), F.col("height"), F.col("width"),
-                                 F.col("coordinates")).alias("json_data"), F.lit(now_ms).alias("created_ms")),
-            table_in(store_dir, "coordinates"), batch)
-        write_stage(packed.where(F.col("schedule_uuid").isNotNull()).select(
-            F.lit("webserver").alias("queue"),
-            encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"), F.lit(0)).alias("body"),
-            F.lit(now_ms).alias("delivered_ms")), table_in(store_dir, "messages"), batch, "delivered_ms")
+    env = table(spark, tables_dir, "payload_envelopes")
+    out = _settled(analyze_images(table(spark, tables_dir, "pixel_points")), "analyzed")
+    store_analyzed(out, env, store_dir or store_root(spark), latest(env, "created_ms") or 0)
     return out
 
 
@@ -176,12 +206,13 @@ def finish_runs(run_messages: DataFrame, envelopes: DataFrame, now_ms: int) -> D
     finishes when its payload exists.
     """
     msgs = store.messages(run_messages).where(F.col("queue") == F.lit("webserver"))
-    per_run = store.first_per_key(msgs, ["schedule_uuid"], ["delivered_ms", "delivery_id"], ["coordinate_uuid"])
     dec = (store.read_stage(envelopes).where(F.col("stage") == F.lit("analyzer"))
            .withColumn("h", decode_image_header(F.col("json_data"))).where(~F.col("h.is_corrupt")))
     first = store.first_per_key(dec.select("coordinate_uuid", "created_ms", "json_data", "h"),
                                 ["coordinate_uuid"], ["created_ms", "json_data"], ["h"])
-    j = per_run.join(first, "coordinate_uuid")
+    # A run may have messages for several images; the first one with a payload counts.
+    j = store.first_per_key(msgs.join(first.select("coordinate_uuid", "h"), "coordinate_uuid"), ["schedule_uuid"],
+                            ["delivered_ms", "delivery_id"], ["coordinate_uuid", "h"])
     return j.select("schedule_uuid", "coordinate_uuid", F.lit("finished").alias("status"),
                     F.col("h.filename").alias("filename"), F.col("h.num_points").alias("number_points"),
                     F.col("h.height").alias("height"), F.col("h.width").alias("width"),
@@ -190,27 +221,21 @@ def finish_runs(run_messages: DataFrame, envelopes: DataFrame, now_ms: int) -> D
 
 def finish_runs_job(spark: SparkSession, tables_dir: str, now_ms: int | None = None,
                     store_dir: str | None = None) -> DataFrame:
-    msgs = table(spark, tables_dir, "run_messages")
-    env = table(spark, tables_dir, "payload_envelopes")
-    now_ms = latest(msgs, "delivered_ms") if now_ms is None else now_ms
-    out = finish_runs(msgs, env, now_ms or 0)
-    if store_dir:
-        batch = batch_id_for("finish", tables_dir, now_ms)
-        write_stage(out.select("schedule_uuid", "coordinate_uuid",
-                               encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
-                                                  F.col("height"), F.col("width")).alias("json_data"),
-                               F.col("ts_ms").alias("created_ms")), table_in(store_dir, "run_log"), batch)
-        retries = store.route_retries(store.missing_payloads(msgs.where(F.col("queue") == F.lit("webserver")), env))
-        write_stage(retries.withColumn("created_ms", F.lit(now_ms)), table_in(store_dir, "retries"), batch)
+    msgs, env = table(spark, tables_dir, "run_messages"), table(spark, tables_dir, "payload_envelopes")
+    root, now_ms = store_dir or store_root(spark), (latest(msgs, "delivered_ms") if now_ms is None else now_ms) or 0
+    out = finish_runs(msgs, env, now_ms)
+    _store_log(root, out)
+    _handled(root, msgs, env, "webserver", now_ms)
     return out
 
 
 # ---- all stages -----------------------------------------------------------------
 
-def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **kw) -> tuple[DataFrame, DataFrame]:
+def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **kw) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Submit, collect, analyze and finish a batch of requests.
 
-    Returns (finished rows per request, quantized points per distinct file).
+    Returns the finished row of each request (with ``image``, the key of its points),
+    and the collected and the quantized points of each distinct file.
     A file requested many times is decoded and quantized once: an image's
     result does not depend on anything else, so runs share it by filename.
     """
@@ -221,22 +246,20 @@ def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **k
         "ok", F.coalesce(pixels.readable(F.col("width"), F.col("height"), F.col("n_channels"), F.col("data")),
                          F.lit(False)))
     good = matched.where(F.col("ok"))
-    px = pixels.normalize_pixels(
-        pixels.pixel_bytes(good.select("filename", "width", "height", "n_channels", "data"), key="filename"),
-        key="filename")
+    sizes = ("width", "height")
+    px = pixels.normalize_pixels(pixels.pixel_bytes(good, key="filename", carry=sizes), "filename", sizes)
     fallback_key = F.lit("\u0000fallback")
     black = (requests.sparkSession.range(FALLBACK_PIXELS).select(
-        fallback_key.alias("filename"), F.col("id").alias("idx"),
+        fallback_key.alias("filename"), F.col("id").alias("idx"), *[F.lit(pixels.FALLBACK_SIZE).alias(c) for c in sizes],
         *[F.lit(0).cast("decimal(9,3)").alias(c) for c in ("x", "y", "z")]))
-    points = px.unionByName(black).withColumnRenamed("filename", "coordinate_uuid")
-    q = quantize.quantize_images(points, **kw)
+    points = _settled(px.unionByName(black).withColumnRenamed("filename", "coordinate_uuid"), "decoded")
+    q = _settled(quantize.quantize_images(points, carry=sizes, **kw), "quantized")
     per_file = q.groupBy("coordinate_uuid").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("x", "y", "z").alias("n_colors"))
-    sizes = matched.select("filename", "ok", "width", "height")
-    out = (runs.select("request_id", "filename").join(sizes, "filename", "left")
-           .withColumn("key", F.when(F.col("ok"), F.col("filename")).otherwise(fallback_key))
-           .join(per_file.withColumnRenamed("coordinate_uuid", "key"), "key", "left"))
+    out = (runs.select("request_id", "filename").join(matched.select("filename", "ok", *sizes), "filename", "left")
+           .withColumn("image", F.when(F.col("ok"), F.col("filename")).otherwise(fallback_key))
+           .join(per_file.withColumnRenamed("coordinate_uuid", "image"), "image", "left"))
     ok = F.coalesce(F.col("ok"), F.lit(False))
     result = out.select(
         "request_id", "filename", F.lit("finished").alias("status"),
@@ -244,29 +267,33 @@ def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **k
         F.when(ok, F.col("width")).otherwise(F.lit(pixels.FALLBACK_SIZE)).cast("int").alias("width"),
         F.when(ok, F.col("height")).otherwise(F.lit(pixels.FALLBACK_SIZE)).cast("int").alias("height"),
         (~ok).alias("is_fallback"), F.col("n_colors").cast("int").alias("n_colors"),
-        F.lit(now_ms).cast("long").alias("ts_ms"))
-    return result, q
+        F.lit(now_ms).cast("long").alias("ts_ms"), "image")
+    return result, points, q
 
 
 def run_all_stages_job(spark: SparkSession, tables_dir: str, now_ms: int | None = None,
                        store_dir: str | None = None) -> DataFrame:
     req = table(spark, tables_dir, "start_requests")
-    now_ms = latest(req, "requested_ms") if now_ms is None else now_ms
-    result, _ = run_all_stages(req, table(spark, tables_dir, "image_files"), now_ms or 0)
-    if store_dir:
-        store_run_batch(submit_runs(req, now_ms or 0), result, store_dir, batch_id_for("run_all", tables_dir, now_ms))
-    return result
-
-
-def store_run_batch(runs: DataFrame, result: DataFrame, root: str, batch: str) -> None:
-    """Store what a batch of runs produced: the submit stage's outputs and the finished log rows."""
-    store_submitted(runs, root, batch)
-    write_stage(result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id")
-                .select("schedule_uuid", "coordinate_uuid",
-                        encode_run_payload(F.col("number_points"), F.col("status"), F.col("filename"),
-                                           F.col("height"), F.col("width")).alias("json_data"),
-                        F.col("ts_ms").alias("created_ms")),
-                table_in(root, "run_log"), batch + "f")
+    now_ms = (latest(req, "requested_ms") if now_ms is None else now_ms) or 0
+    result, points, quantized = run_all_stages(req, table(spark, tables_dir, "image_files"), now_ms)
+    store_run_batch(submit_runs(req, now_ms), result, points, quantized, store_dir or store_root(spark), now_ms)
+    return result.drop("image")
+
+
+def store_run_batch(runs: DataFrame, result: DataFrame, points: DataFrame, quantized: DataFrame, root: str,
+                    now_ms: int) -> None:
+    """Store what every stage of a batch of runs produced."""
+    store_submitted(runs, root, now_ms)
+    done = result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id")
+    _store_payloads(root, "collector", points, done, now_ms)
+    _store_messages(root, done, F.lit("analyzer"), F.lit(0), now_ms)
+    _store_payloads(root, "analyzer", quantized, done, now_ms)
+    _store_messages(root, done, F.lit("webserver"), F.lit(0), now_ms)
+    _store_log(root, done)
+    stages = F.array(*[F.struct(F.lit(stage).alias("source"), F.lit(message).alias("message"))
+                       for stage in store.NEEDED_STAGE for message in ("started", "finished")])
+    _store_events(root, done.select(F.col("schedule_uuid").alias("cause"), F.col("schedule_uuid").alias("schedule_id"),
+                                    "ts_ms", F.inline(stages)))
 
 
 # ---- stage tables -----------------------------------------------------------------
@@ -277,5 +304,5 @@ def write_stage_job(spark: SparkSession, tables_dir: str, store_dir: str | None
     env = table(spark, tables_dir, "payload_envelopes")
     root = store_dir or store_root(spark)
     batch = batch_id or batch_id_for("write_stage", tables_dir)
-    return write_stage(env, table_in(root, "coordinates_" + batch), batch)
+    return write_stage(env, table_in(root, "envelopes"), batch)
 

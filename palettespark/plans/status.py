@@ -4,7 +4,8 @@ The table stores, per run, the partial facts that decide its status: the first
 started time, the first finished time and the highest retry count. Merging a
 batch combines those facts with ``min``/``max``, which is commutative,
 associative and idempotent: batch order does not matter and merging a batch
-twice changes nothing. Each merge writes a new version of the table.
+twice changes nothing. A merge appends the rows of the runs that it changes, and
+reading combines the rows of a run, so a merge never rewrites the table.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ def batch_facts(log_batch: DataFrame, message_batch: DataFrame) -> DataFrame:
     return from_log.unionByName(from_msgs)
 
 
-def merge(state: DataFrame, facts: DataFrame) -> DataFrame:
-    """Insert new runs and update known ones (keyed by schedule id)."""
-    return (state.unionByName(facts).groupBy("schedule_uuid")
+def merge(facts: DataFrame) -> DataFrame:
+    """One row per run from any number of partial ones."""
+    return (facts.groupBy("schedule_uuid")
             .agg(F.min("started_ms").alias("started_ms"), F.min("finished_ms").alias("finished_ms"),
                  F.max("max_tries").alias("max_tries")))
 
@@ -46,23 +47,20 @@ def status_view(state: DataFrame, max_tries: int = store.DEFAULT_MAX_TRIES) -> D
                         st.alias("state"), (F.col("finished_ms") - F.col("started_ms")).alias("latency_ms"))
 
 
+def upsert(spark: SparkSession, path: str, facts: DataFrame) -> DataFrame:
+    """Merge ``facts`` into the status table at ``path``, created when absent; returns the whole table."""
+    spark.createDataFrame([], STATE_SCHEMA).write.mode("append").parquet(path)
+    known = merge(spark.read.schema(STATE_SCHEMA).parquet(path))
+    merge(known.unionByName(facts)).exceptAll(known).write.mode("append").parquet(path)
+    return merge(spark.read.schema(STATE_SCHEMA).parquet(path))
+
+
 def upsert_run_status_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replay the log and the queues day by day (the order they arrived in) into the
-    status table, merging the first day twice to show a repeated batch is harmless."""
-    log = table(spark, tables_dir, "schedule_log")
-    msgs = table(spark, tables_dir, "run_messages")
-    day_log = F.to_date(F.timestamp_millis(F.col("created_ms")))
-    day_msg = F.to_date(F.timestamp_millis(F.col("delivered_ms")))
-    days = sorted({r[0] for r in log.select(day_log.alias("d")).union(msgs.select(day_msg.alias("d")))
-                   .distinct().collect()}, key=lambda d: (d is None, d))
-    root = table_in(store_dir or store_root(spark), "run_status_" + batch_id_for("status", tables_dir))
-    state = spark.createDataFrame([], STATE_SCHEMA)
-    batches = days[:1] + days
-    for version, d in enumerate(batches):
-        cond_l = day_log.isNull() if d is None else (day_log == F.lit(d))
-        cond_m = day_msg.isNull() if d is None else (day_msg == F.lit(d))
-        state = merge(state, batch_facts(log.where(cond_l), msgs.where(cond_m)))
-        path = f"{root}/v{version:05d}"
-        state.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(STATE_SCHEMA).parquet(path)
-    return status_view(state)
+    """Merge the run log and the queues as they stand into the stored status table.
+
+    Without ``store_dir`` each folder of tables has its own status table in the session's store.
+    """
+    path = (table_in(store_dir, "run_status") if store_dir
+            else table_in(store_root(spark), "run_status_" + batch_id_for("status", tables_dir)))
+    facts = batch_facts(table(spark, tables_dir, "schedule_log"), table(spark, tables_dir, "run_messages"))
+    return status_view(upsert(spark, path, facts))

@@ -137,11 +137,11 @@ def run_flow_writer(image_files: DataFrame, out: str, staging: str, store_dir: s
         seen = sinks.read_batches(spark, out, RUN_RESULTS, before_batch=batch_id).select("request_id")
         new = batch.join(seen, "request_id", "left_anti")
         now_ms = new.agg(F.max("requested_ms")).first()[0] or 0
-        result, _ = run_all_stages(new, image_files, now_ms)
+        result, points, quantized = run_all_stages(new, image_files, now_ms)
         sinks.write_batch(result.select(*RUN_RESULTS.names), staging, batch_id)
         staged = (sinks.read_batches(spark, staging, RUN_RESULTS)
                   .where(F.col(sinks.BATCH_COL) == F.lit(batch_id)).drop(sinks.BATCH_COL))
-        store_run_batch(submit_runs(new, now_ms), staged, store_dir, f"stream{batch_id}")
+        store_run_batch(submit_runs(new, now_ms), result, points, quantized, store_dir, now_ms)
         sinks.write_batch(staged, out, batch_id)
 
     return write

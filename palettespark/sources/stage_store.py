@@ -46,6 +46,21 @@ def write_stage(df: DataFrame, table_path: str, batch_id: str, time_col: str = "
     return read_stage_batch(df.sparkSession, table_path, batch_id, df.columns, out.schema)
 
 
+def append_new(df: DataFrame, table_path: str, keys: list[str], time_col: str = "created_ms") -> None:
+    """Append the rows whose keys the table at ``table_path`` does not hold yet.
+
+    Running a stage again, also on grown input or after a failure between two
+    tables, adds only what is missing. One job at a time may write a table.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn("day", F.to_date(F.timestamp_millis(F.col(time_col))))
+    # An append without rows creates the table, so that it can be read before the first rows land.
+    spark.createDataFrame([], rows.schema).write.mode("append").partitionBy("day").parquet(table_path)
+    stored = spark.read.schema(rows.schema).parquet(table_path).select(*keys)
+    (rows.dropDuplicates(keys).join(stored, keys, "left_anti").select(*rows.columns)
+     .write.mode("append").partitionBy("day").parquet(table_path))
+
+
 def read_stage_batch(spark: SparkSession, table_path: str, batch_id: str | None,
                      columns: list[str], schema: StructType | None = None) -> DataFrame:
     """Rows of one batch (or all batches) of a stage table.
