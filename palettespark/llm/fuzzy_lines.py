@@ -1,10 +1,14 @@
 """Fuzzy line deduplication: of lines that are nearly equal, one occurrence stays.
 
 Lines are normalised and fingerprinted by SimHash over their words. Fingerprints
-that differ in at most ``BUDGET`` bits agree on two whole blocks of bits at
-least, so lines meet in joins on pairs of blocks; edit similarity then confirms
-each pair. Confirmed pairs connect lines into groups, and the first occurrence
-of each group stays. Everything is a column expression, join or aggregation.
+that differ in at most ``BUDGET`` bits agree wholly on all but ``BUDGET`` blocks
+of bits, so near lines share a bucket named by the bits of those blocks. In each
+bucket all lines are compared with one leader first; only lines that this leaves
+in different groups are compared with each other, so a bucket full of variants
+of one line costs one comparison a line and no near pair is missed. Edit
+similarity confirms each link, links connect lines into groups, and the first
+occurrence of each group stays. Everything is a column expression, join or
+aggregation.
 """
 
 from __future__ import annotations
@@ -16,33 +20,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palettespark.llm.components import connected_components
-from palettespark.llm.shared import cut
+from palettespark.llm.shared import stored
 
 BUDGET = 3
 #: Fingerprints have 63 bits, counted in lanes of 21, three to a number; a line may have two million words.
 LANE = 21
-#: The bits that each block covers; any BUDGET bits leave two blocks untouched.
-BLOCKS = [((1 << 63 * (k + 1) // 5) - 1) & ~((1 << 63 * k // 5) - 1) for k in range(5)]
-
-
-def normalised(line) -> Column:
-    """Lower-cased words of a line, with one space between them; marks do not count."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """Every line with words: doc_id, line_no (from 0), words (normalised) and line, a hash of them."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    return (lines.select("doc_id", "line_no", normalised("raw").alias("words")).where("words != ''")
+    """Every line with words: row (of its document), doc_id, line_no (from 0), words and line, a hash of them.
+
+    Words are lower-cased, with one space between them; marks do not count.
+    """
+    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\n]+", " ")
+    lines = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.posexplode(F.split(words, "\n")).alias("line_no", "words"))
+    return (lines.withColumn("words", F.trim("words")).where("words != ''")
             .withColumn("line", F.xxhash64("words", F.char_length("words"))))
 
 
 def line_prints(lines: DataFrame) -> DataFrame:
     """SimHash of every distinct line, with its length and its first occurrence: line, print, length, copies, first."""
-    words = lines.select("doc_id", "line_no", "line", F.char_length("words").alias("length"), F.explode(F.split("words", " ")).alias("word"))
-    hashed = words.select("doc_id", "line_no", "line", "length", F.xxhash64("word").alias("h"))
+    place = ["row", "doc_id", "line_no", "line", "length"]
+    hashed = (lines.withColumn("length", F.char_length("words")).select(*place, F.explode(F.split("words", " ")).alias("word"))
+              .select(*place, F.xxhash64("word").alias("h")))
     lanes, full = F.lit(1 | 1 << LANE | 1 << 2 * LANE), F.lit((1 << LANE) - 1)  # sum k counts bits k, k + 21 and k + 42
-    sums = hashed.groupBy("line", "doc_id", "line_no", "length").agg(F.count("*").alias("n"), *[
+    sums = hashed.groupBy(*place).agg(F.count("*").alias("n"), *[
         F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lanes)).alias(f"s{k}") for k in range(LANE)])
     bits = [F.when(F.shiftrightunsigned(f"s{k}", LANE * j).bitwiseAND(full) * 2 > F.col("n"), F.lit(1 << (k + LANE * j)).cast("long")).otherwise(F.lit(0).cast("long"))
             for k in range(LANE) for j in range(3)]
@@ -50,43 +52,66 @@ def line_prints(lines: DataFrame) -> DataFrame:
     return prints.groupBy("line").agg(F.min("print").alias("print"), F.min("length").alias("length"), F.count("*").alias("copies"), F.min("at").alias("first"))
 
 
-def similar_pairs(prints: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Pairs (a, b) of different lines whose fingerprints are near and whose lengths allow the similarity."""
-    pairs = list(combinations(range(5), 2))
-    keys = prints.select("line", "print", "length", F.posexplode(F.array(*[
-        F.col("print").bitwiseAND(F.lit(BLOCKS[i] | BLOCKS[j])) for i, j in pairs])).alias("pair", "part"))
-    left, right = keys.alias("l"), keys.alias("r")
-    differ = F.col("l.print").bitwiseXOR(F.col("r.print"))
-    first = F.lit(len(pairs))
-    for k in range(len(pairs) - 1, -1, -1):  # a pair of lines counts once, where it first meets
-        i, j = pairs[k]
-        first = F.when(differ.bitwiseAND(F.lit(BLOCKS[i] | BLOCKS[j])) == 0, F.lit(k)).otherwise(first)
-    near = ((F.col("l.pair") == F.col("r.pair")) & (F.col("l.part") == F.col("r.part")) & (F.col("l.line") < F.col("r.line"))
-            & (F.least("l.length", "r.length") >= F.greatest("l.length", "r.length") * similarity)
-            & (F.bit_count(differ) <= BUDGET) & (first == F.col("l.pair")))
-    return left.join(right, near).select(F.col("l.line").alias("a"), F.col("r.line").alias("b"))
-
-
-def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+def shared_buckets(prints: DataFrame, blocks: int) -> DataFrame:
+    """Lines by bucket, for buckets of two lines or more: part, lines (their number), leader and line (line, print, length)."""
+    masks = [((1 << 63 * (k + 1) // blocks) - 1) & ~((1 << 63 * k // blocks) - 1) for k in range(blocks)]
+    parts = F.array(*[F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(sum(chosen))))
+                      for k, chosen in enumerate(combinations(masks, blocks - BUDGET))])
+    keys = prints.select(F.explode(parts).alias("part"), "line", "print", "length")
+    shared = stored(keys.groupBy("part").agg(F.count("*").alias("lines"), F.min("line").alias("leader")).where("lines > 1"), "buckets")
+    members = keys.join(shared, "part").select("part", "lines", "leader", F.struct("line", "print", "length").alias("line"))
+    leaders = prints.select(F.col("line").alias("leader"), F.struct("line", "print", "length").alias("led_by"))
+    return members.join(leaders, "leader").select("part", "lines", F.col("led_by").alias("leader"), "line")
+
+
+def near(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines' fingerprints are near and their lengths allow the similarity."""
+    shorter, longer = F.least(f"{a}.length", f"{b}.length"), F.greatest(f"{a}.length", f"{b}.length")
+    return (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= BUDGET) & (shorter >= longer * similarity)
+
+
+def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose words are similar enough by edit distance."""
+    pairs = stored(pairs.distinct(), "pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "wanted")
+    texts = stored(lines.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("words").alias("words")), "texts")
+    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
+            .join(texts.select(F.col("line").alias("b"), F.col("words").alias("wb")), "b"))
+    allowed = F.floor(F.greatest(F.char_length("wa"), F.char_length("wb")) * (1 - similarity) + 1e-9).cast("int")
+    return both.withColumn("allowed", allowed).where("levenshtein(wa, wb, allowed) >= 0").select("a", "b")
+
+
+def similar_lines(prints: DataFrame, lines: DataFrame, similarity: float, blocks: int) -> DataFrame:
+    """Links (a, b) that connect the same lines as all pairs of near and similar lines would."""
+    buckets = stored(shared_buckets(prints, blocks), "members")
+    others = buckets.where("line.line != leader.line")
+    led = stored(confirmed(others.where(near("leader", "line", similarity)).select(F.col("leader.line").alias("a"), F.col("line.line").alias("b")), lines, similarity), "led")
+    groups = stored(connected_components(led), "groups")
+    grouped = (others.where("lines > 2")
+               .join(groups.select(F.col("node").alias("n1"), F.col("root").alias("r1")), F.col("line.line") == F.col("n1"), "left")
+               .join(groups.select(F.col("node").alias("n2"), F.col("root").alias("r2")), F.col("leader.line") == F.col("n2"), "left")
+               .select("part", "line", F.coalesce("r1", "line.line").alias("group"), F.coalesce("r2", "leader.line").alias("leading")))
+    left, right = grouped.where("group != leading").alias("l"), grouped.alias("r")
+    once = (F.col("r.group") == F.col("r.leading")) | (F.col("l.line.line") < F.col("r.line.line"))
+    apart = left.join(right, (F.col("l.part") == F.col("r.part")) & (F.col("l.group") != F.col("r.group")) & once & near("l.line", "r.line", similarity))
+    return led.union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
+
+
+def repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 5) -> DataFrame:
     """Lines to drop, as (doc_id, line_no): all but the first occurrence of each group of similar lines.
 
     Two lines are similar if at most 1 - ``similarity`` of the longer one's
     characters must change to make the other. The first occurrence has the
     smallest doc_id, then line number. Lines without words never repeat.
+    ``blocks`` changes the work, not the result: more blocks give each line more
+    buckets, with fewer lines in each, which suits billions of lines.
     """
-    lines = lines_of(documents)
-    prints = cut(line_prints(lines))
-    pairs = cut(similar_pairs(prints, similarity))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = cut(lines.join(prints.select("line", "first").join(wanted, "line").select("line", "first.*"), ["line", "doc_id", "line_no"], "left_semi").select("line", "words"))
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("words").alias("wb")), "b"))
-    allowed = F.floor(F.greatest(F.char_length("wa"), F.char_length("wb")) * (1 - similarity) + 1e-9).cast("int")
-    links = both.withColumn("allowed", allowed).where("levenshtein(wa, wb, allowed) >= 0").select("a", "b")
-    groups = connected_components(links)
+    lines = stored(lines_of(documents), "lines")
+    prints = stored(line_prints(lines), "prints")
+    groups = connected_components(similar_lines(prints, lines, similarity, blocks))
     rooted = prints.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
-    repeated = rooted.join(kept.drop("copies"), "root").select("line", "kept")
+    repeated = stored(rooted.join(kept.drop("copies"), "root").select("line", "kept"), "repeated")
     return lines.select("doc_id", "line_no", "line").join(repeated, "line").where("struct(doc_id, line_no) != kept").select("doc_id", "line_no")
 
 
@@ -96,7 +121,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFr
     Documents all stay, also those whose every line repeats: their text becomes
     empty. Null texts stay null. Rows that repeat a doc_id lose the same lines.
     """
-    dropped = repeated_lines(documents, similarity).distinct().groupBy(F.col("doc_id").alias("__id")).agg(F.array_sort(F.collect_list("line_no")).alias("dropped"))
+    dropped = stored(repeated_lines(documents, similarity).groupBy(F.col("doc_id").alias("__id")).agg(F.array_sort(F.collect_set("line_no")).alias("dropped")), "dropped")
     joined = documents.drop("dropped").join(dropped, F.col("doc_id") == F.col("__id"), "left").drop("__id")
     kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("dropped", k))
     return (joined.withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))

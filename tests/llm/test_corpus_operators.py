@@ -114,6 +114,42 @@ def test_repeated_lines(spark):
     assert got == {1: (f"first\n{line}\n", []), 2: ("other words here", [0]), 3: (None, []), 4: ("", [0]), 5: ("", [])}
 
 
+def test_repeated_lines_are_those_that_all_pairs_would_link(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 6)))
+    seeds = [[word() for _ in range(60)] for _ in range(4)]
+    chain, texts = list(seeds[0]), []
+    for _ in range(40):  # each line differs little from the one before it, the last wholly from the first
+        chain[draw.randrange(60)] = word()
+        texts.append(" ".join(chain))
+    for _ in range(80):
+        line = list(draw.choice(seeds[1:]))
+        line[draw.randrange(60)] = word()
+        texts.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = {r["first"]["doc_id"]: r["print"] for r in fuzzy_lines.line_prints(fuzzy_lines.lines_of(docs)).collect()}
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    root = {k: k for k in prints}
+    for a in sorted(prints):
+        for b in sorted(prints):
+            if a < b and root[a] != root[b] and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 3:
+                if edits(texts[a], texts[b]) <= 0.2 * max(len(texts[a]), len(texts[b])):
+                    low, high = sorted((root[a], root[b]))
+                    root = {k: low if r == high else r for k, r in root.items()}
+    want = {k for k in range(len(texts)) if root.get(k, -1) != k}
+    assert 20 < len(want) < len(texts) - 4
+    for blocks in (5, 6):
+        assert {r["doc_id"] for r in fuzzy_lines.repeated_lines(docs, blocks=blocks).collect()} == want
+
+
 def test_mix_meets_targets(spark, documents):
     rows = pivotal_mixing.mix(documents, group=8).collect()
     assert len(rows) == documents.count() and {r["doc_id"]: r["copies"] for r in rows} == {r["doc_id"]: r["copies"] for r in pivotal_mixing.mix(documents, group=8).collect()}
