@@ -75,7 +75,8 @@ def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     pairs = stored(pairs.distinct(), "pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "wanted")
     texts = stored(lines.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("words").alias("words")), "texts")
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few pairs of long lines are much work
+    both = (pairs.repartition(tasks, "a", "b").join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("words").alias("wb")), "b"))
     allowed = F.floor(F.greatest(F.char_length("wa"), F.char_length("wb")) * (1 - similarity) + 1e-9).cast("int")
     return both.withColumn("allowed", allowed).where("levenshtein(wa, wb, allowed) >= 0").select("a", "b")
@@ -94,7 +95,7 @@ def similar_lines(prints: DataFrame, lines: DataFrame, similarity: float, blocks
     left, right = grouped.where("group != leading").alias("l"), grouped.alias("r")
     once = (F.col("r.group") == F.col("r.leading")) | (F.col("l.line.line") < F.col("r.line.line"))
     apart = left.join(right, (F.col("l.part") == F.col("r.part")) & (F.col("l.group") != F.col("r.group")) & once & near("l.line", "r.line", similarity))
-    return led.union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
+    return groups.union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 5) -> DataFrame:
