@@ -95,7 +95,7 @@ def similar_lines(prints: DataFrame, lines: DataFrame, similarity: float, blocks
     left, right = grouped.where("group != leading").alias("l"), grouped.alias("r")
     once = (F.col("r.group") == F.col("r.leading")) | (F.col("l.line.line") < F.col("r.line.line"))
     apart = left.join(right, (F.col("l.part") == F.col("r.part")) & (F.col("l.group") != F.col("r.group")) & once & near("l.line", "r.line", similarity))
-    return groups.union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
+    return groups.toDF("a", "b").union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 5) -> DataFrame:
