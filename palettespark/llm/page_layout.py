@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: HTML elements of which a browser shows no text.
 UNSEEN = frozenset("head title script style template noscript noframes iframe object audio video canvas svg math datalist select textarea".split())
+#: Elements that may stand in a head; any other, and any text, ends a head that is still open.
+IN_HEAD = frozenset("head html title meta link base basefont bgsound style script noscript noframes template".split())
 #: HTML elements that begin and end a line; those of SPACED also leave an empty line around them.
 BLOCKS = frozenset("address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup html legend li main menu nav ol search section summary table ul caption".split())
 SPACED = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre hr".split())
@@ -84,6 +86,8 @@ class LayoutBuilder(HTMLParser):
         self.visible = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "body" or tag == "html":
             self.close_to("head") if tag == "body" else None
         elif (tag in BLOCKS or tag in SPACED) and self.is_open("p", {"td", "th", "li", "table", "blockquote", "div"}):
@@ -120,7 +124,13 @@ class LayoutBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.close_to(tag)
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_from(len(self.open) - 1)
+
     def handle_data(self, data: str) -> None:
+        if not self.visible and not data.isspace():
+            self.end_head()
         if self.visible:
             self.box[-1].text(data)
 

@@ -195,6 +195,11 @@ def test_layout():
     assert page_layout.visible_text("<b>" * 5000 + "deep") == "deep"
 
 
+def test_layout_of_pages_that_leave_out_the_end_of_the_head():
+    assert page_layout.visible_text("<html><head><title>T</title><h1>Hi</h1><p>text") == "Hi\n\ntext"
+    assert page_layout.visible_text("<head>\n<meta charset=utf-8><style>p {}</style><template><p>no</template>\nText <b>only</b>") == "Text only"
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(2)
     points = [[float(x) for x in draw.standard_normal(8).astype(np.float32)] for _ in range(400)]
