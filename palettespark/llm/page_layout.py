@@ -19,19 +19,22 @@ from pyspark.sql import functions as F
 #: HTML elements that have no content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: HTML elements of which a browser shows no text.
-UNSEEN = frozenset("head title script style template noscript noframes iframe object audio video canvas svg math datalist select textarea".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe object audio video canvas datalist annotation annotation-xml mphantom".split())
+#: Parts of an SVG drawing whose text is not shown where it stands.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask marker pattern".split())
 #: Elements that may stand in a head; any other, and any text, ends a head that is still open.
 IN_HEAD = frozenset("head html title meta link base basefont bgsound style script noscript noframes template".split())
 #: HTML elements that begin and end a line; those of SPACED also leave an empty line around them.
 BLOCKS = frozenset("address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup html legend li main menu nav ol search section summary table ul caption".split())
 SPACED = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre hr".split())
 #: An opening tag ends these open elements, unless one of the bounds lies between.
-ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+ENDS = {"option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+        "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
         "thead": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
         "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})}
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
-OWN_BOX = frozenset("li td th caption table blockquote pre".split())
+HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))(?![\w-])", re.I)
+OWN_BOX = frozenset("li td th caption table blockquote pre textarea select option".split())
 
 
 class Box:
@@ -81,8 +84,9 @@ class LayoutBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, Box | None, bool, list]] = []  # tag, own box, visible, list counter
+        self.open: list[tuple[str, Box | None, bool, list]] = []  # tag, own box, visible, list counter and attributes
         self.box = [Box()]
+        self.drawing = [False]  # whether text is that of an SVG drawing, which shows only its text elements
         self.visible = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -102,6 +106,7 @@ class LayoutBuilder(HTMLParser):
             self.handle_starttag("tr", [])
         given = dict(attrs)
         shown = self.visible and tag not in UNSEEN and "hidden" not in given and not HIDDEN.search(given.get("style") or "")
+        shown = shown and not (self.drawing[-1] and tag in UNDRAWN)
         if tag in VOID:
             if shown and tag == "br":
                 self.box[-1].text("\n") if self.box[-1].preserve else self.box[-1].end_line()
@@ -110,13 +115,16 @@ class LayoutBuilder(HTMLParser):
             elif shown and tag == "img" and given.get("alt"):
                 self.box[-1].text(f" {given['alt']} ")
             return
-        if shown and (tag in BLOCKS or tag in SPACED):
+        if shown and (tag in BLOCKS or tag in SPACED or tag == "textarea"):
             self.box[-1].end_line(int(tag in SPACED))
         if shown and tag == "tr":
             self.box[-1].rows.append([])
-        own = Box(tag == "pre" or self.box[-1].preserve) if shown and tag in OWN_BOX else None
+        own = Box(tag in ("pre", "textarea") or self.box[-1].preserve) if shown and tag in OWN_BOX else None
         start = given.get("start") or "1"
-        self.open.append((tag, own, self.visible, [int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1]))
+        self.open.append((tag, own, self.visible, [int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1, given]))
+        if shown and self.drawing[-1] and tag == "text":
+            self.box[-1].text(" ")  # each has a place of its own in the drawing
+        self.drawing.append(tag == "svg" or self.drawing[-1] and tag not in ("text", "foreignobject"))
         if own:
             self.box.append(own)
         self.visible = shown
@@ -131,7 +139,7 @@ class LayoutBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.visible and not data.isspace():
             self.end_head()
-        if self.visible:
+        if self.visible and not self.drawing[-1]:
             self.box[-1].text(data)
 
     def is_open(self, tag: str, bounds: set) -> bool:
@@ -152,16 +160,17 @@ class LayoutBuilder(HTMLParser):
 
     def close_from(self, k: int) -> None:
         while len(self.open) > k:
-            tag, own, outer, _ = self.open.pop()
+            tag, own, outer, (_, given) = self.open.pop()
+            self.drawing.pop()
             shown, self.visible = self.visible, outer
             if own:
                 own.end_line()
                 self.box.pop()
-                self.lay_out(tag, own)
+                self.lay_out(tag, own, given)
             elif shown and (tag in BLOCKS or tag in SPACED):
                 self.box[-1].end_line(int(tag in SPACED))
 
-    def lay_out(self, tag: str, own: Box) -> None:
+    def lay_out(self, tag: str, own: Box, given: dict) -> None:
         box, lines = self.box[-1], own.lines
         if tag in ("td", "th"):
             if box.rows:
@@ -170,6 +179,13 @@ class LayoutBuilder(HTMLParser):
                 box.add(lines)
         elif tag == "table":
             box.add(lines + aligned([r for r in own.rows if any(r)]))
+        elif tag == "option":
+            box.rows.append((given, given.get("label") or " ".join(lines)))
+        elif tag == "select":
+            chosen = [text for option, text in own.rows if "selected" in option][-1:] or [text for option, text in own.rows if "disabled" not in option][:1]
+            if "multiple" in given or (given.get("size") or "1").strip() not in ("0", "1"):  # a list, which shows every option
+                chosen = [text for _, text in own.rows]
+            box.text(f" {' '.join(chosen)} ")
         elif tag == "li":
             above = next((e for e in reversed(self.open) if e[0] in ("ul", "ol", "menu")), None)
             mark = "- "

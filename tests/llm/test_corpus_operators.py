@@ -200,6 +200,16 @@ def test_layout_of_pages_that_leave_out_the_end_of_the_head():
     assert page_layout.visible_text("<head>\n<meta charset=utf-8><style>p {}</style><template><p>no</template>\nText <b>only</b>") == "Text only"
 
 
+def test_layout_shows_formulas_drawn_text_and_form_values():
+    shown = {"<p style='color: red; backface-visibility: hidden'>front": "front", "<p style='color: red; Visibility:hidden'>no": "",
+             "so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math>.": "so x=1.",
+             "<svg><title>no</title><defs><text>no</text></defs>no<text>Jan</text><text>F<tspan>eb</tspan></text></svg> end": "Jan Feb end",
+             "<p>Note<textarea>one\n  two</textarea>": "Note\none\n  two",
+             "In <select><option>red<option selected>blue</select> or <select><option disabled>pick<option>S<option>M</select>": "In blue or S",
+             "<select multiple><option>a</option><option>b</option></select>": "a b"}
+    assert {page: page_layout.visible_text(page) for page in shown} == shown
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(2)
     points = [[float(x) for x in draw.standard_normal(8).astype(np.float32)] for _ in range(400)]
