@@ -21,12 +21,14 @@ from palettespark.llm.shared import unit_hash
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+NO_ADDRESS = '@<>()[],;:"'
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Every kind of personal data here has one of these characters.
 SIGN = re.compile(r"[0-9@]")
+SIGNS, SPACE = re.compile(r"[0-9@]+"), re.compile(r"\s")
 WINDOW, REACH = 64, 16
 
 #: Character classes: digits, lower and upper case, other letters, each of these marks, everything else.
@@ -75,11 +77,18 @@ def classes_of(text: str) -> np.ndarray:
 
 
 def regions(text: str) -> list[tuple[int, int]]:
-    """The parts of a text that can hold personal data, with some context around them."""
+    """The parts of a text that can hold personal data, with some context around them; no part cuts a word."""
     out: list[list[int]] = []
-    for m in re.finditer(r"[0-9@]+", text):
-        start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
-        if out and start <= out[-1][1]:
+    for m in SIGNS.finditer(text):
+        start, end, last = max(0, m.start() - REACH), min(len(text), m.end() + REACH), out[-1][1] if out else 0
+        if out and end <= last:
+            continue
+        while start > last and not (text[start].isspace() or text[start - 1].isspace()):
+            start -= 1
+        if end < len(text) and not text[end - 1].isspace():
+            space = SPACE.search(text, end)
+            end = space.start() if space else len(text)
+        if out and start <= last:
             out[-1][1] = end
         else:
             out.append([start, end])
@@ -137,6 +146,20 @@ def is_plausible(kind: str, value: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span of the address that a tagged part with an @ belongs to; one space may stand on each side of the @."""
+    at = text.find("@", start, end)
+    if at < 0:
+        return start, end
+    start = at - (text[at - 1: at] == " ")
+    while start > 0 and not (text[start - 1].isspace() or text[start - 1] in NO_ADDRESS):
+        start -= 1
+    end = at + 1 + (text[at + 1: at + 2] == " ")
+    while end < len(text) and not (text[end].isspace() or text[end] in NO_ADDRESS):
+        end += 1
+    return start, end
+
+
 def loosened(kind: str, value: str, draw: np.random.Generator) -> str:
     """The same value as people also write it."""
     if kind == "phone":
@@ -204,6 +227,8 @@ def private_spans(text, tagger: CharTagger) -> Column:
                 exact = exact_spans(text)
                 taken = sorted(s[1:] for s in exact)
                 for kind, a, b in tagged:
+                    if kind == "email":
+                        a, b = whole_address(text, a, b)
                     while a < b and text[a] in " \n(":
                         a += 1
                     while b > a and text[b - 1] in " \n,.:;":

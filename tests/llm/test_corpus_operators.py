@@ -187,6 +187,21 @@ def test_exact_spans():
         ("email", "jo@x.org"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (415) 555-0199")]
 
 
+def test_tagger_finds_whole_addresses(spark):
+    # made-up addresses
+    draw = random.Random(4)
+    name = lambda least, most: "".join(draw.choice("abcdefghijklmnoprstuvw") for _ in range(draw.randint(least, most)))
+    texts = [f"{name(3, 9)} {name(2, 6)} {name(3, 12)}.{name(3, 12)}@{name(4, 9)}-{name(4, 9)}.{draw.choice(['com', 'de', 'org'])} {name(2, 7)} {name(3, 9)}" for _ in range(400)]
+    tagger = char_tagger.CharTagger(private_spans.CLASSES, 2 * len(private_spans.KINDS) + 1).fit(*private_spans.training_windows(texts))
+    for address in ("jane @ example-company.com", "maximilian.mustermann @ gmx.de"):
+        text = f"please write to {address}, about the garden"
+        (start, end), = private_spans.regions(text)
+        assert address in text[start:end]
+        found = private_spans.find_private(spark.createDataFrame([(text,)], "text string"), tagger).first()["private"]
+        assert [text[s["start"]: s["end"]] for s in found] == [address]
+    assert private_spans.regions("a1" * 50_000) == [(0, 100_000)]
+
+
 def test_layout():
     page = """<head><title>no</title></head><h1>Head <b>line</b></h1><p>One<br>two<p hidden>no<ul><li>a<li>b<ol start=3><li>i<li>j</ol></ul>
 <table><tr><th>Name<th>N<tr><td>long name<td>1</table><div style="display: none">no<p>no</div>&copy; end"""
