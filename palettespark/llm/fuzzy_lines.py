@@ -1,20 +1,20 @@
 """Fuzzy line deduplication: of lines that are nearly equal, one occurrence stays.
 
-Lines are normalised and fingerprinted by SimHash over their words. Fingerprints
-that differ in at most ``BUDGET`` bits agree wholly on all but ``BUDGET`` blocks
-of bits, so near lines share a bucket named by the bits of those blocks. In each
+Lines are normalised, and the overlapping runs of characters in each (its grams)
+are hashed. ``PROBES`` fixed points each pick the gram whose hash lies nearest,
+and lines for which a point picks the same gram share a bucket. Two lines thus
+meet at each point with about the share of grams that they have in common.
+Longer lines use longer grams, which unrelated lines seldom share. In each
 bucket all lines are compared with one leader first; only lines that this leaves
 in different groups are compared with each other, so a bucket full of variants
-of one line costs one comparison a line and no near pair is missed. Edit
-similarity confirms each link, links connect lines into groups, and the first
-occurrence of each group stays. Everything is a column expression, join or
-aggregation.
+of one line costs one comparison a line. Edit distance alone decides each link,
+links connect lines into groups, and the first occurrence of each group stays.
+Everything is a column expression, join or aggregation.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from palettespark.llm.components import connected_components
 from palettespark.llm.shared import stored
 
-BUDGET = 3
-#: Fingerprints have 63 bits, counted in lanes of 21, three to a number; a line may have two million words.
-LANE = 21
+#: More points find pairs with fewer grams in common, for more work.
+PROBES = 32
+#: Characters in a gram, for lines over one length and up to another.
+GRAMS = ((4, 0, 32), (8, 32, 128), (14, 128, 1 << 31))
+#: Long lines are cut into pieces of so many characters, so that no array of grams grows with the line.
+PIECE = 1 << 14
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
@@ -38,43 +41,44 @@ def lines_of(documents: DataFrame) -> DataFrame:
             .withColumn("line", F.xxhash64("words", F.char_length("words"))))
 
 
-def line_prints(lines: DataFrame) -> DataFrame:
-    """SimHash of every distinct line, with its length and its first occurrence: line, print, length, copies, first."""
-    place = ["row", "doc_id", "line_no", "line", "length"]
-    hashed = (lines.withColumn("length", F.char_length("words")).select(*place, F.explode(F.split("words", " ")).alias("word"))
-              .select(*place, F.xxhash64("word").alias("h")))
-    lanes, full = F.lit(1 | 1 << LANE | 1 << 2 * LANE), F.lit((1 << LANE) - 1)  # sum k counts bits k, k + 21 and k + 42
-    sums = hashed.groupBy(*place).agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(lanes)).alias(f"s{k}") for k in range(LANE)])
-    bits = [F.when(F.shiftrightunsigned(f"s{k}", LANE * j).bitwiseAND(full) * 2 > F.col("n"), F.lit(1 << (k + LANE * j)).cast("long")).otherwise(F.lit(0).cast("long"))
-            for k in range(LANE) for j in range(3)]
-    prints = sums.select("line", "length", F.struct("doc_id", "line_no").alias("at"), reduce(Column.bitwiseOR, bits).alias("print"))
-    return prints.groupBy("line").agg(F.min("print").alias("print"), F.min("length").alias("length"), F.count("*").alias("copies"), F.min("at").alias("first"))
-
-
-def shared_buckets(prints: DataFrame, blocks: int) -> DataFrame:
-    """Lines by bucket, for buckets of two lines or more: part, lines (their number), leader and line (line, print, length)."""
-    masks = [((1 << 63 * (k + 1) // blocks) - 1) & ~((1 << 63 * k // blocks) - 1) for k in range(blocks)]
-    parts = F.array(*[F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(sum(chosen))))
-                      for k, chosen in enumerate(combinations(masks, blocks - BUDGET))])
-    keys = prints.select(F.explode(parts).alias("part"), "line", "print", "length")
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line with its words, length, number of copies and first occurrence."""
+    return (lines.groupBy("line").agg(F.min("words").alias("words"), F.count("*").alias("copies"), F.min(F.struct("doc_id", "line_no")).alias("first"))
+            .withColumn("length", F.char_length("words")))
+
+
+def line_buckets(texts: DataFrame, similarity: float) -> DataFrame:
+    """The buckets of every distinct line: line, length and parts.
+
+    A line little longer than a bound of ``GRAMS`` can be similar to one below
+    it, so lines just below a bound have grams of both sizes.
+    """
+    def grams(size: int, over: int, most: int) -> DataFrame:
+        padded = F.concat(F.lit("  "), "words", F.lit("  "))  # gives the ends of short lines grams of their own
+        pieces = F.transform(F.sequence(F.lit(0), F.floor(F.col("length") / PIECE).cast("int")), lambda k: F.substring(padded, k * PIECE + 1, F.lit(PIECE + size - 1)))
+        own = texts.where((F.col("length") > over * similarity) & (F.col("length") <= most)).select("line", "length", F.explode(pieces).alias("piece"))
+        return own.select("line", "length", F.lit(size).alias("size"), F.explode(F.regexp_extract_all("piece", F.lit(f"(?=(.{{{size}}}))"), F.lit(1))).alias("gram"))
+
+    hashed = reduce(DataFrame.union, [grams(*g) for g in GRAMS]).select("line", "length", "size", F.xxhash64("gram").alias("h"))
+    picked = hashed.groupBy("line", "length", "size").agg(*[F.min(F.col("h").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"p{k}") for k in range(PROBES)])
+    return picked.select("line", "length", F.array(*[F.xxhash64(F.lit(k), "size", f"p{k}") for k in range(PROBES)]).alias("parts"))
+
+
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """Lines by bucket, for buckets of two lines or more: part, lines (their number), leader and line (line, length)."""
+    keys = buckets.select(F.explode("parts").alias("part"), F.struct("line", "length").alias("line"))
     shared = stored(keys.groupBy("part").agg(F.count("*").alias("lines"), F.min("line").alias("leader")).where("lines > 1"), "buckets")
-    members = keys.join(shared, "part").select("part", "lines", "leader", F.struct("line", "print", "length").alias("line"))
-    leaders = prints.select(F.col("line").alias("leader"), F.struct("line", "print", "length").alias("led_by"))
-    return members.join(leaders, "leader").select("part", "lines", F.col("led_by").alias("leader"), "line")
+    return keys.join(shared, "part").select("part", "lines", "leader", "line")
 
 
 def near(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines' fingerprints are near and their lengths allow the similarity."""
-    shorter, longer = F.least(f"{a}.length", f"{b}.length"), F.greatest(f"{a}.length", f"{b}.length")
-    return (F.bit_count(F.col(f"{a}.print").bitwiseXOR(F.col(f"{b}.print"))) <= BUDGET) & (shorter >= longer * similarity)
+    """Whether two lines' lengths allow the similarity."""
+    return F.least(f"{a}.length", f"{b}.length") >= F.greatest(f"{a}.length", f"{b}.length") * similarity - 1e-9
 
 
-def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of lines whose words are similar enough by edit distance."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "wanted")
-    texts = stored(lines.select("line", "words").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("words").alias("words")), "texts")
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few pairs of long lines are much work
     both = (pairs.repartition(tasks, "a", "b").join(texts.select(F.col("line").alias("a"), F.col("words").alias("wa")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("words").alias("wb")), "b"))
@@ -82,11 +86,11 @@ def confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     return both.withColumn("allowed", allowed).where("levenshtein(wa, wb, allowed) >= 0").select("a", "b")
 
 
-def similar_lines(prints: DataFrame, lines: DataFrame, similarity: float, blocks: int) -> DataFrame:
-    """Links (a, b) that connect the same lines as all pairs of near and similar lines would."""
-    buckets = stored(shared_buckets(prints, blocks), "members")
+def similar_lines(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the same lines as all pairs of similar lines that share a bucket would."""
+    buckets = stored(shared_buckets(stored(line_buckets(texts, similarity), "parts")), "members")
     others = buckets.where("line.line != leader.line")
-    led = stored(confirmed(others.where(near("leader", "line", similarity)).select(F.col("leader.line").alias("a"), F.col("line.line").alias("b")), lines, similarity), "led")
+    led = stored(confirmed(others.where(near("leader", "line", similarity)).select(F.col("leader.line").alias("a"), F.col("line.line").alias("b")), texts, similarity), "led")
     groups = stored(connected_components(led), "groups")
     grouped = (others.where("lines > 2")
                .join(groups.select(F.col("node").alias("n1"), F.col("root").alias("r1")), F.col("line.line") == F.col("n1"), "left")
@@ -95,22 +99,22 @@ def similar_lines(prints: DataFrame, lines: DataFrame, similarity: float, blocks
     left, right = grouped.where("group != leading").alias("l"), grouped.alias("r")
     once = (F.col("r.group") == F.col("r.leading")) | (F.col("l.line.line") < F.col("r.line.line"))
     apart = left.join(right, (F.col("l.part") == F.col("r.part")) & (F.col("l.group") != F.col("r.group")) & once & near("l.line", "r.line", similarity))
-    return groups.toDF("a", "b").union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), lines, similarity))
+    return groups.toDF("a", "b").union(confirmed(apart.select(F.col("l.line.line").alias("a"), F.col("r.line.line").alias("b")), texts, similarity))
 
 
-def repeated_lines(documents: DataFrame, similarity: float = 0.8, blocks: int = 5) -> DataFrame:
+def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Lines to drop, as (doc_id, line_no): all but the first occurrence of each group of similar lines.
 
     Two lines are similar if at most 1 - ``similarity`` of the longer one's
     characters must change to make the other. The first occurrence has the
     smallest doc_id, then line number. Lines without words never repeat.
-    ``blocks`` changes the work, not the result: more blocks give each line more
-    buckets, with fewer lines in each, which suits billions of lines.
+    Similar lines are found by the grams they share, so a pair can be missed if its
+    changes are spread so evenly that few grams survive; see ``PROBES``.
     """
     lines = stored(lines_of(documents), "lines")
-    prints = stored(line_prints(lines), "prints")
-    groups = connected_components(similar_lines(prints, lines, similarity, blocks))
-    rooted = prints.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+    texts = stored(distinct_lines(lines), "texts")
+    groups = connected_components(similar_lines(texts, similarity))
+    rooted = texts.drop("words").join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = stored(rooted.join(kept.drop("copies"), "root").select("line", "kept"), "repeated")
     return lines.select("doc_id", "line_no", "line").join(repeated, "line").where("struct(doc_id, line_no) != kept").select("doc_id", "line_no")

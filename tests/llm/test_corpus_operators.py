@@ -126,28 +126,24 @@ def test_repeated_lines_are_those_that_all_pairs_would_link(spark):
         line = list(draw.choice(seeds[1:]))
         line[draw.randrange(60)] = word()
         texts.append(" ".join(line))
+    for words in (2, 3, 5, 10, 20, 50):
+        for _ in range(12):
+            line = [word() for _ in range(words)]
+            one_word, typing = list(line), list(" ".join(line))
+            one_word[draw.randrange(words)] = word()
+            for at in draw.sample(range(len(typing)), len(typing) // 10):
+                typing[at] = draw.choice("abcdefgh")
+            texts += [" ".join(line), " ".join(one_word), "".join(typing)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    prints = {r["first"]["doc_id"]: r["print"] for r in fuzzy_lines.line_prints(fuzzy_lines.lines_of(docs)).collect()}
-
-    def edits(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
-
-    root = {k: k for k in prints}
-    for a in sorted(prints):
-        for b in sorted(prints):
-            if a < b and root[a] != root[b] and bin((prints[a] ^ prints[b]) & (1 << 64) - 1).count("1") <= 3:
-                if edits(texts[a], texts[b]) <= 0.2 * max(len(texts[a]), len(texts[b])):
-                    low, high = sorted((root[a], root[b]))
-                    root = {k: low if r == high else r for k, r in root.items()}
-    want = {k for k in range(len(texts)) if root.get(k, -1) != k}
-    assert 20 < len(want) < len(texts) - 4
-    for blocks in (5, 6):
-        assert {r["doc_id"] for r in fuzzy_lines.repeated_lines(docs, blocks=blocks).collect()} == want
+
+    pairs = docs.toDF("a", "x").join(docs.toDF("b", "y"), F.expr("a < b AND levenshtein(x, y) <= 0.2 * greatest(length(x), length(y))"))
+    root = {k: k for k in range(len(texts))}
+    for a, b in pairs.select("a", "b").collect():
+        low, high = sorted((root[a], root[b]))
+        root = {k: low if r == high else r for k, r in root.items()}
+    want = {k for k, r in root.items() if r != k}
+    assert 200 < len(want) < len(texts) - 40
+    assert {r["doc_id"] for r in fuzzy_lines.repeated_lines(docs).collect()} == want
 
 
 def test_mix_meets_targets(spark, documents):
