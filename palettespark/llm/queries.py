@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palettespark.llm import (fm_index, fuzzy_lines, graph_search, page_layout, pivotal_mixing, private_spans, rule_ensemble,
-                              simhash_trie, url_cascade, vector_packing)
+from palettespark.llm import (credential_links, fill_in_middle, fm_index, fuzzy_lines, graph_search, page_layout, pivotal_mixing,
+                              private_spans, rule_ensemble, simhash_trie, url_cascade, vector_packing, whitening)
 from palettespark.llm.shared import read
 
 GOOD = 0.7
@@ -92,3 +92,24 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that another document, or an earlier line of its own, has nearly alike."""
     return fuzzy_lines.drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on its 16 main components, each scaled to variance 1."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors, most=16, scale=64, offset=1_000_000).withColumnRenamed("id", "vec_id")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locate passwords, access keys and tokens in every document, weak ones only next to the parts that belong to them."""
+    found = credential_links.find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("secrets", lambda s: s["kind"].isin(*credential_links.CERTAIN))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in credential_links.CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(written(certain).cast("binary"), 256).alias("base_sha256"), written("secrets").alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document so that a model learns to fill in its middle, with digests of the output and of the restored text."""
+    return fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
