@@ -134,12 +134,17 @@ def encode_coordinates(coords: Column) -> Column:
 def encode_image_payload(num_points: Column, filename: Column, height: Column, width: Column,
                          coords: Column) -> Column:
     """Image payload text with fields in stored order, no spaces, nulls written out."""
+    return image_payload_text(num_points, filename, height, width, encode_coordinates(coords))
+
+
+def image_payload_text(num_points: Column, filename: Column, height: Column, width: Column, coords_text: Column) -> Column:
+    """Like :func:`encode_image_payload`, from a coordinate list that is encoded already."""
     return F.concat(
         F.lit('{"numPoints":'), _json_int(num_points),
         F.lit(',"filename":'), _json_str(filename),
         F.lit(',"height":'), _json_int(height),
         F.lit(',"width":'), _json_int(width),
-        F.lit(',"coordinates":'), F.coalesce(encode_coordinates(coords), F.lit("null")),
+        F.lit(',"coordinates":'), F.coalesce(coords_text, F.lit("null")),
         F.lit("}"))
 
 

@@ -9,15 +9,17 @@ lies in ``store_dir``, or in the session's default store.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palettespark.functions.payloads import (
-    decode_image_header, encode_image_payload, encode_run_message, encode_run_payload)
-from palettespark.operators import pixels, quantize, store
+    decode_image_header, encode_coordinates, encode_image_payload, encode_run_message, encode_run_payload, image_payload_text)
+from palettespark.operators import pixels, quantize, runlog, store
 from palettespark.plans.common import latest, table
 from palettespark.session import scratch_path
-from palettespark.sources.stage_store import append_new, batch_id_for, store_root, table_in, write_stage
+from palettespark.sources.stage_store import append, append_new, batch_id_for, not_stored, store_root, table_in, write_stage
 
 FALLBACK_PIXELS = pixels.FALLBACK_SIZE * pixels.FALLBACK_SIZE
 
@@ -38,22 +40,33 @@ def _settled(df: DataFrame, name: str) -> DataFrame:
 # ---- stored outputs ---------------------------------------------------------------
 
 def _store_payloads(root: str, stage: str, points: DataFrame, runs: DataFrame, now_ms: int) -> None:
-    """The points of each run's image as its payload; ``runs`` names the image in ``image``."""
-    rows = pixels.pack_points(points).withColumnRenamed("coordinate_uuid", "image").join(
-        runs.select("image", "coordinate_uuid", "schedule_uuid", "filename"), "image")
-    json = encode_image_payload(F.col("num_points"), F.coalesce("filename", F.lit("")), F.col("height"), F.col("width"),
-                                F.col("coordinates"))
-    append_new(rows.select("coordinate_uuid", "schedule_uuid", F.lit(stage).alias("stage"), json.alias("json_data"),
-                           F.lit(now_ms).cast("long").alias("created_ms")),
-               table_in(root, "coordinates"), ["coordinate_uuid", "stage"])
+    """The points of each run's image as its payload; ``runs`` names the image in ``image``.
+
+    Runs that have a payload already are left out first. An image's points become
+    text once, however many runs share it. An image without points has an empty list.
+    """
+    path = table_in(root, "coordinates")
+    keys = ["coordinate_uuid", "stage"]
+    new = not_stored(runs.select("image", "coordinate_uuid", "schedule_uuid", "filename", F.lit(stage).alias("stage")), path, keys)
+    packed = pixels.pack_points(points).select(F.col("coordinate_uuid").alias("image"), "num_points", "height", "width",
+                                               encode_coordinates(F.col("coordinates")).alias("list"))
+    none = F.lit(0)
+    json = image_payload_text(F.coalesce("num_points", none), F.coalesce("filename", F.lit("")), F.coalesce("height", none),
+                              F.coalesce("width", none), F.coalesce("list", F.lit("[]")))
+    append(new.join(packed, "image", "left").select("coordinate_uuid", "schedule_uuid", "stage", json.alias("json_data"),
+                                                    F.lit(now_ms).cast("long").alias("created_ms")), path)
+
 
+def _message(run: DataFrame, queue: F.Column, tries: F.Column, now_ms: int) -> DataFrame:
+    rows = run.select(queue.alias("queue"), encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"), tries)
+                      .alias("body"), F.lit(now_ms).cast("long").alias("delivered_ms"))
+    return rows.select(F.xxhash64("queue", "body").alias("delivery_id"), "queue", "body", "delivered_ms")
 
-def _store_messages(root: str, runs: DataFrame, queue: F.Column, tries: F.Column, now_ms: int,
-                    name: str = "messages") -> None:
-    rows = runs.select(queue.alias("queue"), encode_run_message(F.col("schedule_uuid"), F.col("coordinate_uuid"), tries)
-                       .alias("body"), F.lit(now_ms).cast("long").alias("delivered_ms"))
-    append_new(rows.select(F.xxhash64("queue", "body").alias("delivery_id"), "queue", "body", "delivered_ms"),
-               table_in(root, name), ["delivery_id"], "delivered_ms")
+
+def _store_messages(root: str, runs: DataFrame, queues: list[str], now_ms: int) -> None:
+    """First messages of the runs to each of ``queues``."""
+    rows = reduce(DataFrame.union, [_message(runs, F.lit(queue), F.lit(0), now_ms) for queue in queues])
+    append_new(rows, table_in(root, "messages"), ["queue", "body"], "delivered_ms")
 
 
 def _store_log(root: str, runs: DataFrame) -> None:
@@ -74,8 +87,8 @@ def _store_events(root: str, events: DataFrame) -> None:
 def store_retries(root: str, missing: DataFrame, now_ms: int, max_tries: int = store.DEFAULT_MAX_TRIES) -> None:
     """Requeue messages without a payload with one more try; past the limit they become dead letters."""
     retry = F.col("num_tries") < F.lit(max_tries)
-    _store_messages(root, missing.where(retry), F.col("queue"), F.col("num_tries") + 1, now_ms)
-    _store_messages(root, missing.where(~retry), F.col("queue"), F.col("num_tries"), now_ms, "dead_letters")
+    for name, rows, tries in (("messages", missing.where(retry), F.col("num_tries") + 1), ("dead_letters", missing.where(~retry), F.col("num_tries"))):
+        append_new(_message(rows, F.col("queue"), tries, now_ms), table_in(root, name), ["queue", "body"], "delivered_ms")
 
 
 def _handled(root: str, run_messages: DataFrame, envelopes: DataFrame, queue: str, now_ms: int) -> None:
@@ -107,7 +120,7 @@ def store_submitted(runs: DataFrame, root: str, now_ms: int) -> None:
                            .alias("json_data"), F.col("ts_ms").alias("created_ms")),
                table_in(root, "coordinates"), ["coordinate_uuid", "stage"])
     _store_log(root, runs)
-    _store_messages(root, runs, F.lit("collector"), F.col("num_tries"), now_ms)
+    _store_messages(root, runs, ["collector"], now_ms)
 
 
 def submit_runs_job(spark: SparkSession, tables_dir: str, now_ms: int | None = None,
@@ -157,7 +170,7 @@ def store_collected(points: DataFrame, root: str, now_ms: int) -> None:
     """Collector payloads and analyzer messages of the collected runs."""
     runs = points.where("idx = 0").select(F.col("coordinate_uuid").alias("image"), "coordinate_uuid", "schedule_uuid", "filename")
     _store_payloads(root, "collector", points, runs, now_ms)
-    _store_messages(root, runs, F.lit("analyzer"), F.lit(0), now_ms)
+    _store_messages(root, runs, ["analyzer"], now_ms)
 
 
 def collect_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -177,23 +190,33 @@ def analyze_images(pixel_points: DataFrame, **kw) -> DataFrame:
     return q.select("coordinate_uuid", "idx", "width", "height", "cluster_id", "x", "y", "z")
 
 
-def store_analyzed(points: DataFrame, envelopes: DataFrame, root: str, now_ms: int) -> None:
-    """Analyzer payloads under the ids and file names of the collected ones, and webserver messages."""
-    collected = store.first_payload(envelopes).where(F.col("stage") == F.lit("collector"))
-    known = collected.select("coordinate_uuid", "schedule_uuid",
-                             decode_image_header(F.col("json_data"))["filename"].alias("filename"))
+def runs_of_images(envelopes: DataFrame, run_messages: DataFrame, schedule_log: DataFrame) -> DataFrame:
+    """The runs that each image belongs to and its file name: coordinate_uuid, schedule_uuid, filename.
+
+    A run can be known from its messages, its log rows or its collector payload; each source may lack it.
+    """
+    from_queue = store.all_attempts(run_messages).select("coordinate_uuid", "schedule_uuid", F.lit(None).cast("string").alias("filename"))
+    from_log = runlog.log_rows(schedule_log).select("coordinate_uuid", "schedule_uuid", "filename")
+    collected = store.read_stage(envelopes).where("stage = 'collector' AND schedule_uuid != ''").select(
+        "coordinate_uuid", "schedule_uuid", decode_image_header(F.col("json_data"))["filename"].alias("filename"))
+    known = from_queue.union(from_log).union(collected)
+    return known.groupBy("coordinate_uuid", "schedule_uuid").agg(F.min("filename").alias("filename"))
+
+
+def store_analyzed(points: DataFrame, known_runs: DataFrame, root: str, now_ms: int) -> None:
+    """Analyzer payloads under the ids and file names of the images' runs, and a webserver message per run."""
     images = points.select("coordinate_uuid").distinct()
-    runs = images.join(known, "coordinate_uuid", "left").select(
-        F.col("coordinate_uuid").alias("image"), "coordinate_uuid", F.coalesce("schedule_uuid", F.lit("")).alias("schedule_uuid"),
-        "filename")
-    _store_payloads(root, "analyzer", points, runs, now_ms)
-    _store_messages(root, runs.where("schedule_uuid != ''"), F.lit("webserver"), F.lit(0), now_ms)
+    runs = images.join(known_runs, "coordinate_uuid", "left").select(F.col("coordinate_uuid").alias("image"), "*")
+    first = store.first_per_key(runs, ["image", "coordinate_uuid"], ["schedule_uuid"], ["filename"])
+    _store_payloads(root, "analyzer", points, first.withColumn("schedule_uuid", F.coalesce("schedule_uuid", F.lit(""))), now_ms)
+    _store_messages(root, runs.where("schedule_uuid IS NOT NULL"), ["webserver"], now_ms)
 
 
 def analyze_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     env = table(spark, tables_dir, "payload_envelopes")
     out = _settled(analyze_images(table(spark, tables_dir, "pixel_points")), "analyzed")
-    store_analyzed(out, env, store_dir or store_root(spark), latest(env, "created_ms") or 0)
+    known = runs_of_images(env, table(spark, tables_dir, "run_messages"), table(spark, tables_dir, "schedule_log"))
+    store_analyzed(out, known, store_dir or store_root(spark), latest(env, "created_ms") or 0)
     return out
 
 
@@ -283,13 +306,11 @@ def run_all_stages_job(spark: SparkSession, tables_dir: str, now_ms: int | None
 def store_run_batch(runs: DataFrame, result: DataFrame, points: DataFrame, quantized: DataFrame, root: str,
                     now_ms: int) -> None:
     """Store what every stage of a batch of runs produced."""
-    store_submitted(runs, root, now_ms)
-    done = result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id")
-    _store_payloads(root, "collector", points, done, now_ms)
-    _store_messages(root, done, F.lit("analyzer"), F.lit(0), now_ms)
-    _store_payloads(root, "analyzer", quantized, done, now_ms)
-    _store_messages(root, done, F.lit("webserver"), F.lit(0), now_ms)
-    _store_log(root, done)
+    done = _settled(result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id"), "done")
+    for stage, found in (("webserver", points.limit(0)), ("collector", points), ("analyzer", quantized)):
+        _store_payloads(root, stage, found, done, now_ms)
+    _store_log(root, runs.select(*runlog.LOG_COLUMNS).unionByName(done.select(*runlog.LOG_COLUMNS)))
+    _store_messages(root, done, ["collector", "analyzer", "webserver"], now_ms)
     stages = F.array(*[F.struct(F.lit(stage).alias("source"), F.lit(message).alias("message"))
                        for stage in store.NEEDED_STAGE for message in ("started", "finished")])
     _store_events(root, done.select(F.col("schedule_uuid").alias("cause"), F.col("schedule_uuid").alias("schedule_id"),

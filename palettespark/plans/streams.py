@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from palettespark.operators.store import DEFAULT_MAX_TRIES
 from palettespark.plans.common import table
 from palettespark.plans.stages import run_all_stages, store_run_batch, submit_runs
 from palettespark.session import scratch_path
 from palettespark.sources.stage_store import table_in
 from palettespark.sources.tables import read_table_stream
-from palettespark.streaming import flows, sinks
+from palettespark.streaming import dead_letters, flows, silence, sinks
 
 
 def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
@@ -110,6 +111,27 @@ def stream_retry_state_job(spark: SparkSession, tables_dir: str, work_dir: str |
     return flows.retry_state_table(spark, out, max_tries_limit)
 
 
+def stream_dead_letters_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            max_tries: int = DEFAULT_MAX_TRIES, files_per_trigger: int | None = None) -> DataFrame:
+    """Runs that reach the retry limit without finishing, each reported once and withdrawn if it finishes after all."""
+    ckpt, out = _folders(spark, "stream_dead_letters", work_dir)
+    dead_letters.init(spark, out)
+    endings = dead_letters.run_endings(_stream(spark, tables_dir, "run_messages", files_per_trigger),
+                                       _stream(spark, tables_dir, "schedule_log", files_per_trigger), max_tries)
+    sinks.run_until_caught_up(endings, dead_letters.writer(out), ckpt)
+    return dead_letters.dead_letters(spark, out)
+
+
+def stream_silence_alerts_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              ttl_s: int = flows.DEFAULT_TTL_S, files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for expected workers that stop reporting, raised while they are silent and closed when they return."""
+    ckpt, out = _folders(spark, "stream_silence_alerts", work_dir)
+    silence.init(spark, out)
+    workers = table(spark, tables_dir, "worker_roster")
+    sinks.run_until_caught_up(_stream(spark, tables_dir, "worker_heartbeats", files_per_trigger), silence.writer(out, workers, ttl_s), ckpt)
+    return silence.silence_alerts(spark, out, workers, ttl_s)
+
+
 # ---- the run flow as a stream ------------------------------------------------------
 
 RUN_RESULTS = T.StructType([

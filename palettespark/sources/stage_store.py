@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,19 +47,44 @@ def write_stage(df: DataFrame, table_path: str, batch_id: str, time_col: str = "
     return read_stage_batch(df.sparkSession, table_path, batch_id, df.columns, out.schema)
 
 
+def is_stored(spark: SparkSession, table_path: str) -> bool:
+    try:
+        spark.read.schema("day date").parquet(table_path)
+        return True
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return False
+
+
+def not_stored(df: DataFrame, table_path: str, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys`` that the table at ``table_path`` does not hold yet.
+
+    Of the table only the key columns are read. Filter rows this way before their payloads are made.
+    """
+    rows = df.dropDuplicates(keys)
+    if not is_stored(df.sparkSession, table_path):
+        return rows
+    stored = df.sparkSession.read.schema(df.select(*keys).schema).parquet(table_path)
+    return rows.join(stored, keys, "left_anti").select(*df.columns)
+
+
+def append(df: DataFrame, table_path: str, time_col: str = "created_ms") -> None:
+    """Append ``df`` to the table at ``table_path``, by the UTC date of each row's time."""
+    rows = df.withColumn("day", F.to_date(F.timestamp_millis(F.col(time_col))))
+    if not is_stored(df.sparkSession, table_path):
+        # An append without rows creates the table, so that it can be read before the first rows land.
+        df.sparkSession.createDataFrame([], rows.schema).write.mode("append").partitionBy("day").parquet(table_path)
+    rows.write.mode("append").partitionBy("day").parquet(table_path)
+
+
 def append_new(df: DataFrame, table_path: str, keys: list[str], time_col: str = "created_ms") -> None:
     """Append the rows whose keys the table at ``table_path`` does not hold yet.
 
     Running a stage again, also on grown input or after a failure between two
     tables, adds only what is missing. One job at a time may write a table.
     """
-    spark = df.sparkSession
-    rows = df.withColumn("day", F.to_date(F.timestamp_millis(F.col(time_col))))
-    # An append without rows creates the table, so that it can be read before the first rows land.
-    spark.createDataFrame([], rows.schema).write.mode("append").partitionBy("day").parquet(table_path)
-    stored = spark.read.schema(rows.schema).parquet(table_path).select(*keys)
-    (rows.dropDuplicates(keys).join(stored, keys, "left_anti").select(*rows.columns)
-     .write.mode("append").partitionBy("day").parquet(table_path))
+    append(not_stored(df, table_path, keys), table_path, time_col)
 
 
 def read_stage_batch(spark: SparkSession, table_path: str, batch_id: str | None,

@@ -48,6 +48,16 @@ def test_stages_hand_over_through_the_store(spark, tmp_path):
     assert sizes(spark, root) == {n: k * 3 // 2 for n, k in before.items()}
 
 
+def test_each_quantized_run_gets_a_webserver_message(spark, sf0001, tmp_path):
+    """The stored points' collector payloads are missing, so runs and file names come from the queues and the run log."""
+    images = {r["coordinate_uuid"] for r in stages.analyze_images_job(spark, sf0001, store_dir=str(tmp_path)).select("coordinate_uuid").distinct().collect()}
+    sent = store.messages(spark.read.parquet(f"{tmp_path}/messages"))
+    assert sorted(r["coordinate_uuid"] for r in sent.where("queue = 'webserver'").collect()) == sorted(images)
+    stored = store.ingest_payload_envelopes(spark.read.parquet(f"{tmp_path}/coordinates"))[0].collect()
+    named = {r["coordinate_uuid"]: r["filename"] for r in records.ingest_schedule_log_job(spark, sf0001).where("filename IS NOT NULL").collect()}
+    assert len(stored) == len(images) and all(r["num_points"] == r["n_coords"] and r["filename"] == named.get(r["coordinate_uuid"], "") for r in stored)
+
+
 def test_batch_run_stores_every_stage_once(spark, sf0001, tmp_path):
     root = str(tmp_path / "store")
     n = stages.run_all_stages_job(spark, sf0001, store_dir=root).count()
