@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palettespark.operators.quantize import CHANNELS, image_palettes
 from palettespark.operators.runlog import log_rows
 from palettespark.operators.timeline import previous
-from palettespark.session import checkpoint_dir
+from palettespark.session import settled
 
 
 def first_finishes(schedule_log: DataFrame) -> DataFrame:
@@ -50,8 +50,7 @@ def image_palette_drift(pixel_points: DataFrame, schedule_log: DataFrame, **kw)
     compared = ordered.where("previous IS NOT NULL").select("filename", F.col("coordinate_uuid").alias("run"), F.inline(F.array(
         F.struct(F.col("coordinate_uuid").alias("image"), F.lit("new").alias("side")),
         F.struct(F.col("previous").alias("image"), F.lit("old").alias("side")))))
-    checkpoint_dir(compared.sparkSession)
-    compared = compared.checkpoint()  # the fit below reads it at every step
+    compared = settled(compared, "compared")  # the fit below reads it at every step
     points = pixel_points.join(compared.select(F.col("image").alias("coordinate_uuid")), "coordinate_uuid", "left_semi")
     colour = F.struct(*[F.col(c).cast("double").alias(c) for c in CHANNELS], "share")
     palettes = image_palettes(points, **kw).groupBy(F.col("coordinate_uuid").alias("image")).agg(F.array_sort(F.collect_list(colour)).alias("palette"))

@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palettespark import schemas
 from palettespark.functions.payloads import (
     decode_image_header, encode_coordinates, encode_image_payload, encode_run_message, encode_run_payload, image_payload_text)
 from palettespark.operators import pixels, quantize, runlog, store
 from palettespark.plans.common import latest, table
-from palettespark.session import scratch_path
-from palettespark.sources.stage_store import append, append_new, batch_id_for, not_stored, store_root, table_in, write_stage
+from palettespark.session import settled
+from palettespark.sources.stage_store import append, append_new, batch_id_for, is_stored, not_stored, store_root, table_in, write_stage
 
 FALLBACK_PIXELS = pixels.FALLBACK_SIZE * pixels.FALLBACK_SIZE
 
@@ -30,13 +31,6 @@ def _uuid_from(seed: str, key: F.Column) -> F.Column:
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12))
 
 
-def _settled(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, so that storing it and returning it do not compute it twice."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---- stored outputs ---------------------------------------------------------------
 
 def _store_payloads(root: str, stage: str, points: DataFrame, runs: DataFrame, now_ms: int) -> None:
@@ -149,7 +143,11 @@ def collect_images(run_messages: DataFrame, envelopes: DataFrame, image_files: D
     msgs = _first_message_per_run(store.messages(run_messages).where(F.col("queue") == F.lit("collector")))
     req = (store.first_payload(envelopes).where(F.col("stage") == F.lit("webserver"))
            .select("coordinate_uuid", decode_image_header(F.col("json_data"))["filename"].alias("filename")))
-    runs = msgs.join(req, "coordinate_uuid").select("coordinate_uuid", "schedule_uuid", "filename")
+    return load_images(msgs.join(req, "coordinate_uuid").select("coordinate_uuid", "schedule_uuid", "filename"), image_files)
+
+
+def load_images(runs: DataFrame, image_files: DataFrame) -> DataFrame:
+    """The normalized points of the file that each run (coordinate_uuid, schedule_uuid, filename) asks for."""
     files = image_files.select(F.col("origin").alias("filename"), "width", "height", "n_channels", "data")
     matched = runs.join(files, "filename", "left").withColumn(
         "ok", F.coalesce(pixels.readable(F.col("width"), F.col("height"), F.col("n_channels"), F.col("data")),
@@ -176,7 +174,7 @@ def store_collected(points: DataFrame, root: str, now_ms: int) -> None:
 def collect_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     msgs, env = table(spark, tables_dir, "run_messages"), table(spark, tables_dir, "payload_envelopes")
     root, now_ms = store_dir or store_root(spark), latest(msgs, "delivered_ms") or 0
-    out = _settled(collect_images(msgs, env, table(spark, tables_dir, "image_files")), "collected")
+    out = settled(collect_images(msgs, env, table(spark, tables_dir, "image_files")), "collected")
     store_collected(out, root, now_ms)
     _handled(root, msgs, env, "collector", now_ms)
     return out.select("coordinate_uuid", "idx", "schedule_uuid", "width", "height", "x", "y", "z", "is_fallback")
@@ -214,7 +212,7 @@ def store_analyzed(points: DataFrame, known_runs: DataFrame, root: str, now_ms:
 
 def analyze_images_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     env = table(spark, tables_dir, "payload_envelopes")
-    out = _settled(analyze_images(table(spark, tables_dir, "pixel_points")), "analyzed")
+    out = settled(analyze_images(table(spark, tables_dir, "pixel_points")), "analyzed")
     known = runs_of_images(env, table(spark, tables_dir, "run_messages"), table(spark, tables_dir, "schedule_log"))
     store_analyzed(out, known, store_dir or store_root(spark), latest(env, "created_ms") or 0)
     return out
@@ -275,8 +273,8 @@ def run_all_stages(requests: DataFrame, image_files: DataFrame, now_ms: int, **k
     black = (requests.sparkSession.range(FALLBACK_PIXELS).select(
         fallback_key.alias("filename"), F.col("id").alias("idx"), *[F.lit(pixels.FALLBACK_SIZE).alias(c) for c in sizes],
         *[F.lit(0).cast("decimal(9,3)").alias(c) for c in ("x", "y", "z")]))
-    points = _settled(px.unionByName(black).withColumnRenamed("filename", "coordinate_uuid"), "decoded")
-    q = _settled(quantize.quantize_images(points, carry=sizes, **kw), "quantized")
+    points = settled(px.unionByName(black).withColumnRenamed("filename", "coordinate_uuid"), "decoded")
+    q = settled(quantize.quantize_images(points, carry=sizes, **kw), "quantized")
     per_file = q.groupBy("coordinate_uuid").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("x", "y", "z").alias("n_colors"))
@@ -306,7 +304,7 @@ def run_all_stages_job(spark: SparkSession, tables_dir: str, now_ms: int | None
 def store_run_batch(runs: DataFrame, result: DataFrame, points: DataFrame, quantized: DataFrame, root: str,
                     now_ms: int) -> None:
     """Store what every stage of a batch of runs produced."""
-    done = _settled(result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id"), "done")
+    done = settled(result.join(runs.select("request_id", "schedule_uuid", "coordinate_uuid"), "request_id"), "done")
     for stage, found in (("webserver", points.limit(0)), ("collector", points), ("analyzer", quantized)):
         _store_payloads(root, stage, found, done, now_ms)
     _store_log(root, runs.select(*runlog.LOG_COLUMNS).unionByName(done.select(*runlog.LOG_COLUMNS)))
@@ -317,6 +315,22 @@ def store_run_batch(runs: DataFrame, result: DataFrame, points: DataFrame, quant
                                     "ts_ms", F.inline(stages)))
 
 
+def store_resumed(runs: DataFrame, points: DataFrame, quantized: DataFrame, root: str, now_ms: int) -> None:
+    """Store what runs that went on from ``resumed_from`` made up for: payloads of later stages and a finished log row.
+
+    A run that already has a finished row in the store gets no other.
+    """
+    made = runs.where("resumed_from != 'analyzer'").withColumn("image", F.col("coordinate_uuid"))
+    _store_payloads(root, "collector", points, made.where("resumed_from = 'webserver'"), now_ms)
+    _store_payloads(root, "analyzer", quantized, made, now_ms)
+    log = table_in(root, "run_log")
+    done = runs
+    if is_stored(runs.sparkSession, log):
+        finished = runlog.log_rows(runs.sparkSession.read.schema(schemas.SCHEDULE_LOG).parquet(log)).where("status = 'finished'")
+        done = runs.join(finished, "schedule_uuid", "left_anti")
+    _store_log(root, done.withColumn("ts_ms", F.lit(now_ms).cast("long")))
+
+
 # ---- stage tables -----------------------------------------------------------------
 
 def write_stage_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
