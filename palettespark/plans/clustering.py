@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palettespark.operators import fitting, pictures, quantize
+from palettespark.operators import fitting, lookalikes, pictures, quantize, regions, spread
 from palettespark.plans.common import table
 from palettespark.plans.stages import analyze_images
 from palettespark.session import scratch_path
@@ -93,6 +93,18 @@ def cluster_embeddings_job(spark: SparkSession, tables_dir: str, k: int = 8, ste
     return fitting.cluster_embeddings(table(spark, tables_dir, "embeddings"), k, steps, seed, **kw)
 
 
+def spread_seeds_job(spark: SparkSession, tables_dir: str, k: int = 16, seed: int = 7) -> DataFrame:
+    return spread.spread_seeds(_points(spark, tables_dir), k, seed)
+
+
+def colour_regions_job(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+    return regions.colour_regions(_points(spark, tables_dir), **kw)
+
+
+def near_identical_images_job(spark: SparkSession, tables_dir: str, max_diff: float = 0.05) -> DataFrame:
+    return lookalikes.near_identical_images(_points(spark, tables_dir), max_diff)
+
+
 def write_images_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      band_pixels: int = pictures.DEFAULT_BAND_PIXELS) -> DataFrame:
     """Quantize every stored image as the analyzer does and write one PNG per image.
