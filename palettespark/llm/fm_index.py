@@ -14,9 +14,12 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palettespark.llm.shared import stored
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: For UTF-8 bytes: A-Z to lower case; every ASCII character that is no letter or digit to a space.
 TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -97,19 +100,20 @@ class Phrases:
     """The distinct phrases of a benchmark: every run of ``window`` words of an item, or a shorter item whole."""
 
     def __init__(self, items: list[tuple], window: int = 10):
-        self.vocabulary, owners = {END: -1}, {}
-        for item, text in items:
-            ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text))
-            for k in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(ids[k: k + window], {})[str(item)] = True
-        self.lengths = np.array([len(p) for p in owners], np.int64)
-        self.symbols = np.zeros((len(owners), window), np.int64)
-        for row, phrase in zip(self.symbols, owners):
-            row[window - len(phrase):] = phrase
-        self.items = sorted({i for o in owners.values() for i in o})
-        number = {item: k for k, item in enumerate(self.items)}
-        self.owner = np.array([number[i] for o in owners.values() for i in o], np.int64)
-        self.owner_start = np.concatenate([[0], np.cumsum([len(o) for o in owners.values()], dtype=np.int64)])
+        self.vocabulary = {END: -1}
+        names = ["" if item is None else str(item) for item, _ in items]
+        self.items = sorted(set(names))
+        number, rows, owner = {item: k for k, item in enumerate(self.items)}, [np.zeros((0, window), np.int64)], []
+        for name, (_, text) in zip(names, items):
+            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)], np.int64)
+            if len(ids):
+                rows.append(sliding_window_view(np.concatenate([np.zeros(max(0, window - len(ids)), np.int64), ids]), window))
+                owner.append(np.full(len(rows[-1]), number[name]))
+        self.symbols, phrase = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
+        self.lengths = (self.symbols > 0).sum(1)
+        pairs = np.unique(phrase.ravel() * len(self.items) + np.concatenate(owner)) if owner else np.zeros(0, np.int64)
+        self.owner = pairs % max(1, len(self.items))
+        self.owner_start = np.searchsorted(pairs, np.arange(len(self.symbols) + 1) * len(self.items))
 
     def occurrences(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where phrases start in a sequence of word numbers (0: no benchmark has the word), and which."""
@@ -167,27 +171,49 @@ def search_shard(texts: list, phrases: Phrases) -> list[tuple]:
     return found
 
 
-FOUND = "n_words long, spans array<struct<word_start:long,word_end:long,start:long,end:long>>, items array<string>"
+FOUND = "n_words: long, spans: array<struct<word_start:long,word_end:long,start:long,end:long>>, items: array<string>"
+
+
+def joined(one: tuple, other: dict | None) -> tuple:
+    """What two searches of one text for different phrases found, taken together."""
+    if other is None:
+        return one
+    spans = []
+    for span in sorted([*one[1], *(tuple(int(s[c]) for c in ("word_start", "word_end", "start", "end")) for s in other["spans"])]):
+        if spans and span[0] <= spans[-1][1]:
+            last = spans.pop()
+            span = last if last[1] >= span[1] else (last[0], span[1], last[2], span[3])
+        spans.append(span)
+    return one[0], spans, sorted({*one[2], *other["items"]})
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10, column: str = "passages",
-                  most_bytes: int = 256_000_000, shard_chars: int = 8_000_000) -> DataFrame:
+                  block_bytes: int = 8_000_000, shard_chars: int = 8_000_000) -> DataFrame:
     """Add to each document a struct with its number of words, the merged spans of
     words that occur in ``benchmark`` (item_id, text), and the ids of those items.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
     Null texts have no words; empty items match nothing; an empty benchmark
-    finds nothing. Every task holds the benchmark, so a table of more than
-    ``most_bytes`` of text is refused rather than sent to all executors.
+    finds nothing; a null item_id counts as an empty one. Every task holds the
+    phrases searched for, so a benchmark of more than ``block_bytes`` of text is
+    searched in several blocks of about that size, one pass over the documents each.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > most_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text; search it in parts of {most_bytes} at most")
-    phrases = Phrases([tuple(r) for r in benchmark.select("item_id", "text").distinct().collect()], window)
-
+    blocks = -(-size // block_bytes) or 1
+    items = benchmark.select("item_id", "text").distinct()
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        search = _search(Phrases([tuple(r) for r in part.collect()], window), shard_chars)
+        if block:
+            documents = stored(documents, "searched")
+        documents = documents.withColumn(column, search("text", F.col(column) if block else F.lit(None).cast(f"struct<{FOUND}>")))
+    return documents
+
+
+def _search(phrases: Phrases, shard_chars: int):
     @F.pandas_udf(FOUND)
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        for texts, before in batches:
             texts, found, shard, chars = texts.tolist(), [], [], 0
             for k, text in enumerate(texts):
                 shard.append(text)
@@ -195,9 +221,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                 if chars >= shard_chars or k == len(texts) - 1:
                     found += search_shard(shard, phrases)
                     shard, chars = [], 0
+            if before["n_words"].notna().any():
+                found = [joined(one, other) for one, other in zip(found, before.to_dict("records"))]
             yield pd.DataFrame(found, columns=["n_words", "spans", "items"])
-
-    return documents.withColumn(column, search("text"))
+    return search
 
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

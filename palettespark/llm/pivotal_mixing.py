@@ -74,7 +74,7 @@ def _settle(units: DataFrame, groups: Column) -> DataFrame:
 
 
 def _round(units: DataFrame, most_documents: int, group: int) -> DataFrame:
-    """Settle all ``units`` (source, documents, unit) and return (source, doc_id, size, part, one)."""
+    """Settle all ``units`` (source, documents, unit) and return (source, id, size, part, one)."""
     base = cut(_settle(units, F.ceil(F.col("documents") / group)).select("source", "units", "state"))
     rest, taken, left = base.select("source", F.col("state.open").alias("unit")), None, -(-most_documents // group)
     while left > 1:
@@ -88,25 +88,33 @@ def _round(units: DataFrame, most_documents: int, group: int) -> DataFrame:
     settled = (base.join(taken, F.col("state.open.id") == F.col("winner"), "left")
                .select("source", F.explode("units").alias("u"), F.col("state.ones").alias("ones"), "winner"))
     one = F.array_contains("ones", F.col("u.id")) | F.coalesce(F.col("u.id") == F.col("winner"), F.lit(False))
-    return settled.select("source", F.col("u.id").alias("doc_id"), F.col("u.size").alias("size"), F.col("u.part").alias("part"), one.cast("long").alias("one"))
+    return settled.select("source", F.col("u.id").alias("id"), F.col("u.size").alias("size"), F.col("u.part").alias("part"), one.cast("long").alias("one"))
+
+
+def row_mark(documents: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in documents.columns], F.char_length("text")).alias("mark")
 
 
 def mix(documents: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0, group: int = 256) -> DataFrame:
     """Decide how many copies of each document the mix takes.
 
-    Returns (doc_id, source, size, source_size, target, copies): sizes are words
+    Returns (doc_id, source, size, source_size, target, copies, mark, nth): sizes are words
     and ``copies`` is one of the two whole numbers around target / source_size.
     Documents longer than their source's mean settle first; what their last one
     is off the target is spread over the shorter ones, which settle after them,
     so a source misses its target by half a short document at most, as long as
     the short ones can make up for the long ones.
 
-    Rows that repeat a doc_id in a source are one document. Null and empty texts
-    have size 0 and are taken as often as the source's whole part says; a table
-    without words takes nothing. The outcome depends on ids and sizes only.
+    One row per input row, also where ids are null or repeat: rows are told apart
+    by all their columns, which ``mark`` hashes, and copies of a row by number
+    (``nth``). Null and empty texts have size 0 and are taken as often as the
+    source's whole part says; a table without words takes nothing. The outcome
+    depends on the rows' contents only.
     """
-    units = cut(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
-                .groupBy("source", "doc_id").agg(F.sum("size").alias("size")))
+    rows = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"), row_mark(documents))
+    units = cut(rows.groupBy("source", "doc_id", "mark", "size").count().select(
+        "source", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("nth"), "doc_id", "mark", "size")
+        .select("source", F.struct("doc_id", "mark", "nth").alias("id"), "size"))
     sources = cut(source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), weights, most))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     facts = F.broadcast(sources.withColumnRenamed("source", "name").withColumn("whole", F.floor(times)).withColumn("part", times - F.floor(times)))
@@ -116,7 +124,7 @@ def mix(documents: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0, gro
     most_documents = sources.agg(F.max("documents")).first()[0] or 1
 
     def unit(part):
-        return F.struct(F.col("size").cast("double").alias("size"), F.col("doc_id").alias("id"), part.alias("part")).alias("unit")
+        return F.struct(F.col("size").cast("double").alias("size"), "id", part.alias("part")).alias("unit")
 
     long = cut(_round(sized.where(is_open & is_long).select("source", "documents", unit(F.col("part"))), most_documents, group))
     short = sized.where(is_open & ~is_long)
@@ -125,15 +133,19 @@ def mix(documents: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0, gro
            .groupBy(F.col("source").alias("named")).agg((F.sum("over") / F.greatest(F.sum("words"), F.lit(1.0))).alias("shift")))
     shifted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") - F.col("shift")))
     short = short.join(F.broadcast(off), F.col("source").eqNullSafe(F.col("named"))).select("source", "documents", unit(shifted))
-    rounded = long.union(_round(short, most_documents, group)).select("source", "doc_id", F.col("size").cast("long").alias("size"), "one")
-    closed = sized.where(~is_open).select("source", "doc_id", "size", F.lit(0).cast("long").alias("one"))
+    rounded = long.union(_round(short, most_documents, group)).select("source", "id", F.col("size").cast("long").alias("size"), "one")
+    closed = sized.where(~is_open).select("source", "id", "size", F.lit(0).cast("long").alias("one"))
     return (rounded.union(closed).join(facts, of_source)
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("one")).alias("copies")))
+            .select("id.doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("one")).alias("copies"), "id.mark", "id.nth"))
 
 
 def take(documents: DataFrame, weights: tuple = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """The mixed corpus: each document as often as ``mix`` takes it, all columns as they are."""
-    copies = mix(documents, weights, most).where("copies > 0").select(
-        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), "copies")
-    joined = documents.join(copies, (F.col("doc_id") == F.col("__id")) & F.col("source").eqNullSafe(F.col("__source")))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns)
+    copies = cut(mix(documents, weights, most).groupBy(F.col("doc_id").alias("__id"), F.col("mark").alias("__of")).agg(
+        F.sum("copies").alias("__copies"), F.count("*").alias("__rows")).where("__copies > 0"))
+    marked = documents.withColumn("__mark", row_mark(documents))
+    joined = marked.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__mark") == F.col("__of")))
+    if not copies.where("__rows > 1").isEmpty():
+        # Equal rows stand for each other: one of them is taken as often as all together.
+        joined = joined.where("__rows = 1").union(joined.where("__rows > 1").dropDuplicates(["__id", "__of"]))
+    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).select(*documents.columns)

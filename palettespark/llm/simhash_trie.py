@@ -164,27 +164,38 @@ def fingerprint_links(prints: DataFrame, budget: int = 3, most: int = 4096) -> D
         masks = {b: _blocks(b, n) for b in {b for bs in masks.values() for b in bs}}
 
 
+def print_groups(prints: DataFrame, budget: int = 3) -> DataFrame:
+    """The group of each fingerprint of ``prints`` (column print, distinct): print and root."""
+    groups = connected_components(fingerprint_links(prints.select("print"), budget)).withColumnRenamed("node", "print")
+    return prints.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, budget: int = 3) -> DataFrame:
     """Give each document its fingerprint and the id of its group of near-duplicates.
 
     Returns (doc_id, print, component_id) with one row per input row;
     component_id is the smallest doc_id that a chain of links reaches, the
-    document itself included. Null and empty texts have fingerprint 0 and are
-    linked like any other. Other columns are not read.
+    document itself included; null ids count only if the group has no other. Null and
+    empty texts have fingerprint 0 and are linked like any other. Other columns are not read.
     """
     marked = cut(documents.select("doc_id", fingerprints("text", shingle).alias("print")))
-    prints = cut(marked.groupBy("print").agg(F.min("doc_id").alias("least")))
-    groups = connected_components(fingerprint_links(prints.select("print"), budget)).withColumnRenamed("node", "print")
-    joined = prints.join(groups, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    joined = print_groups(cut(marked.groupBy("print").agg(F.min("doc_id").alias("least"))), budget)
     least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
     of_print = cut(joined.join(least, "root").select("print", "component_id"))
     return marked.join(of_print, "print").select("doc_id", "print", "component_id")
 
 
 def keep_one_each(documents: DataFrame, shingle: int = 3, budget: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates, all columns as they are.
+    """Keep one document of every group of near-duplicates, all columns as they are.
 
-    Rows that repeat a kept doc_id are copies of it; one of them stays.
+    It is the one with the smallest doc_id; a null id comes last. Rows are told
+    apart by id and text, so different texts under one id, or without an id, are
+    judged each by its own group. Of rows that repeat id and text one stays.
     """
-    kept = near_duplicates(documents, shingle, budget).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text = F.xxhash64("text", F.char_length("text"))
+    marked = cut(documents.select("doc_id", text.alias("__text"), fingerprints("text", shingle).alias("print")))
+    row = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__text")).alias("row")
+    joined = print_groups(cut(marked.groupBy("print").agg(row)), budget)
+    kept = joined.groupBy("root").agg(F.min("row").alias("row")).select(F.col("row.doc_id").alias("__id"), F.col("row.__text").alias("__kept"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__kept"))
+    return documents.withColumn("__text", text).join(kept, same, "left_semi").dropDuplicates(["doc_id", "__text"]).drop("__text")

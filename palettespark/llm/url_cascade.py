@@ -35,7 +35,8 @@ def url_path(url) -> Column:
 class Bloom:
     """A Bloom filter as an array of 64-bit words, built and tested by column expressions."""
 
-    def __init__(self, keys: DataFrame, n: int, bits_per_key: float):
+    def __init__(self, keys: DataFrame, n: int, bits_per_key: float, seed: int = 0):
+        self.seed = seed
         self.words = max(1, math.ceil(n * bits_per_key / 64))
         self.hashes = max(1, round(bits_per_key * math.log(2)))
         places = keys.select(F.explode(F.array(*self._places(F.col("key")))).alias("at"))
@@ -45,7 +46,7 @@ class Bloom:
         self.bits = F.split(F.lit(" ".join(str(held.get(k, 0)) for k in range(self.words))), " ").cast("array<long>")
 
     def _places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(k)), F.lit(self.words * 64)) for k in range(self.hashes)]
+        return [F.pmod(F.xxhash64(key, F.lit(k), F.lit(self.seed)), F.lit(self.words * 64)) for k in range(self.hashes)]
 
     def has(self, key: Column) -> Column:
         return reduce(Column.__and__, [F.getbit(F.get(self.bits, F.shiftright(at, 6).cast("int")), F.pmod(at, F.lit(64)).cast("int")) == 1
@@ -62,7 +63,7 @@ class Cascade:
         bits = max(2.0, math.log2(max(2, n_universe) / max(1, n)) / math.log(2))
         self.levels = []
         while n:
-            self.levels.append(Bloom(held, n, bits))
+            self.levels.append(Bloom(held, n, bits, len(self.levels)))  # with hashes of its own, or keys that collide once would at every level
             mistaken = others.where(self.levels[-1].has(F.col("key"))).distinct()
             if len(self.levels) == 1:
                 mistaken = mistaken.join(listed, "key", "left_anti")
