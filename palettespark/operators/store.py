@@ -42,13 +42,13 @@ def read_stage(envelopes: DataFrame) -> DataFrame:
         "stage", "json_data", F.coalesce(F.col("created_ms"), F.lit(-1).cast("long")).alias("created_ms"))
 
 
-def lookup_stage(envelopes: DataFrame, column: str, value: str | None) -> DataFrame:
-    """Stored rows whose ``column`` equals ``value`` byte for byte (null matches nothing)."""
+def lookup_stage(envelopes: DataFrame, column: str, id: str | None) -> DataFrame:
+    """Stored rows whose ``column`` equals ``id`` byte for byte (null matches nothing)."""
     if column not in ("coordinate_uuid", "schedule_uuid"):
         raise ValueError("column must be coordinate_uuid or schedule_uuid")
-    if value is None:
+    if id is None:
         return envelopes.where(F.lit(False))
-    return envelopes.where(F.col(column) == F.lit(value))
+    return envelopes.where(F.col(column) == F.lit(id))
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:

@@ -73,14 +73,14 @@ def first_payload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_stage_job(spark: SparkSession, tables_dir: str, column: str = "coordinate_uuid",
-                     value: str | None = None) -> DataFrame:
+                     id: str | None = None) -> DataFrame:
     """Records of one id; by default the id holding the most stored records."""
     env = table(spark, tables_dir, "payload_envelopes")
-    if value is None:
+    if id is None:
         top = (env.where(F.col(column).isNotNull()).groupBy(column).count()
                .orderBy(F.col("count").desc(), F.col(column)).limit(1).collect())
-        value = top[0][0] if top else None
-    return store.lookup_stage(env, column, value)
+        id = top[0][0] if top else None
+    return store.lookup_stage(env, column, id)
 
 
 def result_coordinates_job(spark: SparkSession, tables_dir: str, coordinate_id: str | None = None) -> DataFrame:
