@@ -57,11 +57,14 @@ def robust_prune(vectors: np.ndarray, centres: np.ndarray, proposed: np.ndarray,
     The nearest is kept and stands in for every other that lies ``relax`` times
     nearer to it than to the centre; then the nearest of the rest, and so on.
     """
+    if len(centres) > 512:  # bounds the table of distances between proposed neighbours
+        return np.concatenate([robust_prune(vectors, centres[k: k + 512], proposed[k: k + 512], degree, relax) for k in range(0, len(centres), 512)])
     proposed = np.sort(proposed, 1)
     lost = (proposed < 0) | (proposed == centres[:, None])
     lost[:, 1:] |= proposed[:, 1:] == proposed[:, :-1]
-    points = vectors[proposed]
-    away = ((points - vectors[centres][:, None]) ** 2).sum(2)
+    points = vectors[proposed] - vectors[centres][:, None]
+    away = np.einsum("ijk,ijk->ij", points, points)
+    apart = relax * relax * (away[:, :, None] + away[:, None] - 2 * points @ points.transpose(0, 2, 1))
     away[lost] = np.inf
     kept, rows = np.full((len(centres), degree), -1), np.arange(len(centres))
     for k in range(degree):
@@ -70,8 +73,7 @@ def robust_prune(vectors: np.ndarray, centres: np.ndarray, proposed: np.ndarray,
         if not found.any():
             break
         kept[found, k] = proposed[rows, best][found]
-        between = ((points - points[rows, best][:, None]) ** 2).sum(2)
-        away[(relax * relax * between <= away) | ~found[:, None]] = np.inf
+        away[(apart[rows, best] <= away) | ~found[:, None]] = np.inf
         away[rows, best] = np.inf
     return kept
 
@@ -115,27 +117,31 @@ def usable(vector) -> F.Column:
     return F.coalesce(whole & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 5000) -> DataFrame:
-    """One row per shard of distinct ``vectors`` (id, vector): dim, shard, ids, vectors, edges, entry.
+def build_index(vectors: DataFrame, least_rows: int = 5000, most_rows: int = 20_000) -> DataFrame:
+    """One row per shard of distinct ``vectors`` (id, mark, vector): dim, shard, ids, marks, vectors, edges, entry.
 
-    Vectors of different lengths never share a shard. A shard holds about
-    ``shard_rows`` vectors, whatever the size of the table.
+    The mark is a hash of the vector, which tells vectors under one id apart.
+
+    Vectors of different lengths never share a shard. Every query walks every
+    shard, so shards are as large as they can be while all tasks have one to
+    build: between ``least_rows`` and ``most_rows``, which bounds a task's memory.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
+    rows, tasks = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, -(-rows // min(most_rows, max(least_rows, -(-rows // tasks)))))
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id")
+        pdf = pdf.sort_values(["id", "mark"])
         points = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
         edges, entry = build_graph(points.astype(np.float32))
         return pd.DataFrame([{"dim": pdf["dim"].iloc[0], "shard": pdf["shard"].iloc[0], "ids": pdf["id"].to_numpy(np.int64).tobytes(),
-                              "vectors": points.tobytes(), "edges": edges.astype(np.int32).tobytes(), "entry": entry}])
+                              "marks": pdf["mark"].to_numpy(np.int64).tobytes(), "vectors": points.tobytes(), "edges": edges.astype(np.int32).tobytes(), "entry": entry}])
 
-    dealt = vectors.select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
-    return dealt.groupBy("dim", "shard").applyInPandas(build, "dim int, shard int, ids binary, vectors binary, edges binary, entry int")
+    dealt = vectors.select("id", "mark", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    return dealt.groupBy("dim", "shard").applyInPandas(build, "dim int, shard int, ids binary, marks binary, vectors binary, edges binary, entry int")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, block: int = 4096) -> DataFrame:
-    """The k nearest vectors in every shard for each of ``queries`` (query_id, vector), as (query_id, id, score).
+def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block: int = 4096) -> DataFrame:
+    """The k nearest vectors in every shard for each of ``queries`` (query_id, vector), as (query_id, id, mark, score).
 
     Queries go to the shards in blocks, so a task holds one shard and one block.
     The score is the Euclidean distance in double precision.
@@ -146,10 +152,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, b
     spread = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        found = pd.DataFrame({"query_id": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "mark": np.zeros(0, np.int64), "score": np.zeros(0)})
         if not len(shard) or not len(asked):
             return found
-        held, ids = shard.iloc[0], np.frombuffer(shard["ids"].iloc[0], np.int64)
+        held = shard.iloc[0]
+        ids, marks = np.frombuffer(held["ids"], np.int64), np.frombuffer(held["marks"], np.int64)
         points = np.frombuffer(held["vectors"]).reshape(len(ids), -1)
         edges = np.frombuffer(held["edges"], np.int32).reshape(len(ids), -1)
         exact, parts = np.stack(asked["vector"].to_numpy()).astype(np.float64), [found]
@@ -161,11 +168,11 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, b
             order = np.lexsort((ids[met], score))[:, :k]
             score, met = np.take_along_axis(score, order, 1), np.take_along_axis(met, order, 1)
             parts.append(pd.DataFrame({"query_id": np.repeat(asked["query_id"].to_numpy()[at: at + 512], score.shape[1]),
-                                       "id": ids[met].ravel(), "score": score.ravel()})[np.isfinite(score.ravel())])
+                                       "id": ids[met].ravel(), "mark": marks[met].ravel(), "score": score.ravel()})[np.isfinite(score.ravel())])
         return pd.concat(parts)
 
     keys = ["dim", "shard", "block"]
-    return spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
+    return spread.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, mark long, score double")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -174,14 +181,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Returns (query_id, rank, id, score), rank from 1, nearest first, ties to the
     smaller id; fewer rows where fewer vectors exist. Unusable vectors take no
     part on either side. Copies of a vector are one point of the graph: its k + 1
-    smallest ids are all that any answer can hold of it.
+    smallest ids are all that any answer can hold of it. Rows that repeat both id
+    and vector count once, rows without an id not at all. An id with several
+    vectors can be found by each of them, and asks with the smallest.
     """
-    same = Window.partitionBy("vector").orderBy("id")
-    copies = cut(vectors.where(usable("vector")).select("id", "vector").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-                 .withColumn("first", F.min("id").over(Window.partitionBy("vector"))))
-    index = cut(build_index(copies.where("copy = 1").select("id", "vector")))
-    found = search_index(index, queries.where(usable("vector")), k + 1)
+    same, named = Window.partitionBy("vector").orderBy("id"), F.col("id").isNotNull()
+    rows = vectors.where(usable("vector") & named).select("id", "vector").distinct()
+    copies = cut(rows.withColumns({"copy": F.row_number().over(same), "first": F.first("id").over(same), "mark": F.first(F.xxhash64("vector")).over(same)})
+                 .where(F.col("copy") <= k + 1))
+    index = cut(build_index(copies.where("copy = 1").select("id", "mark", "vector")))
+    asked = queries.where(usable("vector") & F.col("query_id").isNotNull()).groupBy("query_id").agg(F.min("vector").alias("vector"))
     best = Window.partitionBy("query_id").orderBy("score", "id")
-    points = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).select("query_id", F.col("id").alias("first"), "score")
-    rows = points.join(copies.select("first", "id"), "first").where("id != query_id")
+    found = search_index(index, asked, k + 1).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+    points = found.select("query_id", F.col("id").alias("first"), "mark", "score")
+    rows = points.join(copies.select("first", "mark", "id"), ["first", "mark"]).where("id != query_id")
     return rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -9,7 +9,9 @@ table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,7 +35,14 @@ ENDS = {"option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"},
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
         "thead": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
         "tfoot": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})}
-HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))(?![\w-])", re.I)
+#: A hidden display takes all content along; visibility can be given back to elements inside.
+UNDISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none(?![\w-])", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)(?![\w-])", re.I)
+#: Types of input that show no text; buttons without a value have a label of their own.
+TEXTLESS = frozenset("hidden checkbox radio password file range color image".split())
+LABELS = {"submit": "Submit", "reset": "Reset"}
+#: These keep end tags of other elements from closing what stands around them.
+CELLS, TABLE_PARTS = ("td", "th", "table"), frozenset("table tr tbody thead tfoot body html".split())
 OWN_BOX = frozenset("li td th caption table blockquote pre textarea select option".split())
 
 
@@ -64,18 +73,32 @@ class Box:
             self.lines.extend(lines)
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lay rows of cells out in columns as wide as their widest line; the last cell of a row is not padded."""
-    widths: list[int] = []
+def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """Lay rows of cells (lines, columns spanned) out in columns as wide as their widest line.
+
+    The last cell of a row is not padded. Columns in which no cell begins take no room.
+    """
+    placed, begins = [], {0}
     for row in rows:
-        for k, cell in enumerate(row[:-1]):
-            widths.extend([0] * (k + 1 - len(widths)))
-            widths[k] = max([widths[k], *map(len, cell)])
+        at, cells = 0, []
+        for lines, span in row:
+            begins.add(at)
+            cells.append((lines, at, at + span))
+            at += span
+        placed.append(cells)
+    order = sorted(begins)
+    placed = [[(lines, bisect_left(order, a), bisect_left(order, b)) for lines, a, b in cells] for cells in placed]
+    widths = [0] * len(order)
+    for wide in (False, True):  # cells over several columns widen the last of them, if they must
+        for cells in placed:
+            for lines, a, b in cells[:-1]:
+                if (b - a > 1) == wide:
+                    widths[b - 1] = max([widths[b - 1], *(len(line) - sum(widths[a: b - 1]) - 2 * (b - 1 - a) for line in lines)])
     out = []
-    for row in rows:
-        for depth in range(max(map(len, row), default=0)):
-            parts = [cell[depth] if depth < len(cell) else "" for cell in row]
-            out.append("  ".join([p.ljust(widths[k]) for k, p in enumerate(parts[:-1])] + parts[-1:]).rstrip())
+    for cells in placed:
+        room = [sum(widths[a:b]) + 2 * (b - a) for _, a, b in cells[:-1]] + [0]
+        for depth in range(max((len(lines) for lines, _, _ in cells), default=0)):
+            out.append("".join((lines[depth] if depth < len(lines) else "").ljust(n) for (lines, _, _), n in zip(cells, room)).rstrip())
     return out
 
 
@@ -84,50 +107,62 @@ class LayoutBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, Box | None, bool, list]] = []  # tag, own box, visible, list counter and attributes
+        self.open: list[tuple[str, Box | None, tuple[bool, bool], list]] = []  # tag, own box, state outside, list counter and attributes
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.box = [Box()]
         self.drawing = [False]  # whether text is that of an SVG drawing, which shows only its text elements
-        self.visible = True
+        self.displayed = self.visible = True
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of these tags, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in IN_HEAD:
             self.end_head()
-        if tag == "body" or tag == "html":
-            self.close_to("head") if tag == "body" else None
-        elif (tag in BLOCKS or tag in SPACED) and self.is_open("p", {"td", "th", "li", "table", "blockquote", "div"}):
+        if tag == "body":
+            self.close_to("head")
+        elif (tag in BLOCKS or tag in SPACED) and tag != "html" and self.last(["p"]) > self.last(["td", "th", "li", "table", "blockquote", "div"]):
             self.close_to("p")
         closes, bounds = ENDS.get(tag, ((), ()))
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in bounds:
-                break
-            if self.open[k][0] in closes:
-                self.close_from(k)
-        if tag in ("td", "th") and not self.is_open("tr", {"table"}) and self.is_open("table", set()):
+        while (k := self.last(closes)) > self.last(bounds):
+            self.close_from(k)
+        if tag in ("td", "th") and self.last(["table"]) >= max(0, self.last(["tr"])):
             self.handle_starttag("tr", [])
         given = dict(attrs)
-        shown = self.visible and tag not in UNSEEN and "hidden" not in given and not HIDDEN.search(given.get("style") or "")
-        shown = shown and not (self.drawing[-1] and tag in UNDRAWN)
+        style, outside = given.get("style") or "", (self.displayed, self.visible)
+        displayed = self.displayed
+        if tag == "summary" and self.open and self.open[-1][0] == "details" and not self.open[-1][3][0]:
+            displayed, self.open[-1][3][0] = self.open[-1][2][0], 1  # the first summary also shows while the rest is folded away
+        displayed = displayed and tag not in UNSEEN and "hidden" not in given and not UNDISPLAYED.search(style)
+        displayed = displayed and not (self.drawing[-1] and tag in UNDRAWN) and (tag != "dialog" or "open" in given)
+        stated = VISIBILITY.findall(style)
+        visible = stated[-1].lower() == "visible" if stated else self.visible
         if tag in VOID:
-            if shown and tag == "br":
+            if displayed and tag == "br":
                 self.box[-1].text("\n") if self.box[-1].preserve else self.box[-1].end_line()
-            elif shown and tag == "hr":
+            elif displayed and tag == "hr":
                 self.box[-1].end_line(1)
-            elif shown and tag == "img" and given.get("alt"):
+            elif displayed and visible and tag == "img" and given.get("alt"):
                 self.box[-1].text(f" {given['alt']} ")
+            elif displayed and visible and tag == "input" and (kind := (given.get("type") or "text").lower()) not in TEXTLESS:
+                self.box[-1].text(f" {given.get('value') or LABELS.get(kind, '')} ")
             return
-        if shown and (tag in BLOCKS or tag in SPACED or tag == "textarea"):
-            self.box[-1].end_line(int(tag in SPACED))
-        if shown and tag == "tr":
+        if displayed and (tag in BLOCKS or tag in SPACED or tag == "textarea"):
+            self.box[-1].end_line(int(tag in SPACED and visible))
+        if displayed and tag == "tr":
             self.box[-1].rows.append([])
-        own = Box(tag in ("pre", "textarea") or self.box[-1].preserve) if shown and tag in OWN_BOX else None
+        own = Box(tag in ("pre", "textarea") or self.box[-1].preserve) if displayed and tag in OWN_BOX else None
         start = given.get("start") or "1"
-        self.open.append((tag, own, self.visible, [int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1, given]))
-        if shown and self.drawing[-1] and tag == "text":
+        count = 0 if tag == "details" else int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, own, outside, [count, given]))
+        if displayed and self.drawing[-1] and tag == "text":
             self.box[-1].text(" ")  # each has a place of its own in the drawing
         self.drawing.append(tag == "svg" or self.drawing[-1] and tag not in ("text", "foreignobject"))
         if own:
             self.box.append(own)
-        self.visible = shown
+        self.displayed, self.visible = displayed and (tag != "details" or "open" in given), visible
 
     def handle_endtag(self, tag: str) -> None:
         self.close_to(tag)
@@ -137,48 +172,40 @@ class LayoutBuilder(HTMLParser):
             self.close_from(len(self.open) - 1)
 
     def handle_data(self, data: str) -> None:
-        if not self.visible and not data.isspace():
+        if not self.displayed and not data.isspace():
             self.end_head()
-        if self.visible and not self.drawing[-1]:
+        if self.displayed and self.visible and not self.drawing[-1]:
             self.box[-1].text(data)
 
-    def is_open(self, tag: str, bounds: set) -> bool:
-        for name, *_ in reversed(self.open):
-            if name == tag:
-                return True
-            if name in bounds:
-                return False
-        return False
-
     def close_to(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                return self.close_from(k)
-            if self.open[k][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return None
-        return None
+        k = self.last([tag])
+        if k >= 0 and (tag in TABLE_PARTS or k >= self.last(CELLS)):
+            self.close_from(k)
 
     def close_from(self, k: int) -> None:
         while len(self.open) > k:
-            tag, own, outer, (_, given) = self.open.pop()
+            tag, own, outside, (_, given) = self.open.pop()
+            self.places[tag].pop()
             self.drawing.pop()
-            shown, self.visible = self.visible, outer
+            displayed, visible = self.displayed, self.visible
+            self.displayed, self.visible = outside
             if own:
                 own.end_line()
                 self.box.pop()
                 self.lay_out(tag, own, given)
-            elif shown and (tag in BLOCKS or tag in SPACED):
-                self.box[-1].end_line(int(tag in SPACED))
+            elif displayed and (tag in BLOCKS or tag in SPACED):
+                self.box[-1].end_line(int(tag in SPACED and visible))
 
     def lay_out(self, tag: str, own: Box, given: dict) -> None:
         box, lines = self.box[-1], own.lines
         if tag in ("td", "th"):
             if box.rows:
-                box.rows[-1].append(lines)
+                span = given.get("colspan") or "1"
+                box.rows[-1].append((lines, min(1000, max(1, int(span))) if re.fullmatch("[0-9]{1,9}", span) else 1))
             else:
                 box.add(lines)
         elif tag == "table":
-            box.add(lines + aligned([r for r in own.rows if any(r)]))
+            box.add(lines + aligned([r for r in own.rows if any(lines for lines, _ in r)]))
         elif tag == "option":
             box.rows.append((given, given.get("label") or " ".join(lines)))
         elif tag == "select":
@@ -187,9 +214,8 @@ class LayoutBuilder(HTMLParser):
                 chosen = [text for _, text in own.rows]
             box.text(f" {' '.join(chosen)} ")
         elif tag == "li":
-            above = next((e for e in reversed(self.open) if e[0] in ("ul", "ol", "menu")), None)
-            mark = "- "
-            if above and above[0] == "ol":
+            place, mark = self.last(["ul", "ol", "menu"]), "- "
+            if place >= 0 and (above := self.open[place])[0] == "ol":
                 mark = f"{above[3][0]}. "
                 above[3][0] += 1
             box.add([mark * (not i) + " " * len(mark) * bool(i and line) + line for i, line in enumerate(lines)])
@@ -220,5 +246,9 @@ def layout_text(html) -> Column:
 
 
 def extract_text(pages: DataFrame, column: str = "text") -> DataFrame:
-    """Add the visible text of ``html`` to ``pages``; a column already called ``column`` is replaced."""
+    """Add the visible text of ``html`` to ``pages``; a column already called ``column`` is replaced.
+
+    Each row is laid out by itself, so repeated pages all get their text. Null
+    and empty pages get an empty text.
+    """
     return pages.withColumn(column, layout_text("html"))

@@ -221,6 +221,25 @@ def test_layout_shows_formulas_drawn_text_and_form_values():
     assert {page: page_layout.visible_text(page) for page in shown} == shown
 
 
+def test_layout_of_folded_and_hidden_parts():
+    shown = {"a<details>no<summary>more</summary>no<p>no</details>b": "a\nmore\nb", "<details open><summary>more</summary>yes</details>b": "more\nyes\nb",
+             "x<dialog>no</dialog><dialog open>yes</dialog>": "x\nyes", "<input type=submit value=Go><input type=reset><input type=hidden value=no>": "Go Reset",
+             "<div style='visibility: hidden'>no <b style='visibility: visible'>yes</b> no</div>end": "yes\nend",
+             "<div style='display: none'>no <b style='visibility: visible'>no</b></div>end": "end"}
+    assert {page: page_layout.visible_text(page) for page in shown} == shown
+
+
+def test_cells_over_several_columns():
+    page = "<table><tr><td colspan=2>both<td>x<tr><td>first<td>second<td>y<tr><td colspan=1000>all<td>z</table>"
+    assert page_layout.visible_text(page) == "both           x\nfirst  second  y\n" + "all".ljust(17) + "z"
+
+
+def test_layout_time_grows_with_the_page():
+    """Each of these pages would take minutes if a tag looked at all open elements."""
+    assert page_layout.visible_text("<b>" * 100_000 + "deep") == "deep"
+    assert page_layout.visible_text("<i><table><td>" + "<b>" * 50_000 + "</i>" * 50_000 + "deep") == "deep"
+
+
 def test_nearest(spark):
     draw = np.random.default_rng(2)
     points = [[float(x) for x in draw.standard_normal(8).astype(np.float32)] for _ in range(400)]
@@ -234,3 +253,13 @@ def test_nearest(spark):
         want = np.lexsort((np.arange(len(away)), away))[:5].tolist()
         hits += len(set(want) & {r["id"] for r in found if r["query_id"] == query})
     assert hits >= 0.9 * 5 * 11 and [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == [400, 401, 402, 403, 404]
+
+
+def test_repeated_and_nameless_vectors(spark):
+    """A row that occurs twice is asked and found once; one id may stand for two vectors."""
+    rows = [(k, [float(k), 1.0]) for k in range(1, 8)] + [(1, [1.0, 1.0])] * 3 + [(2, [2.0, 1.0]), (5, [1.0, 1.5]), (None, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<float>")
+    found = graph_search.nearest(vectors, vectors.where("id IN (1, 7) OR id IS NULL").withColumnRenamed("id", "query_id"), 3).collect()
+    assert sorted((r["query_id"], r["rank"], r["id"], r["score"]) for r in found) == [
+        (1, 1, 5, 0.5), (1, 2, 2, 1.0), (1, 3, 3, 2.0), (7, 1, 6, 1.0), (7, 2, 5, 2.0), (7, 3, 4, 3.0)]
+    assert graph_search.nearest(vectors.limit(0), vectors.limit(0).withColumnRenamed("id", "query_id")).count() == 0
