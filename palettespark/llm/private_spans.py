@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers in their plain forms are
 found by patterns. Those spans also label the windows that a character tagger is
-trained on, together with the same values written more loosely (a phone number
-without its plus, a card number with dots), so that the tagger finds such forms.
+trained on, together with made-up values that are written more loosely (a phone
+number without its plus, a card number with dots), secrets next to their names,
+and numbers that are no personal data, so that the tagger tells them apart.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palettespark.llm.char_tagger import CharTagger
+from palettespark.llm.loose_values import LETTERS, Values
 from palettespark.llm.shared import unit_hash
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds that have exact patterns; the tagger also knows secrets.
+EXACT = ("email", "ip", "card", "phone")
+KINDS = (*EXACT, "secret")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 NO_ADDRESS = '@<>()[],;:"'
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -140,7 +144,9 @@ def is_plausible(kind: str, value: str) -> bool:
     if kind == "email":
         return bool(re.fullmatch(r"\S+ ?@ ?[^\s@]+\.[^\s@]+", value))
     if kind == "ip":
-        return bool(re.fullmatch(r"[0-9]{1,3}(?:[., -]{1,2}[0-9]{1,3}){3}", value))
+        return bool(re.fullmatch(r"[0-9]{1,3}(?:[., -]{1,3}[0-9]{1,3}){3}", value))
+    if kind == "secret":
+        return bool(re.fullmatch(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}", value))
     if re.search(r"[A-Za-z@\n]", value):
         return False
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
@@ -160,44 +166,60 @@ def whole_address(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def loosened(kind: str, value: str, draw: np.random.Generator) -> str:
-    """The same value as people also write it."""
-    if kind == "phone":
-        return value.lstrip("+")
-    if kind == "card":
-        digits = re.sub("[^0-9]", "", value)
-        return ".".join(digits[k: k + 4] for k in range(0, len(digits), 4))
-    return value.replace("@", " @ ") if kind == "email" else value.replace(".", ". " if draw.random() < 0.5 else "-")
+def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without marks at its ends, and with the rest of the words and numbers that it cuts."""
+    while start < end and not text[start].isalnum() and text[start] not in "(+":
+        start += 1
+    while end > start and not text[end - 1].isalnum():
+        end -= 1
+    while start < end and start > 0 and text[start].isalnum() and text[start - 1].isalnum():
+        start -= 1
+    while start < end < len(text) and text[end].isalnum():
+        end += 1
+    return start, end
 
 
-def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of character classes and their tags around every region of ``texts``, in plain and loose form."""
-    draw, x, y = np.random.default_rng(seed), [], []
-    for text in texts:
-        spans = exact_spans(text)
+def made_up_text(words: list[str], values: Values) -> tuple[str, list[tuple]]:
+    """A few of ``words`` around one to three loosely written values or harmless numbers, and the spans of the values."""
+    some = lambda: " ".join(values.one_of(*words) for _ in range(values.draw.integers(1, 7)))
+    text, spans = some(), []
+    for _ in range(values.draw.integers(1, 4)):
+        kind = KINDS[values.draw.integers(len(KINDS))] if values.draw.random() < 0.6 else None
+        text += values.one_of(" ", " ", " ", ": ", "\n", ", ", " (") + (values.key_name() if kind == "secret" else "")
+        value = getattr(values, kind or "harmless")()
+        spans += [(kind, len(text), len(text) + len(value))] if kind else []
+        text += value + values.one_of(" ", " ", ". ", ", ", "\n", '" ', "; ", ") ") + some()
+    return text, spans
+
+
+def training_windows(texts: list[str], made_up: int = 4000, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of character classes and their tags around every region of ``texts``, and of ``made_up`` texts from their words."""
+    values, x, y = Values(np.random.default_rng(seed)), [], []
+    words = sorted({w for text in texts for w in re.findall(r"[^\W\d_]+[,.]?", text)}) or [values.chars(LETTERS, 2, 9) for _ in range(500)]
+    words = [words[k] for k in values.draw.permutation(len(words))[:5000]]
+    for text, spans in [(text, exact_spans(text)) for text in texts] + [made_up_text(words, values) for _ in range(made_up)]:
+        tags = np.zeros(len(text), int)
+        for kind, a, b in spans:
+            first = 2 * KINDS.index(kind) + 1
+            tags[a:b] = first + 1
+            tags[a] = first
         for start, end in regions(text):
-            inside = sorted((s for s in spans if s[1] >= start and s[2] <= end), key=lambda s: s[1:])
-            for loose in (False, True) if inside else (False,):
-                at, codes, tags = start, [], []
-                for kind, a, b in inside:
-                    if a < at:
-                        continue
-                    value = loosened(kind, text[a:b], draw) if loose else text[a:b]
-                    first = 2 * KINDS.index(kind) + 1
-                    codes += [classes_of(text[at:a]), classes_of(value)]
-                    tags += [np.zeros(a - at, int), np.full(len(value), first + 1)]
-                    tags[-1][0], at = first, b
-                code, tag = np.concatenate([*codes, classes_of(text[at:end])]), np.concatenate([*tags, np.zeros(end - at, int)])
-                for k in range(0, max(1, len(code) - WINDOW // 2), WINDOW // 2):
-                    shift = int(draw.integers(0, WINDOW // 2)) if len(code) - k < WINDOW else 0
-                    row = np.zeros((2, WINDOW), int)
-                    part = slice(k, k + WINDOW - shift)
-                    row[:, shift: shift + len(code[part])] = code[part], tag[part]
-                    x.append(row[0])
-                    y.append(row[1])
+            code, tag = classes_of(text[start:end]), tags[start:end]
+            for k in range(0, max(1, len(code) - WINDOW // 2), WINDOW // 2):
+                shift = int(values.draw.integers(0, WINDOW // 2)) if len(code) - k < WINDOW else 0
+                row = np.zeros((2, WINDOW), int)
+                part = slice(k, k + WINDOW - shift)
+                row[:, shift: shift + len(code[part])] = code[part], tag[part]
+                x.append(row[0])
+                y.append(row[1])
     return np.array(x, int).reshape(-1, WINDOW), np.array(y, int).reshape(-1, WINDOW)
 
 
+def train_on(texts: list[str]) -> CharTagger:
+    """A tagger trained on the personal data of ``texts`` and on made-up values between their words."""
+    return CharTagger(CLASSES, 2 * len(KINDS) + 1, hidden=16).fit(*training_windows(texts), steps=400)
+
+
 def train(documents: DataFrame, max_texts: int = 3000, max_chars: int = 20_000) -> CharTagger:
     """Train the tagger on the regions of about ``max_texts`` documents, drawn by a hash of their ids.
 
@@ -213,8 +235,22 @@ def train(documents: DataFrame, max_texts: int = 3000, max_chars: int = 20_000)
         return batch.map(lambda t: [t[max(0, a - 8): b + 8] for a, b in regions(t)])
 
     parts = texts.select("doc_id", around("text").alias("parts")).orderBy("doc_id").collect()
-    x, y = training_windows([p for row in parts for p in row["parts"]])
-    return CharTagger(CLASSES, 2 * len(KINDS) + 1).fit(x, y)
+    return train_on([p for row in parts for p in row["parts"]])
+
+
+def all_spans(texts: list[str], tagger: CharTagger) -> list[list[tuple]]:
+    """(kind, start, end, exact) of all personal data in each text, by kind and place."""
+    out = []
+    for text, tagged in zip(texts, tagged_spans(texts, tagger)):
+        spans = [(*s, True) for s in exact_spans(text)]
+        taken = [s[1:3] for s in spans]
+        for kind, a, b in tagged:
+            a, b = whole_words(text, *(whole_address(text, a, b) if kind == "email" else (a, b)))
+            if is_plausible(kind, text[a:b]) and not any(s < b and a < e for s, e in taken):
+                spans.append((kind, a, b, False))
+                taken.append((a, b))
+        out.append(sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])))
+    return out
 
 
 def private_spans(text, tagger: CharTagger) -> Column:
@@ -222,21 +258,7 @@ def private_spans(text, tagger: CharTagger) -> Column:
     @F.pandas_udf("array<struct<kind:string,start:long,end:long,exact:boolean>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts, out = [t or "" for t in batch], []
-            for text, tagged in zip(texts, tagged_spans(texts, tagger)):
-                exact = exact_spans(text)
-                taken = sorted(s[1:] for s in exact)
-                for kind, a, b in tagged:
-                    if kind == "email":
-                        a, b = whole_address(text, a, b)
-                    while a < b and text[a] in " \n(":
-                        a += 1
-                    while b > a and text[b - 1] in " \n,.:;":
-                        b -= 1
-                    if is_plausible(kind, text[a:b]) and not any(s < b and a < e for s, e in taken):
-                        exact.append((kind, a, b, False))
-                out.append([(*s, True)[:4] for s in sorted(exact, key=lambda s: (KINDS.index(s[0]), s[1]))])
-            yield pd.Series(out)
+            yield pd.Series(all_spans([t or "" for t in batch], tagger))
     return find(text)
 
 

@@ -73,7 +73,7 @@ def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     exact = F.filter("private", lambda s: s["exact"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     kinds = F.transform(exact, lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in private_spans.KINDS]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in private_spans.EXACT]
     return found.select("doc_id", *counts, F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written("private").alias("spans"))
 
 
