@@ -6,6 +6,7 @@ from palettespark import schemas
 from palettespark.functions.payloads import decode_image_payload, decode_run_message
 from palettespark.operators import monitoring, pixels, runlog, store
 from palettespark.plans import clustering, records, stages
+from palettespark.session import sql_conf
 
 
 def test_image_bytes_channels(spark):
@@ -121,3 +122,16 @@ def test_jobs_run_on_small_tables(spark, sf0001):
     assert len({r.request_id for r in rows}) == len(rows)
     assert all(r.n_colors >= 1 for r in rows)
     assert all((r.number_points == 9) == r.is_fallback for r in rows if r.is_fallback)
+
+
+def test_packing_joins_batches_and_slices(spark):
+    # Made-up points: 50 positions in random order, each twice, with a missing value, in batches and slices of a few rows.
+    rows = [("i", 10, 5, k, None if k == 7 else Decimal(k) / 1000, Decimal(-k), Decimal(k % 3)) for k in range(50)] * 2
+    rows += [("j", 1, 1, 0, Decimal(1), Decimal(1), Decimal(1))] * 9
+    schema = "coordinate_uuid string, width int, height int, idx long, x decimal(9,3), y decimal(9,3), z decimal(9,3)"
+    with sql_conf(spark, spark__sql__execution__arrow__maxRecordsPerBatch="3"):
+        got = {r.coordinate_uuid: r for r in pixels.pack_points(spark.createDataFrame(rows, schema).orderBy(F.rand(1)), True, chunk_points=16).collect()}
+    value = lambda v: "null" if v is None else f"{v:.3f}"
+    assert [tuple(c) for c in got["i"].coordinates] == [r[4:] for r in rows[:50]]
+    assert got["i"].list == "[" + ",".join(f'{{"x":{value(x)},"y":{value(y)},"z":{value(z)}}}' for *_, x, y, z in rows[:50]) + "]"
+    assert (got["i"].num_points, got["j"].num_points, got["j"].list) == (50, 1, '[{"x":1.000,"y":1.000,"z":1.000}]')
