@@ -1,8 +1,11 @@
 """The run flow, stage by stage, from nothing but what the stages store."""
 
+from pathlib import Path
+
 from palettespark import schemas
 from palettespark.operators import store
 from palettespark.plans import records, stages, status
+from palettespark.session import scratch_path
 
 FILES = {"run_messages": ("messages", schemas.RUN_MESSAGES), "payload_envelopes": ("coordinates", schemas.PAYLOAD_ENVELOPES),
          "schedule_log": ("run_log", schemas.SCHEDULE_LOG)}
@@ -94,3 +97,18 @@ def test_status_table_takes_late_and_repeated_batches(spark, sf0001, tmp_path):
     got = status.status_view(table)
     want = records.run_status_report_job(spark, sf0001).select(*got.columns)
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_collecting_keeps_one_copy_of_a_shared_file(spark, tmp_path):
+    # Made up for the test: 40 runs that ask for one grey file, which only the payloads and the result repeat.
+    root, tables = str(tmp_path / "store"), str(tmp_path / "tables")
+    spark.createDataFrame([("a.png", 50, 40, 1, 0, bytearray(range(200)) * 10)], schemas.IMAGE_FILES).write.parquet(f"{tables}/image_files.parquet")
+    spark.createDataFrame([(k, 1000, "a.png", None) for k in range(40)], schemas.START_REQUESTS).write.parquet(f"{tables}/start_requests.parquet")
+    stages.submit_runs_job(spark, tables, store_dir=root)
+    hand_over(spark, root, tables)
+    kept = lambda: {str(f) for f in Path(scratch_path(spark, "probe")).parent.glob("*/*.parquet")}
+    before = kept()
+    assert stages.collect_images_job(spark, tables, store_dir=root).count() == 40 * 2000
+    assert sum(spark.read.parquet(f).count() for f in kept() - before) <= 2000
+    stored = store.ingest_payload_envelopes(spark.read.parquet(f"{root}/coordinates").where("stage = 'collector'"))[0]
+    assert [tuple(r) for r in stored.select("num_points", "n_coords").collect()] == [(2000, 2000)] * 40
