@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 from fractions import Fraction as Fr
 
@@ -150,3 +151,15 @@ def test_equal_distances_are_compared_exactly(spark):
     grey = [f"0.{v}" for v in ("180", "140", "820", "160", "080", "800")]
     got = quantize.quantize_images(points_df(spark, [("g", 6, 1, i, v, v, v) for i, v in enumerate(grey)])).collect()
     assert [r.cluster_id for r in sorted(got, key=lambda r: r.idx)] == [21, 0, 42, 21, 0, 42]
+
+
+def test_blocks_hold_each_point_once_whatever_the_order(spark):
+    # Made up: points of two images in mixed order, some of them twice, over several partitions.
+    rows = [(image, idx, idx * 3, idx + 7) for image in "ab" for idx in range(25)]
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows + rows[:20], "gid string, idx long, v int, extra int").repartition(3)
+    packed = kmeans.pack_blocks(df.selectExpr("*", "int(idx div 10) salt"), F.array("v", F.col("v") + 1), 2, ("extra",)).collect()
+    assert sorted((r.gid, r.salt) for r in packed) == [(image, salt) for image in "ab" for salt in range(3)]
+    for r in packed:
+        assert r.members == list(range(r.salt * 10, min(25, r.salt * 10 + 10)))
+        assert r.extra == [i + 7 for i in r.members] and r.flat == [x for i in r.members for x in (i * 3, i * 3 + 1)]
