@@ -87,3 +87,12 @@ def test_components_of_chains_and_stars(spark):
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 100 for k in range(100, 140)} | {k: 7 for k in (7, *range(200, 260))}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_unrelated_pictures_seldom_meet(spark):
+    # Made up: 300 pictures of noise, which are all equally bright on the whole.
+    draw = np.random.default_rng(5)
+    forms = [(f"p{k:03}", [int(v) for v in draw.integers(0, 1001, 192)] + [1]) for k in range(300)]
+    buckets = lookalikes._buckets(spark.createDataFrame(forms, "picture string, form array<bigint>"), 50.0)
+    pairs = buckets.toDF("a", "part").join(buckets.toDF("b", "part"), "part").where("a < b").select("a", "b").distinct().count()
+    assert pairs < 300
