@@ -38,12 +38,15 @@ def _drawn(colours: DataFrame, weight: F.Column, many: int, *seed: int) -> DataF
     return ranked.withColumn("place", F.row_number().over(best)).where(F.col("place") <= many).select("coordinate_uuid", "idx", *CHANNELS)
 
 
-def _nearest(colours: DataFrame, drawn: DataFrame) -> DataFrame:
-    """``colours`` with ``near``, the (squared distance, idx) of the nearest candidate, now that ``drawn`` are among them."""
-    candidates = drawn.groupBy("coordinate_uuid").agg(F.collect_list(F.struct("idx", *CHANNELS)).alias("new"))
+def _nearest(colours: DataFrame, drawn: DataFrame, many: int) -> DataFrame:
+    """``colours`` with ``near``, the (squared distance, idx) of the nearest candidate, now that ``drawn``, up to ``many`` an image, are among them."""
+    candidates = drawn.groupBy("coordinate_uuid").agg(F.array_sort(F.collect_list(F.struct("idx", *CHANNELS))).alias("new"))
+    # Plain arithmetic per candidate, which Spark compiles; the first of the nearest has the smallest idx.
     apart = lambda s: sum(((F.col(c) - s[c]) * (F.col(c) - s[c]) for c in CHANNELS), F.lit(0))
-    nearest = F.array_min(F.transform("new", lambda s: F.struct(apart(s).alias("d"), s["idx"].alias("idx"))))
-    return colours.join(candidates, "coordinate_uuid", "left").withColumn("near", F.least("near", nearest)).drop("new")
+    measured = colours.join(candidates, "coordinate_uuid", "left").withColumn("apart", F.array(*[apart(F.get("new", F.lit(k))) for k in range(many)]))
+    least = measured.withColumn("d", F.array_min("apart")).withColumn("at", (F.array_position("apart", F.col("d")) - 1).cast("int"))
+    nearest = F.when(F.col("d").isNotNull(), F.struct("d", F.get("new", F.col("at"))["idx"].alias("idx")))
+    return least.withColumn("near", F.least("near", nearest)).drop("new", "apart", "d", "at")
 
 
 def chosen(points: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
@@ -74,13 +77,13 @@ def spread_seeds(pixel_points: DataFrame, k: int = 16, seed: int = 7) -> DataFra
     partitioning of the rows change nothing.
     """
     colours = settled(image_colours(pixel_points), "colours").withColumn("near", F.lit(None).cast("struct<d: bigint, idx: bigint>"))
-    drawn = settled(_drawn(colours, F.col("n"), 1, seed, 0), "drawn")
+    drawn, many = settled(_drawn(colours, F.col("n"), 1, seed, 0), "drawn"), 1
     every = drawn
     for number in range(1, ROUNDS + 1):
-        colours = settled(_nearest(colours, drawn), "nearest")
-        drawn = settled(_drawn(colours, F.col("n") * F.col("near.d"), k, seed, number), "drawn")
+        colours = settled(_nearest(colours, drawn, many), "nearest")
+        drawn, many = settled(_drawn(colours, F.col("n") * F.col("near.d"), k, seed, number), "drawn"), k
         every = every.union(drawn)
-    weights = _nearest(colours, drawn).groupBy("coordinate_uuid", F.col("near.idx").alias("idx")).agg(F.sum("n").alias("n"))
+    weights = _nearest(colours, drawn, many).groupBy("coordinate_uuid", F.col("near.idx").alias("idx")).agg(F.sum("n").alias("n"))
     candidates = weights.join(every, ["coordinate_uuid", "idx"]).groupBy("coordinate_uuid").agg(
         F.sort_array(F.collect_list(F.array("idx", "n", *CHANNELS))).alias("c"))
     picked = candidates.select("coordinate_uuid", "c", F.posexplode(_thin_out(k)(F.flatten("c"))).alias("cluster_id", "at")).withColumn("s", F.expr("c[at]"))

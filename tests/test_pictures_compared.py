@@ -96,3 +96,10 @@ def test_unrelated_pictures_seldom_meet(spark):
     buckets = lookalikes._buckets(spark.createDataFrame(forms, "picture string, form array<bigint>"), 50.0)
     pairs = buckets.toDF("a", "part").join(buckets.toDF("b", "part"), "part").where("a < b").select("a", "b").distinct().count()
     assert pairs < 300
+
+
+def test_nearest_candidate_is_the_first_of_equals(spark):
+    colours = spark.createDataFrame([("a", 5, 0, 0, 1), ("b", 1, 1, 1, 2)], "coordinate_uuid string, x long, y long, z long, idx long").selectExpr(
+        "*", "named_struct('d', 30L, 'idx', 9L) near")
+    drawn = spark.createDataFrame([("a", 7, 8, 0, 0), ("a", 4, 2, 0, 0), ("a", 2, 5, 3, 0)], "coordinate_uuid string, idx long, x long, y long, z long")
+    assert {r.coordinate_uuid: tuple(r.near) for r in spread._nearest(colours, drawn, 4).collect()} == {"a": (9, 2), "b": (30, 9)}
