@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from palettespark.llm import whitening
+from palettespark.session import sql_conf
 
 VECTORS = "id long, vector array<float>, label int, component string"  # ``component`` also is a name in the result
 
@@ -45,6 +46,13 @@ def test_equal_variances_give_all_their_components(spark):
     assert np.allclose(got["explained"], 1 / 6) and got["identity_error"].max() < 1e-9
 
 
+def test_few_rows_take_one_task_a_pass(spark):
+    rows = spark.createDataFrame([([k, 2 * k, 7],) for k in range(300)], "x array<long>").repartition(16)
+    with sql_conf(spark, spark__sql__adaptive__coalescePartitions__enabled="false", spark__sql__files__openCostInBytes="128m"):
+        packed = whitening.Rows(rows, 3, 300)
+        assert packed.n == 300 and packed.blocks.rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[1.0, 2.0]] * 3])
 def test_no_variance_gives_no_rows(spark, vectors):
     assert len(whitened(spark, vectors)) == 0
