@@ -1,4 +1,5 @@
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction as Fr
 
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from palettespark.functions.coords import floor_thousandths
-from palettespark.operators import fitting, kmeans, quantize
+from palettespark.operators import fitting, kmeans, pixels, quantize
 from palettespark.schemas import PIXEL_POINTS
 
 from bruteforce import fit, quantize as bf_quantize
@@ -163,3 +164,11 @@ def test_blocks_hold_each_point_once_whatever_the_order(spark):
     for r in packed:
         assert r.members == list(range(r.salt * 10, min(25, r.salt * 10 + 10)))
         assert r.extra == [i + 7 for i in r.members] and r.flat == [x for i in r.members for x in (i * 3, i * 3 + 1)]
+
+
+@pytest.mark.parametrize("of_points", [pixels.pixels_to_raster])
+def test_points_are_shuffled_in_blocks(spark, of_points):
+    points = odd_points(spark)
+    found = of_points(points.union(points))
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*idx", found._jdf.queryExecution().executedPlan().toString())
+    assert found.count() == found.select("coordinate_uuid", "idx").distinct().count() == 341
