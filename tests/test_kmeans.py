@@ -166,7 +166,7 @@ def test_blocks_hold_each_point_once_whatever_the_order(spark):
         assert r.extra == [i + 7 for i in r.members] and r.flat == [x for i in r.members for x in (i * 3, i * 3 + 1)]
 
 
-@pytest.mark.parametrize("of_points", [pixels.pixels_to_raster, pixels.pack_rgba])
+@pytest.mark.parametrize("of_points", [pixels.pixels_to_raster, pixels.pack_rgba, quantize.pair_distances, quantize.floor_coordinates_table])
 def test_points_are_shuffled_in_blocks(spark, of_points):
     points = odd_points(spark)
     found = of_points(points.union(points))
