@@ -172,3 +172,13 @@ def test_points_are_shuffled_in_blocks(spark, of_points):
     found = of_points(points.union(points))
     assert not re.search(r"Aggregate\(keys=\[[^\]]*idx", found._jdf.queryExecution().executedPlan().toString())
     assert found.count() == found.select("coordinate_uuid", "idx").distinct().count() == 341
+
+
+def test_draws_take_the_least_hash_of_each_image(spark):
+    points = odd_points(spark).withColumn("idx", F.col("idx") * 1000)  # an image fills several blocks
+    seeds = fitting.sample_seeds(points, k=3, seed=5)
+    assert not re.search(r"xxhash64\([^)]*idx", seeds._jdf.queryExecution().optimizedPlan().toString())
+    hashed = points.select("coordinate_uuid", "idx", F.posexplode(F.array(*[F.xxhash64(F.lit(5), F.lit(j), "coordinate_uuid", "idx") for j in range(3)])).alias("cluster_id", "h"))
+    least = hashed.groupBy("coordinate_uuid", "cluster_id").agg(F.min_by("idx", "h").alias("idx"))
+    keys = ["coordinate_uuid", "cluster_id", "idx"]
+    assert sorted(seeds.select(*keys).collect()) == sorted(least.select(*keys).collect())
