@@ -44,6 +44,15 @@ def test_regions_across_tiles(spark, tile):
     assert sorted((r[0], r[1], int(r[2] * 1000), *r[5:]) for r in got.collect()) == sorted(expected)
 
 
+def test_areas_leave_a_tile_as_one_row_each(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(regions, "settled", lambda df, name: kept.append(df) or df)
+    points = points_of(spark, {"halves": np.repeat(np.arange(2) * 500, 50).reshape(10, 10, 1).repeat(3, 2)}).distinct()
+    got = regions.connected_areas(points.join(regions.image_widths(points), "coordinate_uuid"))
+    assert [r.n_points for r in got.orderBy("region_id").collect()] == [50, 50]
+    assert kept[0].count() == 2
+
+
 def test_lookalikes_at_other_sizes(spark):
     draw = np.random.default_rng(2)
     picture = draw.integers(0, 1000, (5, 7, 3))
