@@ -1,8 +1,8 @@
 """Lossless pictures of quantized images: one PNG (8-bit RGB) per image.
 
-The pixels of an image are never gathered in one place. Each image is cut
-into horizontal bands of about ``band_pixels`` pixels; every band is laid out
-as PNG scanlines and deflated on its own (a full flush leaves the compressed
+The pixels of an image are never gathered in one place. Each image is cut into
+bands of ``band_pixels`` successive pixels, however wide it is; every band is laid
+out as PNG scanlines and deflated on its own (a full flush leaves the compressed
 band byte-aligned and independent), in parallel across the cluster. A second,
 small step orders the compressed bands of an image, joins them into one zlib
 stream (header, bands, an empty final block, the combined Adler-32) and wraps
@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from palettespark.operators.kmeans import GID, pack_blocks
 
 DEFAULT_BAND_PIXELS = 1 << 18
 ADLER_MOD = 65521
@@ -27,16 +29,6 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 ZLIB_HEADER = b"\x78\x01"          # deflate, 32 KiB window, no preset dictionary
 EMPTY_FINAL_BLOCK = b"\x03\x00"    # a final fixed-Huffman block holding only end-of-block
 
-BAND_SCHEMA = T.StructType([
-    T.StructField("coordinate_uuid", T.StringType()), T.StructField("band", T.LongType()),
-    T.StructField("deflated", T.BinaryType()), T.StructField("adler", T.LongType()),
-    T.StructField("n_raw", T.LongType()),
-])
-PICTURE_SCHEMA = T.StructType([
-    T.StructField("coordinate_uuid", T.StringType()), T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()), T.StructField("png", T.BinaryType()),
-])
-
 
 def channel_byte(v: F.Column) -> F.Column:
     """A coordinate in thousandths as a 0-255 byte: clamped to [0, 1], times 255, floored."""
@@ -61,42 +53,48 @@ def _chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def deflate_band(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Scanlines of one band (filter byte 0, then RGB triples), deflated with a full flush.
+def deflate_band(width: int, start: int, stop: int, idx: np.ndarray, colours: np.ndarray) -> tuple[bytes, int, int]:
+    """Pixels ``start`` to ``stop`` of a picture as PNG scanlines (filter byte 0, then RGB triples), deflated with a full flush.
 
-    Rows with a null ``idx`` only make sure the band exists; positions without a
-    point stay black.
+    Returns them with the checksum and the number of the bytes before. Positions without a point stay black.
     """
-    w, h = int(pdf["width"].iloc[0]), int(pdf["height"].iloc[0])
-    rows_per, band = int(pdf["band_rows"].iloc[0]), int(pdf["band"].iloc[0])
-    r0 = band * rows_per
-    r1 = min(h, r0 + rows_per)
-    buf = np.zeros((r1 - r0, 1 + 3 * w), dtype=np.uint8)
-    pts = pdf[pdf["idx"].notna()]
-    if len(pts):
-        idx = pts["idx"].to_numpy(dtype=np.int64)
-        rows, cols = idx // w - r0, idx % w
-        for i, c in enumerate(("r", "g", "b")):
-            buf[rows, 1 + 3 * cols + i] = pts[c].to_numpy(dtype=np.uint8)
-    raw = buf.tobytes()
+    def place(k):
+        return k // width * (1 + 3 * width) + 1 + k % width * 3
+
+    begin = place(start) - (start % width == 0)
+    raw = np.zeros(place(stop - 1) + 3 - begin, np.uint8)
+    shown = idx < stop
+    raw[(place(idx[shown]) - begin)[:, None] + np.arange(3)] = colours[shown]
     comp = zlib.compressobj(6, zlib.DEFLATED, -15)
-    data = comp.compress(raw) + comp.flush(zlib.Z_FULL_FLUSH)
-    return pd.DataFrame({"coordinate_uuid": [pdf["coordinate_uuid"].iloc[0]], "band": [band],
-                         "deflated": [data], "adler": [zlib.adler32(raw)], "n_raw": [len(raw)]})
+    return comp.compress(raw) + comp.flush(zlib.Z_FULL_FLUSH), zlib.adler32(raw), len(raw)
 
 
-def assemble_png(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Join the compressed bands of one image, in band order, into a PNG file."""
-    pdf = pdf.sort_values("band")
-    w, h = int(pdf["width"].iloc[0]), int(pdf["height"].iloc[0])
+def assemble_png(width: int, height: int, bands: Iterable[bytes], adlers: Iterable[int], sizes: Iterable[int]) -> bytes:
+    """Join the compressed bands of one image, given in order, into a PNG file."""
     adler = 1
-    for a, n in zip(pdf["adler"], pdf["n_raw"]):
+    for a, n in zip(adlers, sizes):
         adler = adler_concat(adler, int(a), int(n))
-    stream = ZLIB_HEADER + b"".join(pdf["deflated"]) + EMPTY_FINAL_BLOCK + struct.pack(">I", adler)
-    header = struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0)
-    png = PNG_SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", stream) + _chunk(b"IEND", b"")
-    return pd.DataFrame({"coordinate_uuid": [pdf["coordinate_uuid"].iloc[0]], "width": [w], "height": [h],
-                         "png": [png]})
+    stream = ZLIB_HEADER + b"".join(bands) + EMPTY_FINAL_BLOCK + struct.pack(">I", adler)
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return PNG_SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", stream) + _chunk(b"IEND", b"")
+
+
+def _deflated(band_pixels: int):
+    none = np.zeros(0, np.int64)
+
+    @F.pandas_udf("deflated binary, adler long, n_raw long")
+    def deflate(band: pd.Series, width: pd.Series, height: pd.Series, members: pd.Series, flat: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([
+            deflate_band(w, b * band_pixels, min((b + 1) * band_pixels, w * h), *(none, none.reshape(0, 3)) if m is None else (m, f.reshape(-1, 3)))
+            for b, w, h, m, f in zip(band.tolist(), width.tolist(), height.tolist(), members, flat)], columns=["deflated", "adler", "n_raw"])
+    return deflate
+
+
+def _assembled():
+    @F.pandas_udf("binary")
+    def assemble(width: pd.Series, height: pd.Series, deflated: pd.Series, adler: pd.Series, n_raw: pd.Series) -> pd.Series:
+        return pd.Series([assemble_png(*image) for image in zip(width.tolist(), height.tolist(), deflated, adler, n_raw)], dtype=object)
+    return assemble
 
 
 def image_sizes(points: DataFrame) -> DataFrame:
@@ -114,22 +112,14 @@ def pictures(quantized: DataFrame, band_pixels: int = DEFAULT_BAND_PIXELS,
     than the quantized points, which are then read only once.
     """
     sizes = image_sizes(quantized) if sizes is None else sizes
-    shaped = sizes.where((F.col("width") >= 1) & (F.col("height") >= 1)).withColumn(
-        "band_rows", F.greatest(F.lit(1).cast("long"), F.expr(f"{int(band_pixels)} div width")))
-    n_bands = F.expr("(height + band_rows - 1) div band_rows")
-    markers = shaped.select("coordinate_uuid", "width", "height", "band_rows",
-                            F.explode(F.sequence(F.lit(0).cast("long"), n_bands - 1)).alias("band"),
-                            F.lit(None).cast("long").alias("idx"),
-                            *[F.lit(None).cast("int").alias(c) for c in ("r", "g", "b")])
-    pts = (quantized.select("coordinate_uuid", "idx", "x", "y", "z")
-           .join(shaped, "coordinate_uuid")
-           .where((F.col("idx") >= 0) & (F.col("idx") < F.col("width").cast("long") * F.col("height")))
-           .select("coordinate_uuid", "width", "height", "band_rows",
-                   F.expr("(idx div width) div band_rows").alias("band"),
-                   "idx", channel_byte(F.col("x")).alias("r"), channel_byte(F.col("y")).alias("g"),
-                   channel_byte(F.col("z")).alias("b")))
-    bands = pts.unionByName(markers).groupBy("coordinate_uuid", "band").applyInPandas(deflate_band, BAND_SCHEMA)
-    pngs = (bands.join(shaped.select("coordinate_uuid", "width", "height"), "coordinate_uuid")
-            .groupBy("coordinate_uuid").applyInPandas(assemble_png, PICTURE_SCHEMA))
-    return (sizes.join(pngs.select("coordinate_uuid", "png"), "coordinate_uuid", "left")
+    shaped = sizes.where((F.col("width") >= 1) & (F.col("height") >= 1))
+    last = F.expr(f"(CAST(width AS LONG) * height - 1) div {int(band_pixels)}")
+    bands = shaped.select(F.col("coordinate_uuid").alias(GID), "width", "height", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("salt"))
+    placed = quantized.where("idx >= 0").select(F.col("coordinate_uuid").alias(GID), F.expr(f"idx div {int(band_pixels)}").alias("salt"), "idx", *"xyz")
+    points = pack_blocks(placed, F.array(*[channel_byte(F.col(c)).cast("short") for c in "xyz"]), 3, ())
+    deflated = bands.join(points, [GID, "salt"], "left").select(
+        GID, "width", "height", F.struct("salt", _deflated(int(band_pixels))("salt", "width", "height", "members", "flat").alias("d")).alias("band"))
+    images = deflated.groupBy(GID, "width", "height").agg(F.array_sort(F.collect_list("band")).alias("bands"))
+    pngs = images.select(F.col(GID).alias("coordinate_uuid"), _assembled()("width", "height", "bands.d.deflated", "bands.d.adler", "bands.d.n_raw").alias("png"))
+    return (sizes.join(pngs, "coordinate_uuid", "left")
             .select("coordinate_uuid", F.col("width").cast("int"), F.col("height").cast("int"), "png"))

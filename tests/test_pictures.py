@@ -4,6 +4,8 @@ import struct
 import zlib
 from decimal import Decimal
 
+import numpy as np
+
 from palettespark import schemas
 from palettespark.operators import pictures
 from palettespark.plans import stages
@@ -65,3 +67,11 @@ def test_pictures_show_quantized_points(spark):
         for (row, col), rgb in px.items():
             assert rgb == expected.get((cid, row, col), (0, 0, 0))
     assert _decode_png(bytes(got["img"].png))[2][(1, 1)] == (0, 0, 0)
+
+
+def test_bands_of_a_very_wide_picture_stay_small():
+    width, start, stop = 10**9, 5 * 10**8, 5 * 10**8 + 4
+    data, adler, size = pictures.deflate_band(width, start, stop, np.array([start + 1]), np.array([[1, 2, 3]]))
+    raw = zlib.decompressobj(-15).decompress(data)
+    assert raw == bytes([0, 0, 0, 1, 2, 3, 0, 0, 0, 0, 0, 0])
+    assert (adler, size) == (zlib.adler32(raw), 12)
