@@ -3,6 +3,7 @@ import re
 from decimal import Decimal
 from fractions import Fraction as Fr
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,13 @@ def test_draws_take_the_least_hash_of_each_image(spark):
     least = hashed.groupBy("coordinate_uuid", "cluster_id").agg(F.min_by("idx", "h").alias("idx"))
     keys = ["coordinate_uuid", "cluster_id", "idx"]
     assert sorted(seeds.select(*keys).collect()) == sorted(least.select(*keys).collect())
+
+
+def test_palettes_fitted_side_by_side_do_not_mix(spark):
+    draw = np.random.default_rng(4)
+    rows = [("i", 30, 10, k, *[Decimal(int(v)).scaleb(-3) for v in draw.integers(0, 1001, 3)]) for k in range(300)]
+    pp = kmeans.prepare_pixels(spark.createDataFrame(rows, PIXEL_POINTS), block_rows=64)
+    found = lambda long, first=0: {r.cluster_id + first: (r.c, r.n) for r in long.collect()}
+    one, eight = (kmeans.fit_grid(pp, size, 2)[0] for size in (1, 8))
+    both, _ = kmeans.fit(pp, F.concat(kmeans.grid_centroids(1), kmeans.grid_centroids(8)), 9, 2, (1, 8))
+    assert found(both) == found(one) | found(eight, 1)
